@@ -7,8 +7,9 @@ Every job takes ``(spark, source_dir)``: the folder holding the raw
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakemart.operators import web
+from lakemart.operators import approx, web
 from lakemart.plans.common import run_table_job
 from lakemart.session import read_input
 
@@ -77,3 +78,34 @@ def clickstream_quality_report(spark: SparkSession, source_dir: str) -> DataFram
         zone="audit",
         mode="append",
     )
+
+
+def approx_daily_unique_visitors(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+    """Approximate distinct visitors and visits per day and site area (all raw rows)."""
+    rows = _actions(spark, source_dir).select("visit_day", web.site_area(cfg).alias("site_area"), "visitor_id", "visit_id")
+    return rows.groupBy("visit_day", "site_area").agg(
+        approx.approx_distinct("visitor_id").alias("visitors"),
+        approx.approx_distinct("visit_id").alias("visits"),
+    )
+
+
+def approx_page_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of time spent per URL, with exact n."""
+    views = clean_actions(spark, source_dir).where(
+        web.is_view() & F.col("url").isNotNull() & F.col("seconds_spent").isNotNull()
+    )
+    q = views.groupBy("url").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        approx.quantiles("seconds_spent", [0.5, 0.9]).alias("_q"),
+    )
+    return q.select("url", "n", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90"))
+
+
+def frequent_urls_topk(spark: SparkSession, source_dir: str, k: int = 50, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+    """The k most viewed URLs per site area, with their view counts."""
+    views = clean_actions(spark, source_dir).where(web.is_view() & F.col("url").isNotNull())
+    counts = views.groupBy(web.site_area(cfg).alias("site_area"), "url").agg(
+        F.count(F.lit(1)).cast("bigint").alias("views")
+    )
+    top = approx.top_k_per_group(counts, "site_area", "url", "views", k)
+    return top.select("site_area", F.col("rank").cast("int").alias("rank"), "url", "views")
