@@ -1,0 +1,52 @@
+"""Copy-on-write tables: each commit writes a new numbered snapshot folder.
+
+Used for small-to-medium state that is merged (upserted) rather than
+appended, without a table format that supports MERGE.  Readers take the
+newest complete snapshot; a crashed commit leaves an incomplete folder
+without a ``_SUCCESS`` marker, which readers skip.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+    def versions(self) -> list[int]:
+        fs, p, jvm = self._fs()
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit():
+                done = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+                if fs.exists(done):
+                    out.append(int(name[1:]))
+        return sorted(out)
+
+    def latest(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.path}/v{v[-1]:08d}") if v else None
+
+    def commit(self, df: DataFrame) -> int:
+        fs, p, _ = self._fs()
+        existing = []
+        if fs.exists(p):
+            existing = [
+                int(st.getPath().getName()[1:])
+                for st in fs.listStatus(p)
+                if st.getPath().getName().startswith("v") and st.getPath().getName()[1:].isdigit()
+            ]
+        nxt = (max(existing) + 1) if existing else 1
+        df.write.mode("errorifexists").parquet(f"{self.path}/v{nxt:08d}")
+        return nxt
