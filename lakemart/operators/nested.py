@@ -42,7 +42,7 @@ def normalize(
     start = frame.select(*order, F.col(record).alias(NODE))
     node_type = frame.schema[record].dataType
     tables: dict[str, DataFrame] = {}
-    _level(start, node_type, root_name, [], list(order), [s.lower() for s in suffixes], tables)
+    _level(start, node_type, root_name, None, [], list(order), [s.lower() for s in suffixes], tables)
     return tables
 
 
@@ -50,6 +50,7 @@ def _level(
     frame: DataFrame,
     node_type: T.DataType,
     name: str,
+    parent: str | None,
     carried: list[str],
     order: list[str],
     suffixes: list[str],
@@ -67,7 +68,7 @@ def _level(
     renamed = []
     for c in carried:
         if c in own_names:
-            new = f"{name}_{c}"
+            new = f"{parent or name}_{c}"
             frame = frame.withColumnRenamed(c, new)
             renamed.append(new)
         else:
@@ -84,14 +85,14 @@ def _level(
         src = F.col(f"{NODE}.{f.name}")
         if isinstance(f.dataType, T.StructType):
             child = base.select(*child_carried, *order, src.alias(NODE))
-            _level(child, f.dataType, child_name, child_carried, order, suffixes, tables)
+            _level(child, f.dataType, child_name, name, child_carried, order, suffixes, tables)
         elif isinstance(f.dataType, T.ArrayType):
             child = base.select(*child_carried, *order, F.explode_outer(src).alias(NODE))
-            _level(child, f.dataType.elementType, child_name, child_carried, order, suffixes, tables)
+            _level(child, f.dataType.elementType, child_name, name, child_carried, order, suffixes, tables)
         else:
             child = base.select(*child_carried, *order, F.explode_outer(src).alias("key", "value"))
             child = child.select(*child_carried, *order, F.struct("key", "value").alias(NODE))
-            _level(child, f.dataType, child_name, child_carried, order, suffixes, tables)
+            _level(child, f.dataType, child_name, name, child_carried, order, suffixes, tables)
 
 
 def dedupe_key(columns: Sequence[str], explicit: Sequence[str] | None = None) -> list[str]:

@@ -167,28 +167,55 @@ def traffic_channel(cfg: SiteConfig = DEFAULT_SITE) -> Column:
 
 
 def path_topic(cfg: SiteConfig, path: str) -> Column:
-    """First topic word after ``<public prefix><path>`` (e.g. 'energy' in
-    '.../regions/energy-002/'), else NULL."""
-    pattern = "^" + _re_escape(cfg.public_prefix + path) + "([a-z]+)"
-    extracted = F.regexp_extract(F.col("url"), pattern, 1)
-    return F.when(extracted != "", extracted)
-
-
-def _re_escape(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch)
-    return "".join(out)
+    """Topic word after ``<public prefix><path>``, up to the first '-', '/' or
+    '?' (e.g. 'energy' in '.../regions/energy-002/'), else NULL.  Built from
+    ``substring_index`` rather than a regular expression, which would be
+    evaluated per row."""
+    prefix = cfg.public_prefix + path
+    rest = F.substring(F.col("url"), len(prefix) + 1, 1 << 20)
+    word = F.substring_index(F.substring_index(F.substring_index(rest, "-", 1), "/", 1), "?", 1)
+    return F.when(_b(F.col("url").startswith(prefix)) & (word != ""), word)
 
 
 # ---------------------------------------------------------------- deduplication
-def dedupe_actions(actions: DataFrame) -> DataFrame:
+def dedupe_actions(actions: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``action_id``: the earliest load, then the smallest other
     columns in column order.  A grouped ``min`` over a struct, so repeated
-    deliveries collapse map-side before the shuffle."""
+    deliveries collapse map-side before the shuffle.
+
+    ``columns`` keeps only what a mart needs (plus the id and load time), so
+    the scan and the shuffle carry no unused column."""
+    if columns is not None:
+        keep = ["action_id", "load_ts", *[c for c in columns if c not in ("action_id", "load_ts")]]
+        actions = actions.select(*keep)
     return top1_per_key(actions, ["action_id"], [asc("load_ts")])
 
 
+def distinct_actions(actions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per action for the marts: ``action_id`` plus ``columns``, exact
+    repeats removed.  Repeated deliveries of an action are exact copies, so a
+    ``distinct`` (a hash aggregate that combines map-side) gives one row per
+    action; :func:`dedupe_actions` applies the full tie-break rule instead."""
+    keep = ["action_id", *[c for c in columns if c != "action_id"]]
+    return actions.select(*keep).distinct()
+
+
+SUMMARY_COLUMNS = (
+    "visitor_id", "visit_id", "visit_day", "visitor_type", "visit_actions", "visit_conversions",
+    "visit_seconds", "event_kind", "goal_name", "page_position", "seconds_spent", "seconds_label",
+)
+PROFILE_COLUMNS = ("visitor_id", "visit_id", "visit_day", "visitor_type", "seconds_spent", "seconds_label")
+PAGE_COLUMNS = (
+    "visitor_id", "visit_id", "visit_day", "visit_actions", "visit_conversions", "referrer_name",
+    "campaign_name", "event_kind", "goal_name", "url", "page_position", "seconds_spent",
+    "content_type", "content_tag", "programme",
+)
+KPI_COLUMNS = (
+    *SUMMARY_COLUMNS, "campaign_id", "referrer_type", "url", "page_title", "content_type", "content_tag", "programme",
+)
+VIEW_COLUMNS = ("event_kind", "url", "seconds_spent")
+
+
 # ---------------------------------------------------------------- visit summary
 def visit_rollup(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """Per (visitor_id, visit_id, visit_day): row count, counted seconds and the
@@ -409,6 +436,7 @@ def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFr
         for i, g in enumerate(cfg.lead_goals)
     ]
     exposed = is_view() & _b(F.col("content_tag").isin(list(cfg.exposure_tags)))
+    visit_secs = counted_seconds()
     return actions.select(
         "visitor_id",
         "visit_id",
@@ -423,7 +451,8 @@ def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFr
         view_site_area(cfg).alias("site_area"),
         F.coalesce(path_topic(cfg, cfg.region_path), F.lit(cfg.region_default)).alias("region"),
         _flag(is_lead(cfg)).alias("_lead"),
-        F.when(exposed, F.col("visit_id")).alias("_exposed"),
+        _flag(exposed).alias("_exposed"),
+        visit_secs.alias("_counted"),
         F.col("seconds_spent").cast("bigint").alias("_secs"),
         *goal_cols,
         F.when(is_other_goal(cfg), F.col("visit_id")).alias("_goal_other"),
@@ -442,16 +471,20 @@ def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
     """17 measures over 13 keys, with visitor-wide qualification and the visit
     duration allocated over the visitor's rows.
 
-    Rows are aggregated on the 12 row-level keys first; the visitor totals
-    (from per-visit partials) are joined to that smaller frame, which adds the
-    visitor-level key ``qualified_visitor`` without splitting any group.
+    Rows are aggregated on the 12 row-level keys first; the visitor totals are
+    summed from that aggregate and joined back to it, which adds the
+    visitor-level key ``qualified_visitor`` without splitting any group and
+    reads the input once.
     """
     rows = visit_kpi_rows(actions, cfg)
     row_keys = [k for k in VISIT_MART_KEYS if k != "qualified_visitor"]
     n_goals = len(cfg.lead_goals)
+    # visit_id is a key, so the distinct count of exposed visits is 0 or 1
     grouped = rows.groupBy(*row_keys).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.sum("_counted").alias("_secs_counted"),
         F.sum("_lead").cast("bigint").alias("leads"),
-        F.count_distinct("_exposed").cast("bigint").alias("exposed_visits"),
+        F.max("_exposed").cast("bigint").alias("exposed_visits"),
         F.sum("_secs").cast("bigint").alias("seconds_spent"),
         *[F.count(f"_goal_{i}").cast("bigint").alias(f"goal_{cfg.lead_goals[i]}") for i in range(n_goals)],
         F.count("_goal_other").cast("bigint").alias("goal_other"),
@@ -464,7 +497,10 @@ def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
         F.sum("_offer").cast("bigint").alias("offer_views"),
         F.sum("_news").cast("bigint").alias("news_views"),
     )
-    totals = visitor_totals(visit_rollup(actions, cfg))
+    totals = grouped.groupBy("visitor_id").agg(
+        F.sum("_rows").cast("bigint").alias("visitor_rows"),
+        F.sum("_secs_counted").cast("bigint").alias("visitor_seconds"),
+    )
     out = grouped.join(totals, "visitor_id")
     measures = [
         "leads",

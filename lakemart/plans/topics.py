@@ -203,9 +203,12 @@ def curate_feed(
 
 
 def _raw_all(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw table of both feeds, decoded once and stored (every curated
+    table reads the stored rows instead of decoding again)."""
     sv = read_input(spark, source_dir, "schema_versions")
-    msgs = topics.distinct_messages(topics.of_topics(_messages(spark, source_dir), FEED_TOPICS))
-    return topics.decode_messages(msgs, registry_snapshot(sv), RUN_CLOCK), sv
+    paths = ConsumerPaths.under(scratch_path(spark, "feed-raw"))
+    consume_to_raw(spark, _messages(spark, source_dir), sv, paths, clock=lambda: RUN_CLOCK)
+    return spark.read.parquet(paths.raw).drop("batch_id"), sv
 
 
 def _curated(spark: SparkSession, source_dir: str, feed_name: str) -> dict[str, DataFrame]:
@@ -220,12 +223,21 @@ def raw_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     return _curated(spark, source_dir, "users")["users"]
 
 
+def _curated_table(spark: SparkSession, source_dir: str, feed_name: str, table: str) -> DataFrame:
+    """One deduplicated table of a feed, as the curation writes it (without its load stamp)."""
+    raw, sv = _raw_all(spark, source_dir)
+    f = feed(feed_name)
+    records = decoded_feed(raw, sv, f)
+    tables = nested.normalize(records, "rec", f.root, f.suffixes, ORDER)
+    return nested.latest_per_key(tables[table], ORDER)
+
+
 def user_affiliations_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _curated(spark, source_dir, "users")["users_affiliations"].drop("loaded_at")
+    return _curated_table(spark, source_dir, "users", "users_affiliations")
 
 
 def user_affiliation_permissions_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _curated(spark, source_dir, "users")["users_affiliations_permissions"].drop("loaded_at")
+    return _curated_table(spark, source_dir, "users", "users_affiliations_permissions")
 
 
 def org_feed_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:

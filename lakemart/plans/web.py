@@ -18,9 +18,12 @@ def _actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "site_actions")
 
 
-def clean_actions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Deduplicated clickstream (one row per action)."""
-    return web.dedupe_actions(_actions(spark, source_dir))
+def clean_actions(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per action: with ``columns``, only those (exact repeats
+    removed); without, every column under the full tie-break rule."""
+    if columns is None:
+        return web.dedupe_actions(_actions(spark, source_dir))
+    return web.distinct_actions(_actions(spark, source_dir), columns)
 
 
 def clickstream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,21 +41,21 @@ def clickstream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
 def visit_summary(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """One row per visit with visitor-wide totals; overwrites the visit summary mart."""
     return run_table_job(
-        spark, "visit_summary", "visit_summary", lambda: web.visit_summary(clean_actions(spark, source_dir), cfg)
+        spark, "visit_summary", "visit_summary", lambda: web.visit_summary(clean_actions(spark, source_dir, web.SUMMARY_COLUMNS), cfg)
     )
 
 
 def visit_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """The visit KPI mart: 17 measures over 13 keys."""
     return run_table_job(
-        spark, "visit_mart", "visit_mart", lambda: web.visit_kpis(clean_actions(spark, source_dir), cfg)
+        spark, "visit_mart", "visit_mart", lambda: web.visit_kpis(clean_actions(spark, source_dir, web.KPI_COLUMNS), cfg)
     )
 
 
 def page_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """Daily page KPIs by channel on the public site."""
     return run_table_job(
-        spark, "page_mart", "page_mart", lambda: web.page_mart(clean_actions(spark, source_dir), cfg)
+        spark, "page_mart", "page_mart", lambda: web.page_mart(clean_actions(spark, source_dir, web.PAGE_COLUMNS), cfg)
     )
 
 
@@ -65,7 +68,7 @@ def service_usage_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig
 
 def visitor_profile(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """Per-visitor engagement profile over all history."""
-    return web.visitor_profile(clean_actions(spark, source_dir), cfg)
+    return web.visitor_profile(clean_actions(spark, source_dir, web.PROFILE_COLUMNS), cfg)
 
 
 def clickstream_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,7 +94,7 @@ def approx_daily_unique_visitors(spark: SparkSession, source_dir: str, cfg: web.
 
 def approx_page_time_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of time spent per URL, with exact n."""
-    views = clean_actions(spark, source_dir).where(
+    views = clean_actions(spark, source_dir, web.VIEW_COLUMNS).where(
         web.is_view() & F.col("url").isNotNull() & F.col("seconds_spent").isNotNull()
     )
     q = views.groupBy("url").agg(
@@ -103,7 +106,7 @@ def approx_page_time_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 
 def frequent_urls_topk(spark: SparkSession, source_dir: str, k: int = 50, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """The k most viewed URLs per site area, with their view counts."""
-    views = clean_actions(spark, source_dir).where(web.is_view() & F.col("url").isNotNull())
+    views = clean_actions(spark, source_dir, web.VIEW_COLUMNS).where(web.is_view() & F.col("url").isNotNull())
     counts = views.groupBy(web.site_area(cfg).alias("site_area"), "url").agg(
         F.count(F.lit(1)).cast("bigint").alias("views")
     )

@@ -17,7 +17,7 @@ def staging_lines(df: DataFrame, sep: str = CONTROL_A, null_mark: str = NULL_MAR
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            v = F.regexp_replace(c, "[\u0001\r\n]" if sep == CONTROL_A else f"[{sep}\r\n]", "")
+            v = F.translate(c, f"{sep}\r\n", "")
         else:
             v = c.cast("string")
         parts.append(F.coalesce(v, F.lit(null_mark)))

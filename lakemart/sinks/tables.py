@@ -34,6 +34,10 @@ def write_table(
     it requires ``partition_by``.  Unknown modes raise ``ValueError``.
     """
     check_mode(mode)
+    if partition_by:
+        # one shuffle by the partition values (AQE splits hot ones, merges
+        # small ones), so each task writes few partition folders
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

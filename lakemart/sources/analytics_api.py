@@ -15,6 +15,7 @@ per line), which is how the jobs run without the service.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import os
 import urllib.parse
@@ -66,6 +67,25 @@ class HttpFetcher:
         return self._get({"method": method, "idSite": site})
 
 
+@functools.lru_cache(maxsize=64)
+def _folder_lines(folder: str) -> tuple[str, ...] | dict:
+    """The JSON lines of every file in ``folder`` (cached per worker process,
+    so paging through a day reads its files once)."""
+    if not os.path.isdir(folder):
+        return ()
+    err = os.path.join(folder, "error.json")
+    if os.path.exists(err):
+        with open(err, encoding="utf-8") as fh:
+            return json.load(fh)
+    out: list[str] = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith((".", "_")) or name == "error.json":
+            continue
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            out.extend(line.rstrip("\n") for line in fh if line.strip())
+    return tuple(out)
+
+
 @dataclass(frozen=True)
 class FolderFetcher:
     """Pages read from files: ``visits/site=<s>/day=<yyyy-mm-dd>/*`` and
@@ -74,29 +94,14 @@ class FolderFetcher:
 
     root: str
 
-    def _lines(self, folder: str) -> list[str] | dict:
-        if not os.path.isdir(folder):
-            return []
-        err = os.path.join(folder, "error.json")
-        if os.path.exists(err):
-            with open(err, encoding="utf-8") as fh:
-                return json.load(fh)
-        out: list[str] = []
-        for name in sorted(os.listdir(folder)):
-            if name.startswith((".", "_")) or name == "error.json":
-                continue
-            with open(os.path.join(folder, name), encoding="utf-8") as fh:
-                out.extend(line.rstrip("\n") for line in fh if line.strip())
-        return out
-
     def visits(self, site: int, day: dt.date, offset: int, limit: int) -> object:
-        lines = self._lines(os.path.join(self.root, "visits", f"site={site}", f"day={day.isoformat()}"))
+        lines = _folder_lines(os.path.join(self.root, "visits", f"site={site}", f"day={day.isoformat()}"))
         if isinstance(lines, dict):
             return lines
         return [json.loads(x) for x in lines[offset : offset + limit]]
 
     def definitions(self, site: int, kind: str) -> object:
-        lines = self._lines(os.path.join(self.root, kind, f"site={site}"))
+        lines = _folder_lines(os.path.join(self.root, kind, f"site={site}"))
         if isinstance(lines, dict):
             return lines
         return [json.loads(x) for x in lines]

@@ -31,8 +31,8 @@ def load_strings(spark: SparkSession, path: str, sep: str = ",", encoding: str =
     )
     out = []
     for c in df.columns:
-        v = F.regexp_replace(F.col(f"`{c}`"), r"^[ \t]+", "")
-        out.append(F.when(v != "", v).alias(c))
+        v = F.ltrim(F.col(f"`{c}`"), F.lit(" \t"))
+        out.append(F.nullif(v, F.lit("")).alias(c))
     return df.select(*out)
 
 
