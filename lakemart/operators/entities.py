@@ -66,12 +66,13 @@ def department_of(postal: Column, cfg: GeoConfig = DEFAULT_GEO) -> Column:
 def with_geography(df: DataFrame, departments: DataFrame, cfg: GeoConfig = DEFAULT_GEO) -> DataFrame:
     """Add ``department_code`` and ``region_name`` from the postal code.
 
-    The department table is a fixed-size lookup (about a hundred rows), so it
-    is broadcast."""
+    No broadcast hint: the planner broadcasts the department lookup (about a
+    hundred rows) by its measured size and falls back to a shuffle join if a
+    caller passes a large table."""
     deps = departments.select(
         F.col("department_code").alias("_dep"), F.col("region_name").alias("_region")
     )
-    out = df.join(F.broadcast(deps), department_of(F.col("postal_code"), cfg) == F.col("_dep"), "left")
+    out = df.join(deps, department_of(F.col("postal_code"), cfg) == F.col("_dep"), "left")
     return out.withColumnRenamed("_dep", "department_code").withColumnRenamed("_region", "region_name")
 
 

@@ -90,20 +90,43 @@ def top1_per_key(
     )
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Order], name: str = "rank") -> DataFrame:
-    """Number the rows of each key group under ``order`` (1 = first), ties broken
-    by every other column.  Use :func:`top1_per_key` when only rank 1 is needed."""
-    sort_cols: list[Column] = []
+def _sort_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> list[Column]:
+    """Keys, then ``order``, then every other column: a total order."""
+    cols: list[Column] = [F.col(k).asc_nulls_last() for k in keys]
     for o in order:
         c = F.col(o.column)
         if o.descending:
-            sort_cols.append(c.desc_nulls_last() if o.nulls_last else c.desc_nulls_first())
+            cols.append(c.desc_nulls_last() if o.nulls_last else c.desc_nulls_first())
         else:
-            sort_cols.append(c.asc_nulls_last() if o.nulls_last else c.asc_nulls_first())
+            cols.append(c.asc_nulls_last() if o.nulls_last else c.asc_nulls_first())
     used = set(keys) | {o.column for o in order}
-    sort_cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
-    w = Window.partitionBy(*keys).orderBy(*sort_cols)
-    return df.withColumn(name, F.row_number().over(w))
+    cols += [F.col(c).asc_nulls_last() for c in df.columns if c not in used]
+    return cols
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Order], name: str = "rank") -> DataFrame:
+    """Number the rows of each key group under ``order`` (1 = first), ties broken
+    by every other column.  Use :func:`top1_per_key` when only rank 1 is needed.
+
+    A hot key is never numbered in one task: rows are range-partitioned on the
+    total order, so a large group spans several partitions; each partition
+    numbers its slice of a group, and the slice's offset is the number of the
+    group's rows in earlier partitions (from a small per-partition count table).
+    """
+    keys = list(keys)
+    sort_cols = _sort_columns(df, keys, order)
+    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*sort_cols[len(keys):]))
+    )
+    counts = ranged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    cond = [local["_pid"] == offsets["_pid"]] + [local[k].eqNullSafe(offsets[k]) for k in keys]
+    joined = local.join(offsets, cond, "left")
+    return joined.select(
+        *[local[c] for c in df.columns], (local["_local"] + offsets["_offset"]).alias(name)
+    )
 
 
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

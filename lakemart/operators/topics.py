@@ -58,15 +58,15 @@ def with_next_offset(state: DataFrame) -> DataFrame:
 
 def after_offsets(messages: DataFrame, state: DataFrame | None) -> DataFrame:
     """Messages after the stored positions; partitions without state start at
-    the earliest offset.  The state has one row per topic partition, a
-    bounded size, so it is broadcast."""
+    the earliest offset.  The state has one row per topic partition; the
+    planner broadcasts it by its measured size."""
     if state is None:
         return messages
     s = state.select(
         F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("last_offset").alias("_last")
     )
     joined = messages.join(
-        F.broadcast(s), (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")), "left"
+        s, (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")), "left"
     )
     return joined.where(F.col("_last").isNull() | (F.col("offset") > F.col("_last"))).drop("_t", "_p", "_last")
 

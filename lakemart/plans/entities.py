@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators import checks, entities, star
+from lakemart.operators.relational import asc, desc, rank_within
 from lakemart.plans.common import run_table_job, write_counted
 from lakemart.session import read_input, table_path
 from lakemart.sinks.tables import table_exists
@@ -131,3 +132,11 @@ def star_mart(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_
         return star.star_mart(f["fact"], f["entity"], f["location"])
 
     return run_table_job(spark, "star_mart", "star_mart", build)
+
+
+def address_recency_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every postal address numbered per account, newest first (NULL dates
+    last; ties by postal code, then city), for reviewing address histories."""
+    addr = _read(spark, source_dir, "postal_addresses").select("account_code", "postal_code", "city", "recorded_at")
+    ranked = rank_within(addr, ["account_code"], [desc("recorded_at"), asc("postal_code"), asc("city")])
+    return ranked.select("account_code", "postal_code", "city", "recorded_at", ranked["rank"].cast("int").alias("rank"))

@@ -112,3 +112,25 @@ def frequent_urls_topk(spark: SparkSession, source_dir: str, k: int = 50, cfg: w
     )
     top = approx.top_k_per_group(counts, "site_area", "url", "views", k)
     return top.select("site_area", F.col("rank").cast("int").alias("rank"), "url", "views")
+
+
+def daily_visitor_sketches(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+    """Per day and site area, mergeable sketches of visitors and visits (stored
+    once, combined later for any period without rescanning the clickstream)."""
+    rows = _actions(spark, source_dir).select("visit_day", web.site_area(cfg).alias("site_area"), "visitor_id", "visit_id")
+    return rows.groupBy("visit_day", "site_area").agg(
+        approx.distinct_sketch("visitor_id").alias("visitor_sketch"),
+        approx.distinct_sketch("visit_id").alias("visit_sketch"),
+    )
+
+
+def approx_monthly_unique_visitors(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+    """Approximate distinct visitors and visits per month and site area, merged
+    from the daily sketches (a visitor seen on several days counts once)."""
+    daily = run_table_job(
+        spark, "daily_visitor_sketches", "daily_visitor_sketches", lambda: daily_visitor_sketches(spark, source_dir, cfg), zone="work"
+    )
+    return daily.groupBy(F.date_format("visit_day", "yyyy-MM").alias("month"), "site_area").agg(
+        approx.merged_estimate("visitor_sketch").alias("visitors"),
+        approx.merged_estimate("visit_sketch").alias("visits"),
+    )

@@ -93,3 +93,28 @@ def test_daily_unique_estimates_on_data(spark, small_dir):
     for r in rows:
         for e, x in ((r["visitors"], r["xv"]), (r["visits"], r["xs"])):
             assert e == x if x < 100 else abs(e - x) <= 0.1 * x
+
+
+def test_rank_within_splits_a_hot_key(spark):
+    from lakemart.operators.relational import asc, desc, rank_within
+
+    hot = spark.range(0, 20_000).select(F.lit("hot").alias("k"), (F.col("id") % 997).alias("v"), F.col("id").alias("w"))
+    cold = spark.range(0, 50).select(F.concat(F.lit("c"), (F.col("id") % 5).cast("string")).alias("k"), F.col("id").alias("v"), F.col("id").alias("w"))
+    nulls = spark.createDataFrame([(None, 1, 1), (None, None, 2)], "k string, v long, w long")
+    df = hot.unionByName(cold).unionByName(nulls)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    # keep small partitions apart so that the hot key really spans several
+    spark.conf.set(key, "false")
+    try:
+        ranked = df.repartitionByRange(F.col("k"), F.col("v").desc_nulls_last(), F.col("w"))
+        spans = ranked.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
+        got = rank_within(df, ["k"], [desc("v"), asc("w")]).collect()
+    finally:
+        spark.conf.set(key, old)
+    assert spans > 1
+    expected = df.withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last(), F.col("w").asc_nulls_last())),
+    )
+    assert bag(got) == bag(expected.collect())
