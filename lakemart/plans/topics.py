@@ -192,13 +192,17 @@ def curate_feed(
 ) -> dict[str, str]:
     """Write every table of a feed under ``root``; returns table -> path."""
     f = feed(feed_name)
-    records = decoded_feed(raw, schema_versions, f)
+    # parsed once and read by every table of the feed, then released
+    records = decoded_feed(raw, schema_versions, f).persist()
     stamp = clock()
     out = {}
-    for name, table in curated_tables(records, f).items():
-        path = os.path.join(root, name)
-        append_new(spark, table, path, stamp)
-        out[name] = path
+    try:
+        for name, table in curated_tables(records, f).items():
+            path = os.path.join(root, name)
+            append_new(spark, table, path, stamp)
+            out[name] = path
+    finally:
+        records.unpersist()
     return out
 
 

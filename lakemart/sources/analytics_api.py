@@ -1,8 +1,9 @@
 """The paged web-analytics service as a Spark Python data source.
 
-One input partition per (site, day) to fetch: a task requests pages of
-visits from its start offset until a page comes back shorter than the page
-size, keeps the records of its own site, and stops at an error reply.  The
+One task per (site, day) to fetch, dealt into a bounded number of input
+partitions: a task requests pages of visits from its start offset until a
+page comes back shorter than the page size, keeps the records of its own
+site, and stops at an error reply.  The
 offset advances by the number of records *returned*, so a foreign record
 does not end the day early.  A second source reads each site's goal and
 custom-dimension definitions, one partition per site and kind.
@@ -15,13 +16,12 @@ per line), which is how the jobs run without the service.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import json
 import os
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -67,10 +67,8 @@ class HttpFetcher:
         return self._get({"method": method, "idSite": site})
 
 
-@functools.lru_cache(maxsize=64)
 def _folder_lines(folder: str) -> tuple[str, ...] | dict:
-    """The JSON lines of every file in ``folder`` (cached per worker process,
-    so paging through a day reads its files once)."""
+    """The JSON lines of every file in ``folder``, or an error reply."""
     if not os.path.isdir(folder):
         return ()
     err = os.path.join(folder, "error.json")
@@ -93,15 +91,23 @@ class FolderFetcher:
     ``error.json`` in a folder makes every request there an error reply."""
 
     root: str
+    # pages already read, per folder; each task unpickles its own fetcher, so
+    # the cache lives for one task and paging through a day reads it once
+    _cache: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def _lines(self, folder: str) -> tuple[str, ...] | dict:
+        if folder not in self._cache:
+            self._cache[folder] = _folder_lines(folder)
+        return self._cache[folder]
 
     def visits(self, site: int, day: dt.date, offset: int, limit: int) -> object:
-        lines = _folder_lines(os.path.join(self.root, "visits", f"site={site}", f"day={day.isoformat()}"))
+        lines = self._lines(os.path.join(self.root, "visits", f"site={site}", f"day={day.isoformat()}"))
         if isinstance(lines, dict):
             return lines
         return [json.loads(x) for x in lines[offset : offset + limit]]
 
     def definitions(self, site: int, kind: str) -> object:
-        lines = _folder_lines(os.path.join(self.root, kind, f"site={site}"))
+        lines = self._lines(os.path.join(self.root, kind, f"site={site}"))
         if isinstance(lines, dict):
             return lines
         return [json.loads(x) for x in lines]
@@ -112,8 +118,10 @@ def is_error(reply: object) -> bool:
 
 
 class DayPartition(InputPartition):
-    def __init__(self, site: int, day: str, start: int):
-        self.site, self.day, self.start = site, day, start
+    """Some (site, day, start offset) tasks, fetched one after the other."""
+
+    def __init__(self, tasks: list[tuple[int, str, int]]):
+        self.tasks = tasks
 
 
 class SitePartition(InputPartition):
@@ -134,30 +142,37 @@ def _site_of(record: dict) -> int | None:
 def visit_source(fetcher, page_size: int = 1000) -> type[DataSource]:
     """A data source class reading visit logs with ``fetcher``.
 
-    Option ``tasks``: JSON list of ``[site, "yyyy-mm-dd", start_offset]``."""
+    Options: ``tasks``, a JSON list of ``[site, "yyyy-mm-dd", start_offset]``;
+    ``partitions``, the largest number of input partitions (tasks are dealt
+    round-robin into them, so a long calendar does not pay one task each)."""
 
     class VisitReader(DataSourceReader):
         def __init__(self, options):
-            self.tasks = json.loads(options.get("tasks", "[]"))
+            self.tasks = [(int(s), d, int(o)) for s, d, o in json.loads(options.get("tasks", "[]"))]
+            self.max_partitions = max(1, int(options.get("partitions", "64")))
 
         def partitions(self) -> Sequence[InputPartition]:
-            return [DayPartition(int(s), d, int(o)) for s, d, o in self.tasks]
+            n = min(self.max_partitions, len(self.tasks)) or 1
+            return [DayPartition(self.tasks[i::n]) for i in range(n)]
 
         def read(self, partition: DayPartition) -> Iterator[tuple]:
-            day = dt.date.fromisoformat(partition.day)
-            offset = partition.start
-            while True:
-                reply = fetcher.visits(partition.site, day, offset, page_size)
-                if is_error(reply):
-                    yield (partition.site, day, offset, None, str(reply.get("message")))
-                    return
-                page = list(reply)
-                for i, record in enumerate(page):
-                    if _site_of(record) == partition.site:
-                        yield (partition.site, day, offset + i, json.dumps(record, separators=(",", ":")), None)
-                offset += len(page)
-                if len(page) < page_size:
-                    return
+            for site, day_text, start in partition.tasks:
+                yield from read_day(site, dt.date.fromisoformat(day_text), start)
+
+    def read_day(site: int, day: dt.date, start: int) -> Iterator[tuple]:
+        offset = start
+        while True:
+            reply = fetcher.visits(site, day, offset, page_size)
+            if is_error(reply):
+                yield (site, day, offset, None, str(reply.get("message")))
+                return
+            page = list(reply)
+            for i, record in enumerate(page):
+                if _site_of(record) == site:
+                    yield (site, day, offset + i, json.dumps(record, separators=(",", ":")), None)
+            offset += len(page)
+            if len(page) < page_size:
+                return
 
     class VisitLogSource(DataSource):
         @classmethod
@@ -207,10 +222,22 @@ def metadata_source(fetcher) -> type[DataSource]:
     return MetadataSource
 
 
-def read_visits(spark: SparkSession, fetcher, tasks: Sequence[tuple[int, str, int]], page_size: int = 1000) -> DataFrame:
+def read_visits(
+    spark: SparkSession,
+    fetcher,
+    tasks: Sequence[tuple[int, str, int]],
+    page_size: int = 1000,
+    partitions: int | None = None,
+) -> DataFrame:
     """Visit records of every (site, day, start offset) task."""
     spark.dataSource.register(visit_source(fetcher, page_size))
-    return spark.read.format("analytics_visits").option("tasks", json.dumps([list(t) for t in tasks])).load()
+    n = partitions or 4 * spark.sparkContext.defaultParallelism
+    return (
+        spark.read.format("analytics_visits")
+        .option("tasks", json.dumps([list(t) for t in tasks]))
+        .option("partitions", str(n))
+        .load()
+    )
 
 
 def read_metadata(spark: SparkSession, fetcher, sites: Sequence[int]) -> DataFrame:
