@@ -426,8 +426,26 @@ VISIT_MART_KEYS = (
 )
 
 
-def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
+@dataclass(frozen=True)
+class VisitRules:
+    """Caller rule sets of the visit KPI mart (see :mod:`lakemart.functions.rules`).
+
+    ``offer``, ``news`` and ``exposure`` are flag rule sets (any rule matches);
+    ``region`` and ``segment`` are label rule sets (first match wins), with
+    ``region_default`` for rows no region rule matches.  A field left as None
+    falls back to the site configuration's built-in rule."""
+
+    offer: tuple[R.Rule, ...] | None = None
+    news: tuple[R.Rule, ...] | None = None
+    exposure: tuple[R.Rule, ...] | None = None
+    region: tuple[R.Rule, ...] | None = None
+    region_default: str | None = None
+    segment: tuple[R.Rule, ...] | None = None
+
+
+def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, rules: VisitRules | None = None) -> DataFrame:
     """Row-level keys and measures of the visit KPI mart (before visitor totals)."""
+    rules = rules or VisitRules()
     home = _b(F.col("page_title") == cfg.home_title)
     entry = _b(F.col("page_position") == 1)
     bounce = is_bounce_row()
@@ -436,7 +454,14 @@ def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFr
         for i, g in enumerate(cfg.lead_goals)
     ]
     exposed = is_view() & _b(F.col("content_tag").isin(list(cfg.exposure_tags)))
+    if rules.exposure is not None:
+        exposed = R.any_rule(rules.exposure)
     visit_secs = counted_seconds()
+    segment = path_topic(cfg, cfg.segment_path) if rules.segment is None else R.label(rules.segment)
+    region_default = rules.region_default if rules.region_default is not None else cfg.region_default
+    region = path_topic(cfg, cfg.region_path) if rules.region is None else R.label(rules.region)
+    offer = offer_flag(cfg) if rules.offer is None else R.flag(rules.offer)
+    news = news_flag(cfg, public_only=True) if rules.news is None else R.flag(rules.news)
     return actions.select(
         "visitor_id",
         "visit_id",
@@ -445,11 +470,11 @@ def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFr
         "referrer_type",
         F.when(F.col("visitor_type") == "returning", F.col("visitor_id")).alias("known_visitor"),
         F.when(is_goal() & _b(F.col("goal_name") == cfg.contact_goal), F.col("visit_id")).alias("engaged_visit"),
-        path_topic(cfg, cfg.segment_path).alias("segment"),
+        segment.alias("segment"),
         _flag(bounce).alias("bounce"),
         _flag(bounce & home & entry).alias("home_bounce"),
         view_site_area(cfg).alias("site_area"),
-        F.coalesce(path_topic(cfg, cfg.region_path), F.lit(cfg.region_default)).alias("region"),
+        F.coalesce(region, F.lit(region_default)).alias("region"),
         _flag(is_lead(cfg)).alias("_lead"),
         _flag(exposed).alias("_exposed"),
         visit_secs.alias("_counted"),
@@ -462,12 +487,12 @@ def visit_kpi_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFr
         _flag(entry).alias("_entry"),
         _flag(entry & home).alias("_home_entry"),
         F.col("visit_seconds").cast("double").alias("_visit_seconds"),
-        offer_flag(cfg).alias("_offer"),
-        news_flag(cfg, public_only=True).alias("_news"),
+        offer.alias("_offer"),
+        news.alias("_news"),
     )
 
 
-def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
+def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, rules: VisitRules | None = None) -> DataFrame:
     """17 measures over 13 keys, with visitor-wide qualification and the visit
     duration allocated over the visitor's rows.
 
@@ -476,7 +501,7 @@ def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
     visitor-level key ``qualified_visitor`` without splitting any group and
     reads the input once.
     """
-    rows = visit_kpi_rows(actions, cfg)
+    rows = visit_kpi_rows(actions, cfg, rules)
     row_keys = [k for k in VISIT_MART_KEYS if k != "qualified_visitor"]
     n_goals = len(cfg.lead_goals)
     # visit_id is a key, so the distinct count of exposed visits is 0 or 1

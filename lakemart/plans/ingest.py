@@ -199,7 +199,9 @@ def ingest_entry(
             mode, parts = "overwrite_partitions", partitions + [BATCH_COLUMN]
         else:
             mode, parts = entry.write_mode, partitions
-        write_table(stamped.observe(obs, *measures), target, mode, parts or None, entry.target_format)
+        write_table(
+            stamped.observe(obs, *measures), target, mode, parts or None, entry.target_format, rebalance=bool(partitions)
+        )
         n = int(obs.get["n"])
         new_mark = obs.get.get("mark") if entry.reference_column else None
         written = spark.read.format(entry.target_format).load(target)
@@ -208,7 +210,7 @@ def ingest_entry(
         if entry.history_table and entry.ingest_type.startswith("delta"):
             hist = f"{lake_root}/{entry.target_database}/{entry.history_table}"
             h = written if BATCH_COLUMN in written.columns else written.withColumn(BATCH_COLUMN, F.lit(bid))
-            write_table(h, hist, "overwrite_partitions", partitions + [BATCH_COLUMN])
+            write_table(h, hist, "overwrite_partitions", partitions + [BATCH_COLUMN], rebalance=bool(partitions))
         return EntryResult(entry, "ok", n, None, time.monotonic() - t0, new_mark, written)
     except Exception as exc:
         err = "".join(traceback.format_exception_only(type(exc), exc)).strip()

@@ -124,9 +124,11 @@ def consume_to_raw(
     decoded = topics.decode_messages(fresh, registry_snapshot(schema_versions), clock()).withColumn(
         "batch_id", F.lit(batch_id)
     )
-    write_table(decoded, paths.raw, "overwrite_partitions", ["batch_id"])
+    write_table(decoded, paths.raw, "overwrite_partitions", ["batch_id"], rebalance=False)
     written = spark.read.parquet(paths.raw).where(F.col("batch_id") == batch_id)
-    write_table(written.where(F.col("status") == "undecodable"), paths.quarantine, "overwrite_partitions", ["batch_id"])
+    write_table(
+        written.where(F.col("status") == "undecodable"), paths.quarantine, "overwrite_partitions", ["batch_id"], rebalance=False
+    )
     state_rows = topics.offset_state(written, old_state).collect()
     spark.createDataFrame(state_rows, topics.OFFSET_SCHEMA).coalesce(1).write.mode("overwrite").parquet(paths.offsets)
     return written.drop("batch_id")

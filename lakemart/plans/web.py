@@ -45,10 +45,18 @@ def visit_summary(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = we
     )
 
 
-def visit_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
-    """The visit KPI mart: 17 measures over 13 keys."""
+def visit_mart(
+    spark: SparkSession,
+    source_dir: str,
+    cfg: web.SiteConfig = web.DEFAULT_SITE,
+    rules: web.VisitRules | None = None,
+) -> DataFrame:
+    """The visit KPI mart: 17 measures over 13 keys, with the caller's rule sets."""
     return run_table_job(
-        spark, "visit_mart", "visit_mart", lambda: web.visit_kpis(clean_actions(spark, source_dir, web.KPI_COLUMNS), cfg)
+        spark,
+        "visit_mart",
+        "visit_mart",
+        lambda: web.visit_kpis(clean_actions(spark, source_dir, web.KPI_COLUMNS), cfg, rules),
     )
 
 

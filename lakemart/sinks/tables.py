@@ -27,14 +27,17 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` at ``path`` in one of :data:`WRITE_MODES`.
 
     ``overwrite_partitions`` replaces only the partitions present in ``df``;
     it requires ``partition_by``.  Unknown modes raise ``ValueError``.
+    ``rebalance=False`` skips the shuffle by partition values, for writes
+    whose partition column is one constant batch id.
     """
     check_mode(mode)
-    if partition_by:
+    if partition_by and rebalance:
         # one shuffle by the partition values (AQE splits hot ones, merges
         # small ones), so each task writes few partition folders
         df = df.hint("rebalance", *partition_by)

@@ -39,10 +39,10 @@ def raw_consumer_handler(
         msgs = topics.of_topics(batch, topic_names)
         fresh = unseen(msgs, raw_path, list(topics.MESSAGE_KEY), epoch_id, prune_on=["topic"])
         decoded = topics.decode_messages(fresh, schemas, clock())
-        write_epoch(decoded, raw_path, epoch_id, ["topic"])
+        write_epoch(decoded, raw_path, epoch_id, ["topic", "partition", "offset"])
         spark = batch.sparkSession
         mine = spark.read.parquet(raw_path).where(F.col(EPOCH) == epoch_id)
-        write_epoch(mine.where(F.col("status") == "undecodable").drop(EPOCH), quarantine_path, epoch_id, ["topic"])
+        write_epoch(mine.where(F.col("status") == "undecodable").drop(EPOCH), quarantine_path, epoch_id)
 
     return handle
 
@@ -69,14 +69,17 @@ def curation_handler(feed_name: str, schema_versions: DataFrame, root: str):
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        records = decoded_feed(batch, schema_versions, f)
-        for name, table in nested.normalize(records, "rec", f.root, f.suffixes, ORDER).items():
-            path = os.path.join(root, name)
-            stored = None
-            if table_exists(spark, path):
-                stored = spark.read.parquet(path).where(F.col(EPOCH) != epoch_id).drop(EPOCH, "loaded_at")
-            new = rows_missing_from(table.distinct(), stored)
-            write_epoch(new, path, epoch_id)
+        records = decoded_feed(batch, schema_versions, f).persist()
+        try:
+            for name, table in nested.normalize(records, "rec", f.root, f.suffixes, ORDER).items():
+                path = os.path.join(root, name)
+                stored = None
+                if table_exists(spark, path):
+                    stored = spark.read.parquet(path).where(F.col(EPOCH) != epoch_id).drop(EPOCH, "loaded_at")
+                new = rows_missing_from(table.distinct(), stored)
+                write_epoch(new, path, epoch_id)
+        finally:
+            records.unpersist()
 
     return handle
 

@@ -5,11 +5,14 @@ Pattern.  Each stream runs ``foreachBatch`` with a checkpoint, so Spark
 records which input files each epoch consumed.  Inside a batch:
 
 * rows already stored by an *earlier* epoch are dropped (an anti join on the
-  row's identity, restricted to the partitions the batch touches), so
-  redeliveries that arrive in different batches count once;
+  row's identity, restricted by a pushed-down filter to the days the batch
+  touches), so redeliveries that arrive in different batches count once;
 * the surviving rows are written under ``epoch=<id>`` with dynamic partition
   overwrite, so a retried epoch replaces its own output instead of adding a
-  second copy;
+  second copy; rows are sorted by day inside the files, so the day filter
+  skips row groups;
+* the micro-batch is persisted while its outputs are written and released
+  afterwards, so the source is read once per epoch;
 * results are aggregated from the stored rows, so exact distinct counts stay
   exact without unbounded streaming state.
 """
@@ -31,8 +34,9 @@ EPOCH = "epoch"
 def unseen(batch: DataFrame, stored_path: str, key: Sequence[str], epoch_id: int, prune_on: Sequence[str] = ()) -> DataFrame:
     """Rows of ``batch`` whose ``key`` was not stored by another epoch.
 
-    ``prune_on`` names partition columns of the stored table; only stored
-    partitions holding the batch's values of those columns are read."""
+    ``prune_on`` names columns of the stored table; only stored rows holding
+    the batch's values of those columns are compared (a filter pushed to the
+    Parquet scan)."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(list(key))
     if not table_exists(spark, stored_path):
@@ -44,9 +48,12 @@ def unseen(batch: DataFrame, stored_path: str, key: Sequence[str], epoch_id: int
     return fresh.join(stored.select(*key).distinct(), list(key), "left_anti")
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: Sequence[str] = ()) -> None:
+def write_epoch(df: DataFrame, path: str, epoch_id: int, sort_by: Sequence[str] = ()) -> None:
     """Write one epoch's rows, replacing an earlier attempt of the same epoch."""
-    write_table(df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")), path, "overwrite_partitions", [*partition_by, EPOCH])
+    out = df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint"))
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    write_table(out, path, "overwrite_partitions", [EPOCH], rebalance=False)
 
 
 def run_available(
@@ -94,12 +101,15 @@ def hourly_page_views_handler(counted_path: str, late_path: str, late_hours: int
     split = page_view_batch(late_hours)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select("action_id", "site_id", "visit_id", "event_kind", "action_ts", "load_ts")
-        counted, late = split(rows)
-        counted = unseen(counted, counted_path, ["action_id"], epoch_id, prune_on=["day"])
-        late = unseen(late, late_path, ["action_id"], epoch_id, prune_on=["day"])
-        write_epoch(counted, counted_path, epoch_id, ["day"])
-        write_epoch(late, late_path, epoch_id, ["day"])
+        rows = batch.select("action_id", "site_id", "visit_id", "event_kind", "action_ts", "load_ts").persist()
+        try:
+            counted, late = split(rows)
+            counted = unseen(counted, counted_path, ["action_id"], epoch_id, prune_on=["day"])
+            late = unseen(late, late_path, ["action_id"], epoch_id, prune_on=["day"])
+            write_epoch(counted, counted_path, epoch_id, ["day"])
+            write_epoch(late, late_path, epoch_id, ["day"])
+        finally:
+            rows.unpersist()
 
     return handle
 

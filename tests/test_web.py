@@ -182,3 +182,26 @@ def test_quality_report_counts(spark):
     rows = [row(1), row(1), row(2, load_ts=late), row(3, event_kind=None), row(4, event_kind="Action"), row(5, url=None)]
     r = web.quality_report(frame(spark, rows)).collect()[0]
     assert (r["rows"], r["repeated"], r["late"], r["null_kind"], r["unknown_kind"], r["null_url_views"]) == (6, 1, 1, 1, 1, 1)
+
+
+def test_visit_kpis_take_caller_rules(spark):
+    from lakemart.functions.rules import Test, rule
+
+    rows = [
+        row(1, url=PUB + "regions/energy-002/", content_tag="green_growth"),
+        row(2, url=PUB + "offers/x-1", content_type="offer"),
+        row(3, event_kind="goal", goal_name="contact_request"),
+    ]
+    default = {r["region"] for r in web.visit_kpis(frame(spark, rows)).collect()}
+    assert default == {"energy", "national"}
+    rules = web.VisitRules(
+        region=(rule(Test("url", prefix=PUB + "regions/"), label="regional office"),),
+        region_default="head office",
+        offer=(rule(Test("content_type", equals="offer")),),
+        exposure=(rule(Test("content_tag", equals="green_growth")),),
+    )
+    out = web.visit_kpis(frame(spark, rows), rules=rules).collect()
+    assert {r["region"] for r in out} == {"regional office", "head office"}
+    assert sum(r["offer_views"] for r in out) == 1
+    assert sum(r["exposed_visits"] for r in out) == 1
+    assert sum(r["leads"] for r in out) == 1 and sum(r["goal_contact_request"] for r in out) == 1
