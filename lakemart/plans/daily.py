@@ -1,15 +1,20 @@
-"""The daily run: optional ingestion, then every mart job, each audited.
+"""The daily run: clean the raw clickstream once, then every mart job, each audited.
 
-A failed job gets its audit row and does not stop later jobs; the run
-raises at the end, after writing the audit, if any job failed.  Mart jobs
-overwrite their tables, so a rerun replaces rather than duplicates them.
+The clean clickstream (one row per action, partitioned by day) is written
+first and read by the clickstream marts, so the deduplication shuffle runs
+once for all of them.  Independent jobs run a few at a time.  A failed job
+gets its audit row and does not stop the others; the run raises at the end,
+after writing the audit, if any job failed.  Mart jobs overwrite their
+tables, so a rerun replaces rather than duplicates them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import traceback
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -45,40 +50,52 @@ class DailyRunError(RuntimeError):
     pass
 
 
+def _run_one(spark: SparkSession, source_dir: str, job: Job, clock: Callable[[], dt.datetime]) -> tuple:
+    name, target, fn = job
+    started = clock()
+    try:
+        n, status = fn(spark, source_dir).count(), "ok"
+    except Exception:
+        traceback.print_exc()
+        n, status = None, "failed"
+    return (name, target, status, n, started, max(clock(), started))
+
+
 def run_jobs(
     spark: SparkSession,
     source_dir: str,
     jobs: Sequence[Job] = DAILY_JOBS,
     clock: Callable[[], dt.datetime] = now_utc,
-    before: Callable[[], None] | None = None,
+    max_workers: int = 3,
 ) -> tuple[DataFrame, list[str]]:
-    """Run ``jobs`` in order; returns this run's audit rows and failed job names."""
-    rows, failed = [], []
-    if before is not None:
-        started = clock()
-        try:
-            before()
-            rows.append(("ingest", "raw", "ok", None, started, max(clock(), started)))
-        except Exception:
-            rows.append(("ingest", "raw", "failed", None, started, max(clock(), started)))
-            failed.append("ingest")
-    for name, target, job in jobs:
-        started = clock()
-        try:
-            n = job(spark, source_dir).count()
-            status = "ok"
-        except Exception:
-            traceback.print_exc()
-            n, status = None, "failed"
-            failed.append(name)
-        rows.append((name, target, status, n, started, max(clock(), started)))
+    """Run ``jobs`` (a few concurrently); returns this run's audit rows and the failed job names."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        rows = list(pool.map(lambda j: _run_one(spark, source_dir, j, clock), jobs))
+    failed = [r[0] for r in rows if r[2] == "failed"]
     audit = append_rows(spark, rows, DAILY_AUDIT_SCHEMA, table_path(spark, "audit", "daily_run"))
     return audit, failed
 
 
+def daily_jobs(clean: DataFrame | None) -> tuple[Job, ...]:
+    """The mart jobs; with a clean clickstream, the clickstream marts read it."""
+    if clean is None:
+        return DAILY_JOBS
+    shared = {
+        "visit_summary": functools.partial(web.visit_summary, clean=clean),
+        "page_mart": functools.partial(web.page_mart, clean=clean),
+    }
+    return tuple((n, t, shared.get(n, f)) for n, t, f in DAILY_JOBS)
+
+
 def lake_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the web, campaign and entity marts from ``source_dir``; one audit row per job."""
-    audit, failed = run_jobs(spark, source_dir)
+    """Clean the clickstream once, then rebuild the web, campaign and entity
+    marts from ``source_dir``; one audit row per mart job."""
+    try:
+        clean = web.clickstream_dedupe(spark, source_dir)
+    except Exception:
+        traceback.print_exc()
+        clean = None  # the clickstream marts then deduplicate on their own
+    audit, failed = run_jobs(spark, source_dir, daily_jobs(clean))
     if failed:
         raise DailyRunError(f"daily run jobs failed: {', '.join(failed)}")
     return audit

@@ -204,6 +204,8 @@ def ingest_entry(
         )
         n = int(obs.get["n"])
         new_mark = obs.get.get("mark") if entry.reference_column else None
+        if entry.target_full_name:
+            register_and_analyze(spark, entry.target_full_name, target, entry.target_format)
         written = spark.read.format(entry.target_format).load(target)
         if entry.write_mode == "append":
             written = written.where(F.col(BATCH_COLUMN) == bid)
@@ -217,6 +219,15 @@ def ingest_entry(
         return EntryResult(entry, "failed", None, err, time.monotonic() - t0)
 
 
+def register_and_analyze(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Expose a written target as an external catalog table and refresh its
+    statistics.  Dropping an external table keeps its files, so re-creating it
+    points the name at the newest location."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+
+
 class IngestError(RuntimeError):
     """One or more manifest entries failed."""
 
@@ -270,7 +281,13 @@ def _single(spark, source, entry, root, clock=lambda: RUN_CLOCK) -> EntryResult:
 
 def jdbc_full_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Copy the accounts table in full, replacing the target, stamped with the run clock."""
-    entry = ManifestEntry("accounts_full", source_table="accounts", target_table="accounts", fetchsize=10_000)
+    entry = ManifestEntry(
+        "accounts_full",
+        source_table="accounts",
+        target_table="accounts",
+        target_full_name="lake_raw_accounts",
+        fetchsize=10_000,
+    )
     r = _single(spark, catalog_source(spark, source_dir, ["accounts"]), entry, scratch_path(spark, "ingest"))
     return r.batch.select(*ACCOUNT_COLUMNS, "load_ts")
 

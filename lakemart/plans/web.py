@@ -18,9 +18,18 @@ def _actions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_input(spark, source_dir, "site_actions")
 
 
-def clean_actions(spark: SparkSession, source_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+def clean_actions(
+    spark: SparkSession,
+    source_dir: str,
+    columns: tuple[str, ...] | None = None,
+    clean: DataFrame | None = None,
+) -> DataFrame:
     """One row per action: with ``columns``, only those (exact repeats
-    removed); without, every column under the full tie-break rule."""
+    removed); without, every column under the full tie-break rule.  A
+    ``clean`` table already deduplicated (see :func:`clickstream_dedupe`) is
+    only projected, so several marts share one deduplication."""
+    if clean is not None:
+        return clean.select("action_id", *[c for c in (columns or clean.columns) if c != "action_id"])
     if columns is None:
         return web.dedupe_actions(_actions(spark, source_dir))
     return web.distinct_actions(_actions(spark, source_dir), columns)
@@ -38,10 +47,18 @@ def clickstream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select(*_actions(spark, source_dir).columns)
 
 
-def visit_summary(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+def visit_summary(
+    spark: SparkSession,
+    source_dir: str,
+    cfg: web.SiteConfig = web.DEFAULT_SITE,
+    clean: DataFrame | None = None,
+) -> DataFrame:
     """One row per visit with visitor-wide totals; overwrites the visit summary mart."""
     return run_table_job(
-        spark, "visit_summary", "visit_summary", lambda: web.visit_summary(clean_actions(spark, source_dir, web.SUMMARY_COLUMNS), cfg)
+        spark,
+        "visit_summary",
+        "visit_summary",
+        lambda: web.visit_summary(clean_actions(spark, source_dir, web.SUMMARY_COLUMNS, clean), cfg),
     )
 
 
@@ -60,10 +77,18 @@ def visit_mart(
     )
 
 
-def page_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+def page_mart(
+    spark: SparkSession,
+    source_dir: str,
+    cfg: web.SiteConfig = web.DEFAULT_SITE,
+    clean: DataFrame | None = None,
+) -> DataFrame:
     """Daily page KPIs by channel on the public site."""
     return run_table_job(
-        spark, "page_mart", "page_mart", lambda: web.page_mart(clean_actions(spark, source_dir, web.PAGE_COLUMNS), cfg)
+        spark,
+        "page_mart",
+        "page_mart",
+        lambda: web.page_mart(clean_actions(spark, source_dir, web.PAGE_COLUMNS, clean), cfg),
     )
 
 

@@ -7,6 +7,7 @@ written before a failure is re-raised.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import traceback
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -44,10 +45,23 @@ def now_utc() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
+
 def append_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType, path: str) -> DataFrame:
-    """Append rows of a declared schema to an audit table; returns the batch."""
+    """Append rows of a declared schema to an audit table; returns the batch.
+
+    Jobs of one application that run concurrently append one at a time: two
+    appends to one folder would share its temporary commit folder."""
     df = spark.createDataFrame(rows, schema)
-    df.coalesce(1).write.mode("append").parquet(path)
+    with _lock_for(path):
+        df.coalesce(1).write.mode("append").parquet(path)
     return df
 
 
