@@ -140,6 +140,12 @@ def fact_table(
     )
 
 
+def split_key(key: str = "fact_key") -> tuple[F.Column, F.Column]:
+    """(period, company) recovered from a ``yyyy_MM_company`` key."""
+    k = F.col(key)
+    return F.substring_index(k, "_", 2).alias("period"), F.substring_index(k, "_", -1).alias("siren")
+
+
 def star_mart(fact: DataFrame, entity_dim: DataFrame, location_dim: DataFrame) -> DataFrame:
     """Flat mart: fact companies with entity attributes and each account's location."""
     f = fact.select("fact_key", "siren").distinct()

@@ -143,3 +143,30 @@ def test_csv_round_trip_keeps_quotes_blanks_and_nulls(spark, tmp_root):
 def test_staging_lines(spark):
     df = spark.createDataFrame([("a\x01b", None, "c\r\nd")], "x string, y string, z string")
     assert staging_lines(df).collect()[0]["line"] == "ab\x01\\N\x01cd"
+
+
+def test_table_scans_and_optional_inputs(spark, tmp_root):
+    from pyspark.sql import types as T
+
+    from lakemart.sources.tables import optional_table_scan, table_scan
+
+    df = spark.createDataFrame([(1, "a")], "id int, name string")
+    df.createOrReplaceTempView("scan_probe")
+    assert table_scan(spark, "scan_probe", ["name"]).columns == ["name"]
+    path = os.path.join(tmp_root, "probe")
+    df.write.parquet(path)
+    assert optional_table_scan(spark, ["missing_table", path]).count() == 1
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    empty = optional_table_scan(spark, ["missing_table", os.path.join(tmp_root, "nothing")], schema)
+    assert empty.count() == 0 and empty.schema == schema
+    assert optional_table_scan(spark, ["missing_table"]) is None
+
+
+def test_star_keys_round_trip(spark):
+    from lakemart.operators import star
+
+    p = star.period_of("20251130")
+    assert (p.key, p.year, p.month) == ("2025_11", "2025", "11")
+    assert star.period_of("20250531").key == "2025_05"
+    df = spark.createDataFrame([(f"{p.key}_012345678",)], "fact_key string")
+    assert tuple(df.select(*star.split_key()).collect()[0]) == ("2025_11", "012345678")

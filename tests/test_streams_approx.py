@@ -118,3 +118,26 @@ def test_rank_within_splits_a_hot_key(spark):
         F.row_number().over(Window.partitionBy("k").orderBy(F.col("v").desc_nulls_last(), F.col("w").asc_nulls_last())),
     )
     assert bag(got) == bag(expected.collect())
+
+
+def test_feed_streams_equal_batch_jobs(spark, small_dir):
+    from lakemart.plans import streams, topics
+
+    assert bag(streams.topic_to_raw_stream(spark, small_dir).collect()) == bag(topics.topic_to_raw(spark, small_dir).collect())
+    assert bag(streams.raw_to_curated_stream(spark, small_dir).collect()) == bag(topics.raw_to_curated(spark, small_dir).collect())
+
+
+def test_campaign_hits_stream_equals_batch(spark, small_dir):
+    from lakemart.plans import streams
+
+    streamed = streams.live_campaign_hits_stream(spark, small_dir)
+    sends = read_input(spark, small_dir, "mail_sends").distinct()
+    dels = read_input(spark, small_dir, "mail_deliveries").select(
+        "delivery_id", F.col("tracking_url_id").alias("url_id"), "click_type"
+    ).distinct()
+    batch = (
+        sends.join(dels, ["delivery_id", "url_id"], "left")
+        .groupBy("delivery_id", F.date_trunc("hour", "logged_at").alias("hour"), "click_type")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("hits"), F.count_distinct("recipient_id").cast("bigint").alias("recipients"))
+    )
+    assert bag(streamed.collect()) == bag(batch.collect())
