@@ -16,7 +16,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions import avro
@@ -26,7 +26,7 @@ from lakemart.plans.common import utc, write_counted
 from lakemart.session import read_input, scratch_path
 from lakemart.sinks.tables import table_exists, write_table
 from lakemart.state.audit import now_utc
-from lakemart.state.snapshots import SnapshotTable
+from lakemart.state.bucketed import BucketedTable
 
 RUN_CLOCK = utc(2025, 7, 1)
 ORDER = ("timestamp", "partition", "offset")
@@ -118,13 +118,17 @@ def consume_to_raw(
     old_rows = _stored_offsets(spark, paths.offsets)
     old_state = spark.createDataFrame(old_rows, topics.OFFSET_SCHEMA) if old_rows else None
     fresh = topics.after_offsets(topics.distinct_messages(topics.of_topics(messages, topic_names)), old_state)
-    if fresh.isEmpty():
-        return None
     batch_id = topics.batch_id_of(old_rows)
     decoded = topics.decode_messages(fresh, registry_snapshot(schema_versions), clock()).withColumn(
         "batch_id", F.lit(batch_id)
     )
-    write_table(decoded, paths.raw, "overwrite_partitions", ["batch_id"], rebalance=False)
+    # counted while writing: an empty batch writes no partition and no state
+    obs = Observation()
+    write_table(
+        decoded.observe(obs, F.count(F.lit(1)).alias("n")), paths.raw, "overwrite_partitions", ["batch_id"], rebalance=False
+    )
+    if int(obs.get["n"]) == 0:
+        return None
     written = spark.read.parquet(paths.raw).where(F.col("batch_id") == batch_id)
     write_table(
         written.where(F.col("status") == "undecodable"), paths.quarantine, "overwrite_partitions", ["batch_id"], rebalance=False
@@ -149,7 +153,7 @@ def topic_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
         clock=lambda: RUN_CLOCK,
     )
     if batch is None:
-        return spark.read.parquet(paths.raw).limit(0)
+        return topics.decode_messages(_messages(spark, source_dir).limit(0), {}, RUN_CLOCK)
     return batch
 
 
@@ -273,16 +277,14 @@ def current_state_columns(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_state(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+def merge_user_state(spark: SparkSession, records: DataFrame, target: str, buckets: int = 16) -> DataFrame:
     """Upsert the batch into the current-state table: per user, the newer of the
-    stored row and the batch's best row.  The table is rewritten as a new
-    snapshot folder, never in place."""
+    stored row and the batch's best row.  Only the key buckets the batch
+    touches are rewritten, and the merge is idempotent."""
     batch = user_states(records).select("userId", "version", *ORDER, "rec")
-    table = SnapshotTable(spark, target)
-    old = table.latest()
-    merged = batch if old is None else top1_per_key(old.unionByName(batch), ["userId"], STATE_ORDER)
-    table.commit(merged)
-    return table.latest()
+    table = BucketedTable(spark, target, ["userId"], buckets)
+    table.merge(batch, lambda rows: top1_per_key(rows, ["userId"], STATE_ORDER))
+    return table.read()
 
 
 def user_current_state(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Keyed state tables upserted bucket by bucket.
+
+Rows are stored in ``buckets`` partitions by a hash of their key.  A merge
+reads only the buckets its batch touches, combines the stored rows with the
+batch (for example, keep the newest row per key), stages the result and then
+replaces exactly those bucket partitions.  The combine step must be
+idempotent (merging the same batch twice changes nothing), so a merge that
+stops between staging and replacing, or part-way through replacing, is
+repaired by running it again.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemart.sinks.tables import table_exists, write_table
+
+BUCKET = "_bucket"
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def _with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int"))
+
+    def read(self) -> DataFrame | None:
+        if not table_exists(self.spark, self.path):
+            return None
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert ``batch``: per touched bucket, ``combine(stored ∪ batch)``."""
+        staged_batch = self._with_bucket(batch)
+        touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        rows = staged_batch.drop(BUCKET)
+        if table_exists(self.spark, self.path):
+            stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            rows = stored.unionByName(rows.select(*stored.columns))
+        merged = self._with_bucket(combine(rows))
+        staging = f"{self.path}__staging/{uuid.uuid4().hex}"
+        write_table(merged, staging, "overwrite", [BUCKET], rebalance=False)
+        staged = self.spark.read.parquet(staging)
+        write_table(staged.select(*merged.columns), self.path, "overwrite_partitions", [BUCKET], rebalance=False)
+        self._remove(staging)
+
+    def _remove(self, path: str) -> None:
+        """Delete a staging folder this merge made (and nothing else)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

@@ -171,3 +171,20 @@ def test_starting_offsets_json():
     rows = [{"topic": "a", "partition": 0, "last_offset": 9}]
     assert json.loads(topics.starting_offsets_json(rows, ["a", "b"])) == {"a": {"0": 10}, "b": {}}
     assert topics.starting_offsets_json([], ["a"]) == "earliest"
+
+
+def test_bucketed_state_merge_is_incremental_and_idempotent(spark, tmp_root):
+    from lakemart.operators.relational import desc, top1_per_key
+    from lakemart.state.bucketed import BucketedTable
+
+    def newest(rows):
+        return top1_per_key(rows, ["k"], [desc("v")])
+
+    table = BucketedTable(spark, f"{tmp_root}/state", ["k"], buckets=4)
+    first = spark.createDataFrame([(f"k{i}", 1) for i in range(20)], "k string, v long")
+    table.merge(first, newest)
+    update = spark.createDataFrame([("k3", 5), ("k7", 0), ("new", 2)], "k string, v long")
+    table.merge(update, newest)
+    table.merge(update, newest)
+    got = {r["k"]: r["v"] for r in table.read().collect()}
+    assert len(got) == 21 and got["k3"] == 5 and got["k7"] == 1 and got["new"] == 2
