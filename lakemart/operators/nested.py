@@ -106,6 +106,14 @@ def dedupe_key(columns: Sequence[str], explicit: Sequence[str] | None = None) ->
     return keys or list(columns)
 
 
+def latest_rows(table: DataFrame, order: Sequence[str], keys: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the row of the latest message, keeping the order columns (so
+    later batches can still be compared with it)."""
+    data_cols = [c for c in table.columns if c not in set(order)]
+    key = dedupe_key(data_cols, keys)
+    return top1_per_key(table, key, [Order(c, descending=True) for c in order])
+
+
 def latest_per_key(table: DataFrame, order: Sequence[str], keys: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row of the message that is last under ``order`` (all
     descending), without the order columns."""

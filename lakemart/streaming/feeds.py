@@ -3,11 +3,12 @@
 * :func:`raw_consumer_stream` reads a message log as a stream and writes the
   decoded raw table; a message position stored by an earlier epoch is never
   written again, and a retried epoch replaces its own output.
-* :func:`curation_stream` reads the raw table as a stream and appends to each
-  curated table the rows it lacks, keeping the message-order columns; the
-  curated tables are read through :func:`curated_view`, which keeps the row
-  of the latest message per key, so versions of one key arriving in
-  different batches resolve exactly as in the batch job.
+* :func:`curation_stream` reads the raw table as a stream and merges each
+  micro-batch into every curated table, stored bucketed by the table's key:
+  a key the table lacks is added, a key seen again keeps the row of the
+  latest message, so versions of one key arriving in different batches
+  resolve exactly as in the batch job, and the stored tables never grow
+  beyond one row per key.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators import nested, topics
-from lakemart.operators.relational import rows_missing_from
 from lakemart.plans.topics import FEED_TOPICS, ORDER, decoded_feed, feed
-from lakemart.sinks.tables import table_exists
+from lakemart.state.bucketed import BucketedTable
 from lakemart.streaming.incremental import EPOCH, run_available, unseen, write_epoch
 
 RAW_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text", "schema_id", "status", "value_json", "loaded_at"]
@@ -64,7 +64,7 @@ def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
 
 
-def curation_handler(feed_name: str, schema_versions: DataFrame, root: str):
+def curation_handler(feed_name: str, schema_versions: DataFrame, root: str, buckets: int = 16):
     f = feed(feed_name)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -72,12 +72,10 @@ def curation_handler(feed_name: str, schema_versions: DataFrame, root: str):
         records = decoded_feed(batch, schema_versions, f).persist()
         try:
             for name, table in nested.normalize(records, "rec", f.root, f.suffixes, ORDER).items():
-                path = os.path.join(root, name)
-                stored = None
-                if table_exists(spark, path):
-                    stored = spark.read.parquet(path).where(F.col(EPOCH) != epoch_id).drop(EPOCH, "loaded_at")
-                new = rows_missing_from(table.distinct(), stored)
-                write_epoch(new, path, epoch_id)
+                data_cols = [c for c in table.columns if c not in ORDER]
+                key = nested.dedupe_key(data_cols)
+                target = BucketedTable(spark, os.path.join(root, name), key, buckets)
+                target.merge(table, lambda rows, k=key: nested.latest_rows(rows, ORDER, k))
         finally:
             records.unpersist()
 
@@ -89,6 +87,6 @@ def curation_stream(raw_stream: DataFrame, feed_name: str, schema_versions: Data
 
 
 def curated_view(spark: SparkSession, root: str, table: str, loaded_at: dt.datetime) -> DataFrame:
-    """A curated table as the batch job writes it: latest message per key."""
-    stored = spark.read.parquet(os.path.join(root, table)).drop(EPOCH)
-    return nested.latest_per_key(stored, ORDER).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    """A curated table as the batch job writes it (one row per key)."""
+    stored = BucketedTable(spark, os.path.join(root, table), []).read()
+    return stored.drop(*ORDER).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))

@@ -141,3 +141,22 @@ def test_campaign_hits_stream_equals_batch(spark, small_dir):
         .agg(F.count(F.lit(1)).cast("bigint").alias("hits"), F.count_distinct("recipient_id").cast("bigint").alias("recipients"))
     )
     assert bag(streamed.collect()) == bag(batch.collect())
+
+
+def test_curation_stream_over_several_batches_equals_batch(spark, small_dir, tmp_root):
+    from lakemart.plans import topics as topic_jobs
+    from lakemart.streaming import feeds
+
+    sv = read_input(spark, small_dir, "schema_versions")
+    paths = topic_jobs.ConsumerPaths.under(os.path.join(tmp_root, "consumer"))
+    topic_jobs.consume_to_raw(spark, read_input(spark, small_dir, "topic_messages"), sv, paths)
+    raw = spark.read.parquet(paths.raw).drop("batch_id")
+    log = os.path.join(tmp_root, "rawlog")
+    _split_log(raw, log, "offset", 3, 1, 3)
+    curated = os.path.join(tmp_root, "curated")
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(log, "*"))
+    feeds.curation_stream(stream, "users", sv, curated)
+    batch = topic_jobs.curated_tables(topic_jobs.decoded_feed(raw, sv, topic_jobs.FEEDS["users"]), topic_jobs.FEEDS["users"])
+    for name, table in batch.items():
+        streamed = feeds.curated_view(spark, curated, name, topic_jobs.RUN_CLOCK).drop("loaded_at")
+        assert bag(streamed.select(*table.columns).collect()) == bag(table.collect()), name
