@@ -39,14 +39,17 @@ class BucketedTable:
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``batch``: per touched bucket, ``combine(stored ∪ batch)``."""
+        if not table_exists(self.spark, self.path):
+            # nothing stored yet: no bucket is read, so write in place
+            write_table(self._with_bucket(combine(batch)), self.path, "overwrite", [BUCKET], rebalance=False)
+            return
         staged_batch = self._with_bucket(batch)
         touched = [r[0] for r in staged_batch.select(BUCKET).distinct().collect()]
         if not touched:
             return
         rows = staged_batch.drop(BUCKET)
-        if table_exists(self.spark, self.path):
-            stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            rows = stored.unionByName(rows.select(*stored.columns))
+        stored = self.spark.read.parquet(self.path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        rows = stored.unionByName(rows.select(*stored.columns))
         merged = self._with_bucket(combine(rows))
         staging = f"{self.path}__staging/{uuid.uuid4().hex}"
         write_table(merged, staging, "overwrite", [BUCKET], rebalance=False)
