@@ -188,7 +188,9 @@ def dedupe_actions(actions: DataFrame, columns: tuple[str, ...] | None = None) -
     if columns is not None:
         keep = ["action_id", "load_ts", *[c for c in columns if c not in ("action_id", "load_ts")]]
         actions = actions.select(*keep)
-    return top1_per_key(actions, ["action_id"], [asc("load_ts")])
+    # exact copies collapse first in a cheap hash aggregate; the tie-break
+    # aggregate then sees (almost) one row per action
+    return top1_per_key(actions.distinct(), ["action_id"], [asc("load_ts")])
 
 
 def distinct_actions(actions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
