@@ -75,9 +75,12 @@ def campaign_rows(
 ) -> DataFrame:
     """Joined and filtered campaign rows (one per send x status row)."""
     ops = operations.select(*OPERATION_COLUMNS)
-    dels = deliveries.select(*DELIVERY_COLUMNS).distinct()
-    snd = sends.select(*SEND_COLUMNS).distinct()
-    rec = recipients.select(*RECIPIENT_COLUMNS).distinct()
+    # exact repeated rows count once: duplicates are removed over all of a
+    # table's columns, before projecting (two hits of one link at different
+    # times are two rows)
+    dels = deliveries.distinct().select(*DELIVERY_COLUMNS)
+    snd = sends.distinct().select(*SEND_COLUMNS)
+    rec = recipients.distinct().select(*RECIPIENT_COLUMNS)
     st = statuses.select("message_id", "failure_reason")
     op_cond = F.col("operation_name").like(cfg.operation_patterns[0])
     for p in cfg.operation_patterns[1:]:

@@ -4,10 +4,10 @@ WITH ops AS (
   SELECT operation_id, operation_name, operation_label, operation_type, created_at, highlight
   FROM mail_operations WHERE operation_name LIKE 'ACS_%' OR operation_name LIKE 'CMP_%'
 ),
-dels AS (SELECT DISTINCT campaign_id, delivery_id, tracking_url_id, link_label, click_type, delivery_name FROM mail_deliveries),
-snd AS (SELECT DISTINCT delivery_id, recipient_id, message_id, url_id FROM mail_sends),
+dels AS (SELECT DISTINCT * FROM mail_deliveries),
+snd AS (SELECT DISTINCT * FROM mail_sends),
 rec AS (
-  SELECT DISTINCT recipient_id, email, job_title, segment_code, segment_label, region_name FROM mail_recipients
+  SELECT * FROM (SELECT DISTINCT * FROM mail_recipients)
   WHERE email IS NOT NULL AND NOT (email LIKE '%@staff.civic-lender.example')
 ),
 j AS (

@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.operators import campaigns, entities
 from lakemart.session import read_input
@@ -135,3 +136,36 @@ def test_candidates_match_brute_force(spark, data_dir, folder):
     est, acc = read_input(spark, path, "establishments"), read_input(spark, path, "accounts")
     got = {(r["siret"], r["account_code"]) for r in entities.match_candidates(est, acc).collect()}
     assert got == _brute_force(est.collect(), acc.collect())
+
+
+def test_weights_equal_the_literal_sum_of_inverse_counts(spark, small_dir):
+    """The mart's matching / n equals the sum over rows of 1/n (within rounding)."""
+    from lakemart.plans import campaigns as jobs
+    from tests.helpers import duck
+
+    literal = """
+    WITH ops AS (SELECT * FROM mail_operations WHERE operation_name LIKE 'ACS_%' OR operation_name LIKE 'CMP_%'),
+    dels AS (SELECT DISTINCT * FROM mail_deliveries), snd AS (SELECT DISTINCT * FROM mail_sends),
+    rec AS (SELECT DISTINCT * FROM mail_recipients WHERE email IS NOT NULL AND email NOT LIKE '%@staff.civic-lender.example'),
+    j AS (SELECT o.operation_id, d.delivery_id, s.recipient_id, d.link_label, d.click_type, st.failure_reason
+          FROM ops o JOIN dels d ON o.operation_id = d.campaign_id
+          JOIN snd s ON d.delivery_id = s.delivery_id AND d.tracking_url_id = s.url_id
+          LEFT JOIN mail_statuses st ON st.message_id = s.message_id
+          JOIN rec r ON r.recipient_id = s.recipient_id),
+    w AS (SELECT *, CASE WHEN count(link_label) OVER (PARTITION BY delivery_id, recipient_id) > 0
+                    THEN 1.0 / count(link_label) OVER (PARTITION BY delivery_id, recipient_id) END AS w FROM j)
+    SELECT delivery_id, recipient_id, sum(CASE WHEN failure_reason = 0 THEN w ELSE 0 END) AS delivered,
+           sum(CASE WHEN click_type = 1 THEN w ELSE 0 END) AS opened
+    FROM w GROUP BY delivery_id, recipient_id
+    """
+    _, rows = duck(small_dir, literal)
+    expected = {(r[0], r[1]): (r[2], r[3]) for r in rows}
+    mart = jobs.campaign_mart(spark, small_dir)
+    got = mart.groupBy("delivery_id", "recipient_id").agg(
+        F.sum("delivered").alias("d"), F.sum("opened").alias("o")
+    ).collect()
+    assert len(got) == len(expected)
+    for r in got:
+        d, o = expected[(r["delivery_id"], r["recipient_id"])]
+        for a, b in ((r["d"], d), (r["o"], o)):
+            assert (a is None and b is None) or abs(a - b) < 1e-9
