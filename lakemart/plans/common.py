@@ -20,6 +20,21 @@ from lakemart.state.audit import now_utc, run_audited
 JOB_AUDIT_TABLE = "job_audit"
 
 
+def observed(obs: Observation, name: str, df: DataFrame, fallback=None):
+    """A metric collected by ``observe`` during an action.
+
+    When the optimiser replaced an empty plan, the metrics never ran; the
+    value is then recomputed from ``fallback`` (a function of ``df``), which
+    only happens for such plans."""
+    try:
+        row = obs.get
+        if name in row:
+            return row[name]
+    except Exception:
+        pass
+    return fallback(df) if fallback is not None else None
+
+
 def write_counted(
     df: DataFrame,
     path: str,
@@ -30,7 +45,7 @@ def write_counted(
     """Write ``df`` and return the number of rows written."""
     obs = Observation()
     write_table(df.observe(obs, F.count(F.lit(1)).alias("n")), path, mode, partition_by, fmt)
-    return int(obs.get["n"])
+    return int(observed(obs, "n", df, lambda d: d.count()))
 
 
 def run_table_job(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.operators import web
-from lakemart.plans.common import run_table_job
+from lakemart.plans.common import observed, run_table_job
 from lakemart.session import read_input, scratch_path, table_path
 from lakemart.sinks import files as file_sinks
 from lakemart.sinks.tables import write_partitions_by_name
@@ -134,7 +134,7 @@ def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESS
         F.lit(0).alias("timestampType"),
     ).observe(obs, F.count(F.lit(1)).alias("n"))
     rows.write.mode("append").parquet(log_path)
-    return int(obs.get["n"])
+    return int(observed(obs, "n", messages, lambda d: d.count()))
 
 
 def topic_publish(spark: SparkSession, source_dir: str, topic: str = "web-actions") -> DataFrame:

@@ -36,7 +36,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.plans.common import utc
+from lakemart.plans.common import observed, utc
 from lakemart.session import read_input, scratch_path
 from lakemart.sinks.tables import check_mode, write_table
 from lakemart.sources.jdbc import CatalogSource, range_predicates, sql_literal
@@ -202,8 +202,10 @@ def ingest_entry(
         write_table(
             stamped.observe(obs, *measures), target, mode, parts or None, entry.target_format, rebalance=bool(partitions)
         )
-        n = int(obs.get["n"])
-        new_mark = obs.get.get("mark") if entry.reference_column else None
+        n = int(observed(obs, "n", stamped, lambda d: d.count()))
+        new_mark = None
+        if entry.reference_column:
+            new_mark = observed(obs, "mark", stamped, lambda d: d.agg(F.max(entry.reference_column).cast("timestamp")).first()[0])
         if entry.target_full_name:
             register_and_analyze(spark, entry.target_full_name, target, entry.target_format)
         written = spark.read.format(entry.target_format).load(target)

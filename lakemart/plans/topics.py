@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from lakemart.functions import avro
 from lakemart.operators import nested, topics
 from lakemart.operators.relational import Order, rows_missing_from, top1_per_key
-from lakemart.plans.common import utc, write_counted
+from lakemart.plans.common import observed, utc, write_counted
 from lakemart.session import read_input, scratch_path
 from lakemart.sinks.tables import table_exists, write_table
 from lakemart.state.audit import now_utc
-from lakemart.state.bucketed import BucketedTable
+from lakemart.state.bucketed import BUCKET, BucketedTable
 
 RUN_CLOCK = utc(2025, 7, 1)
 ORDER = ("timestamp", "partition", "offset")
@@ -127,7 +127,7 @@ def consume_to_raw(
     write_table(
         decoded.observe(obs, F.count(F.lit(1)).alias("n")), paths.raw, "overwrite_partitions", ["batch_id"], rebalance=False
     )
-    if int(obs.get["n"]) == 0:
+    if int(observed(obs, "n", decoded, lambda d: d.count())) == 0:
         return None
     written = spark.read.parquet(paths.raw).where(F.col("batch_id") == batch_id)
     write_table(
@@ -181,11 +181,31 @@ def curated_tables(records: DataFrame, f: Feed) -> dict[str, DataFrame]:
     return {name: nested.latest_per_key(t, ORDER) for name, t in tables.items()}
 
 
-def append_new(spark: SparkSession, table: DataFrame, path: str, stamp: dt.datetime) -> int:
-    """Append the rows the target lacks (compared without the load stamp)."""
-    target = spark.read.parquet(path) if table_exists(spark, path) else None
-    new = rows_missing_from(table, target.drop("loaded_at") if target is not None else None)
-    return write_counted(new.withColumn("loaded_at", F.lit(stamp).cast("timestamp")), path, "append")
+CURATED_BUCKETS = 16
+
+
+def append_new(
+    spark: SparkSession, table: DataFrame, path: str, stamp: dt.datetime, buckets: int = CURATED_BUCKETS
+) -> int:
+    """Append the rows the target lacks (compared without the load stamp).
+
+    The target is stored in ``buckets`` partitions by a hash of the table's
+    key, so the comparison reads only the buckets the batch's rows fall in,
+    not the whole table."""
+    key = nested.dedupe_key(table.columns)
+    rows = table.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
+    target = None
+    if table_exists(spark, path):
+        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        target = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop("loaded_at")
+    new = rows_missing_from(rows, target)
+    stamped = new.withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+    return write_counted(stamped, path, "append", [BUCKET])
+
+
+def curated_table(spark: SparkSession, path: str) -> DataFrame:
+    """A curated table as readers see it (without its storage bucket)."""
+    return spark.read.parquet(path).drop(BUCKET)
 
 
 def curate_feed(
@@ -225,7 +245,7 @@ def _curated(spark: SparkSession, source_dir: str, feed_name: str) -> dict[str,
     raw, sv = _raw_all(spark, source_dir)
     root = scratch_path(spark, f"curated-{feed_name}")
     paths = curate_feed(spark, feed_name, raw, sv, root, clock=lambda: RUN_CLOCK)
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
+    return {name: curated_table(spark, p) for name, p in paths.items()}
 
 
 def raw_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -188,3 +188,29 @@ def test_bucketed_state_merge_is_incremental_and_idempotent(spark, tmp_root):
     table.merge(update, newest)
     got = {r["k"]: r["v"] for r in table.read().collect()}
     assert len(got) == 21 and got["k3"] == 5 and got["k7"] == 1 and got["new"] == 2
+
+
+def test_curation_rerun_appends_nothing(spark, small_dir, tmp_root):
+    import os
+
+    from lakemart.plans.common import fixed_clock
+    from lakemart.session import read_input
+
+    sv = read_input(spark, small_dir, "schema_versions")
+    paths = topic_jobs.ConsumerPaths.under(os.path.join(tmp_root, "c"))
+    topic_jobs.consume_to_raw(spark, read_input(spark, small_dir, "topic_messages"), sv, paths)
+    raw = spark.read.parquet(paths.raw).drop("batch_id")
+    root = os.path.join(tmp_root, "curated")
+    clock = fixed_clock(dt.datetime(2025, 7, 1))
+    first = topic_jobs.curate_feed(spark, "users", raw, sv, root, clock)
+    counts = {n: topic_jobs.curated_table(spark, p).count() for n, p in first.items()}
+    topic_jobs.curate_feed(spark, "users", raw, sv, root, fixed_clock(dt.datetime(2025, 7, 2)))
+    assert {n: topic_jobs.curated_table(spark, p).count() for n, p in first.items()} == counts
+    assert set(first) == {
+        "users", "users_email", "users_affiliations", "users_affiliations_role",
+        "users_affiliations_permissions", "users_telephones", "users_authentication",
+    }
+    import pytest
+
+    with pytest.raises(topic_jobs.UnknownFeedError):
+        topic_jobs.curate_feed(spark, "nobody", raw, sv, root, clock)
