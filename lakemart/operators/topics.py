@@ -9,6 +9,7 @@ offset) count once.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 
@@ -89,8 +90,6 @@ def batch_id_of(state_rows: Sequence) -> str:
     """Deterministic id of a batch, derived from its starting positions, so a
     retry of the same batch replaces its own output."""
     parts = sorted(f"{r['topic']}:{r['partition']}:{r['last_offset']}" for r in state_rows)
-    import hashlib
-
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16] if parts else "initial"
 
 

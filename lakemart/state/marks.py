@@ -13,7 +13,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.operators.relational import desc, top1_per_key
@@ -84,10 +83,3 @@ class MarkStore:
     def snapshot_table(self) -> DataFrame:
         return self.spark.read.schema(MARK_SCHEMA).parquet(self.snapshot_path)
 
-
-def mark_rows(values: Sequence[tuple[str, str, str, dt.datetime]]):
-    return [(d, t, c, v) for d, t, c, v in values]
-
-
-def as_timestamp(value) -> F.Column:
-    return F.lit(value).cast("timestamp")

@@ -19,7 +19,6 @@ records which input files each epoch consumed.  Inside a batch:
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,6 +145,3 @@ def campaign_hits(spark: SparkSession, hits_path: str) -> DataFrame:
         F.count_distinct("recipient_id").cast("bigint").alias("recipients"),
     )
 
-
-def utc_clock(value: dt.datetime) -> Callable[[], dt.datetime]:
-    return lambda: value
