@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 LAKE_DIR_CONF = "lakemart.lake.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_CONF = "lakemart.checkpoint.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -37,7 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     a new temporary folder is made and registered.  On a cluster the setting
     is required, because a local folder would not survive a lost executor.
     """
-    value = _conf(spark, CHECKPOINT_CONF)
+    value = _conf(spark, CHECKPOINT_CONF) or _conf(spark, LOCAL_CHECKPOINT_CONF)
     if value is None:
         current = spark.sparkContext.getCheckpointDir()
         if current:
@@ -47,9 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder when running on a cluster"
             )
+        # spark.checkpoint.dir cannot be changed on a running session; the
+        # folder is registered with the context and remembered in our setting
         value = tempfile.mkdtemp(prefix="lakemart-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, value)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 
