@@ -170,3 +170,13 @@ def test_star_keys_round_trip(spark):
     assert star.period_of("20250531").key == "2025_05"
     df = spark.createDataFrame([(f"{p.key}_012345678",)], "fact_key string")
     assert tuple(df.select(*star.split_key()).collect()[0]) == ("2025_11", "012345678")
+
+
+def test_table_diff_counts_multiplicity_and_nulls(spark):
+    from lakemart.operators.relational import table_diff
+
+    left = spark.createDataFrame([("a", None), ("a", None), ("b", 1), ("c", 2)], "k string, v int")
+    right = spark.createDataFrame([("a", None), ("b", 1), ("b", 1), ("d", 3)], "k string, v int")
+    got = {tuple(r) for r in table_diff(left, right).collect()}
+    assert got == {("left_only", "a", None, 1), ("left_only", "c", 2, 1), ("right_only", "b", 1, 1), ("right_only", "d", 3, 1)}
+    assert table_diff(left, left).count() == 0
