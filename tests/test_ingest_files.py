@@ -180,3 +180,21 @@ def test_table_diff_counts_multiplicity_and_nulls(spark):
     got = {tuple(r) for r in table_diff(left, right).collect()}
     assert got == {("left_only", "a", None, 1), ("left_only", "c", 2, 1), ("right_only", "b", 1, 1), ("right_only", "d", 3, 1)}
     assert table_diff(left, left).count() == 0
+
+
+def test_french_locale_casts_never_fail(spark):
+    from lakemart.sources.files import Cast, cast_columns
+
+    rows = [("1 234,56", "oui", "31/12/2024", "1735689600", "1735689600123"), ("abc", "peut-être", "31/13/2024", "x", None)]
+    df = spark.createDataFrame(rows, "amount string, active string, day string, s string, ms string")
+    spec = {
+        "amount": Cast("decimal"),
+        "active": Cast("yes_no"),
+        "day": Cast("date", "dd/MM/yyyy"),
+        "s": Cast("epoch_seconds"),
+        "ms": Cast("epoch_millis"),
+    }
+    good, bad = cast_columns(df, spec).collect()
+    assert good["amount"] == 1234.56 and good["active"] is True and good["day"] == dt.date(2024, 12, 31)
+    assert good["s"] == dt.datetime(2025, 1, 1, 0, 0) and good["ms"] == dt.datetime(2025, 1, 1, 0, 0, 0, 123000)
+    assert all(bad[c] is None for c in ("amount", "active", "day", "s", "ms"))
