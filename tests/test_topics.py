@@ -214,3 +214,12 @@ def test_curation_rerun_appends_nothing(spark, small_dir, tmp_root):
 
     with pytest.raises(topic_jobs.UnknownFeedError):
         topic_jobs.curate_feed(spark, "nobody", raw, sv, root, clock)
+
+
+def test_long_dates_parse_or_give_null(spark):
+    df = spark.createDataFrame(
+        [("Monday, July 3, 2023",), ("Tuesday, March 4, 2025",), ("Someday, Smarch 40, 2025",), (None,), ("July 3 2023",)],
+        "pretty string",
+    )
+    got = [r[0] for r in df.select(topics.parse_long_date(F.col("pretty"))).collect()]
+    assert got == [dt.date(2023, 7, 3), dt.date(2025, 3, 4), None, None, None]
