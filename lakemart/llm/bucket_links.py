@@ -16,13 +16,15 @@ def link_components(
     verify: Callable[[DataFrame], DataFrame],
     details: DataFrame | None = None,
     may_link: Callable[[str, str], Column] | None = None,
+    nodes_may_link: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """``(node, component)`` over all true links between members of one bucket.
 
     ``members`` holds (key, node).  ``verify`` gets distinct candidate pairs
     (a, b) and returns those that are linked.  ``details`` has a row per node
     with columns that ``may_link(prefix_a, prefix_b)`` compares to rule a pair
-    out cheaply; it may pass wrong pairs but never drop a right one.
+    out cheaply; ``nodes_may_link(a, b)`` does so by the node ids alone.  Both may
+    pass wrong pairs but never drop a right one.
 
     First every member is compared with its bucket's smallest node.  That joins
     a group of near copies in as many comparisons as it has members.  What is
@@ -33,6 +35,8 @@ def link_components(
     shared = cut_lineage(members.join(hubs.select("key", "hub"), "key"))
 
     def detailed(pairs: DataFrame) -> DataFrame:
+        if nodes_may_link is not None:
+            pairs = pairs.where(nodes_may_link(F.col("a"), F.col("b")))
         if details is None:
             return pairs
         for side in ("a", "b"):
@@ -52,6 +56,8 @@ def link_components(
     if details is not None:
         rest = rest.join(details, "node")
         condition &= may_link("x.", "y.")
+    if nodes_may_link is not None:
+        condition &= nodes_may_link(F.col("x.node"), F.col("y.node"))
     rest = cut_lineage(rest)
     second = (
         rest.alias("x")

@@ -45,13 +45,18 @@ def _running(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first words, content ids, shingles) of a text's paragraphs."""
+    """(first words, content ids, shingles) of a text's paragraphs.
+
+    The upper half of a content id is a hash of the shingles.  The lower half is
+    a parity sketch: every shingle flips one of its 32 bits.
+    """
     per = PARAGRAPH - SHINGLE + 1
     if len(hashes) < PARAGRAPH:
         return np.zeros(0, np.int64), np.zeros(0, U64), np.zeros((0, per), U64)
     shingles = shingle_hashes(hashes, SHINGLE)
     total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles + U64(1)), dtype=U64)])
-    content = mix(total[per:] - total[:-per])
+    flips = np.bitwise_xor.accumulate(np.concatenate([np.zeros(1, U64), U64(1) << (shingles & U64(31))]))
+    content = (mix(total[per:] - total[:-per]) & U64(0xFFFFFFFF00000000)) | (flips[per:] ^ flips[:-per])
     width = min(NEIGHBOURS, len(content))
     least = _running(content, width, np.minimum)
     edge = np.zeros(width - 1, U64)
@@ -178,7 +183,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
         common, union = F.size(F.array_intersect("x", "y")), F.size(F.array_union("x", "y"))
         return both.where(common >= union * similarity).select("a", "b")
 
-    groups = link_components(members, verify)
+    # similar sets of n shingles differ in few, and each flips one bit of the sketch
+    apart = int((1 - similarity) / (1 + similarity) * 2 * (PARAGRAPH - SHINGLE + 1))
+    low = F.lit((1 << 32) - 1)
+    groups = link_components(
+        members, verify, nodes_may_link=lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseAND(low)) <= apart
+    )
     copied = index.groupBy("node").agg(F.min("doc_key").alias("x"), F.max("doc_key").alias("y")).where("x < y")
     repeated = cut_lineage(
         copied.select("node")
