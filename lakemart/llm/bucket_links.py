@@ -17,22 +17,26 @@ def link_components(
     details: DataFrame | None = None,
     may_link: Callable[[str, str], Column] | None = None,
     nodes_may_link: Callable[[Column, Column], Column] | None = None,
+    exhaustive: bool = True,
 ) -> DataFrame:
-    """``(node, component)`` over all true links between members of one bucket.
+    """``(node, component)`` over the links between members of one bucket.
 
     ``members`` holds (key, node).  ``verify`` gets distinct candidate pairs
     (a, b) and returns those that are linked.  ``details`` has a row per node
     with columns that ``may_link(prefix_a, prefix_b)`` compares to rule a pair
     out cheaply; ``nodes_may_link(a, b)`` does so by the node ids alone.  Both may
-    pass wrong pairs but never drop a right one.
+    pass wrong pairs but never drop a right one.  If ``details`` has the node's
+    ``keys``, a pair that shares several buckets is compared in one of them only.
 
     First every member is compared with its bucket's smallest node.  That joins
     a group of near copies in as many comparisons as it has members.  What is
     still apart afterwards is compared in full, but only across components, so
-    no link that could join two components is missed.
+    no link that could join two components is missed.  Without ``exhaustive``
+    that second step is left out, and members are compared with the bucket's
+    smallest and largest node alone.
     """
     hubs = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    shared = cut_lineage(members.join(hubs.select("key", "hub"), "key"))
+    shared = cut_lineage(members.join(hubs, "key"))
 
     def detailed(pairs: DataFrame) -> DataFrame:
         if nodes_may_link is not None:
@@ -40,15 +44,18 @@ def link_components(
         if details is None:
             return pairs
         for side in ("a", "b"):
-            own = details.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in details.columns])
+            own = details.select(*[F.col(c).alias(side if c == "node" else f"{side}_{c}") for c in details.columns if c != "keys"])
             pairs = pairs.join(own, side)
         return pairs.where(may_link("a_", "b_")).select("a", "b")
 
-    first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut_lineage(verify(detailed(first)).select("a", "b"))
+    first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    first = first.union(shared.where("node != last and node != hub").select(F.col("node").alias("a"), F.col("last").alias("b")))
+    links = cut_lineage(verify(detailed(first.distinct())).select("a", "b"))
     found = connected_components(links)
+    if not exhaustive:
+        return found
 
-    placed = shared.where("node != hub").join(found, "node", "left")
+    placed = shared.where("node != hub and node != last").join(found, "node", "left")
     placed = placed.select("key", "node", F.coalesce("component", "node").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     rest = placed.join(apart.select("key"), "key")
@@ -56,6 +63,8 @@ def link_components(
     if details is not None:
         rest = rest.join(details, "node")
         condition &= may_link("x.", "y.")
+        if "keys" in details.columns:
+            condition &= F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")
     if nodes_may_link is not None:
         condition &= nodes_may_link(F.col("x.node"), F.col("y.node"))
     rest = cut_lineage(rest)

@@ -7,7 +7,7 @@ block, so documents with few differences agree in some blocks (pigeonhole).
 Documents are joined on equal blocks, within bands of similar size, and every
 candidate is verified on the shingle sets themselves.
 
-A second, short sketch of 256 parity bits rules most wrong candidates out:
+A second, sketch of 1,024 parity bits rules most wrong candidates out:
 the Hamming distance of two such sketches never exceeds the number of
 shingles in which the documents differ.
 """
@@ -32,7 +32,7 @@ from lakemart.session import cut_lineage, read_input
 MISS = 1e-8
 #: Shingles per block in the largest union of a size band.
 PER_BLOCK = 5.5
-_BITS = 256
+_BITS = 1024
 
 
 def _miss_of_one_sketch(blocks: int, differing: int, common: int) -> float:
@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = link_components(
         sets.select(F.explode("keys").alias("key"), "node"),
         verify,
-        sets.select("node", "n_shingles", "parity"),
+        sets.select("node", "n_shingles", "parity", "keys"),
         _may_link(percent),
     )
     placed = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -7,8 +7,9 @@ equal paragraphs wherever they stand, and every repeated passage of
 ``PARAGRAPH + NEIGHBOURS - 1`` (50) words or more holds at least one.
 
 Paragraphs that collide in a MinHash band are verified by exact Jaccard
-similarity of their word shingles and clustered by connected components.  A
-cluster's first occurrence stays.  The others are widened, word by word, as
+similarity of their word shingles and clustered by connected components: each
+is compared with two representatives of its band, so the work grows with the
+number of paragraphs, however many resemble each other.  A cluster's first occurrence stays.  The others are widened, word by word, as
 far as they agree with it, and are removed if they reach ``min_words``.
 """
 
@@ -187,7 +188,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     apart = int((1 - similarity) / (1 + similarity) * 2 * (PARAGRAPH - SHINGLE + 1))
     low = F.lit((1 << 32) - 1)
     groups = link_components(
-        members, verify, nodes_may_link=lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseAND(low)) <= apart
+        members, verify, nodes_may_link=lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseAND(low)) <= apart, exhaustive=False
     )
     copied = index.groupBy("node").agg(F.min("doc_key").alias("x"), F.max("doc_key").alias("y")).where("x < y")
     repeated = cut_lineage(
