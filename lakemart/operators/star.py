@@ -42,10 +42,11 @@ class Period:
 
 
 def period_of(run_date: str | None) -> Period:
-    """The run date's period; today when it is not an 8-character date."""
-    if not run_date or len(run_date) != 8:
-        run_date = dt.date.today().strftime("%Y%m%d")
-    return Period(run_date)
+    """The run date's period, from ``yyyyMMdd`` or ``yyyy-MM-dd``; today for None.
+
+    Anything else raises ValueError."""
+    day = dt.date.today() if run_date is None else dt.date.fromisoformat(run_date)
+    return Period(day.strftime("%Y%m%d"))
 
 
 def entity_set(establishments: DataFrame) -> DataFrame:

@@ -72,17 +72,22 @@ def after_offsets(messages: DataFrame, state: DataFrame | None) -> DataFrame:
     return joined.where(F.col("_last").isNull() | (F.col("offset") > F.col("_last"))).drop("_t", "_p", "_last")
 
 
-def starting_offsets_json(state_rows: Sequence, topics: Sequence[str]) -> str:
+def starting_offsets_json(
+    state_rows: Sequence, topics: Sequence[str], partitions: Mapping[str, int] | None = None
+) -> str:
     """``startingOffsets`` for the Kafka source: next offset per stored
-    partition; with no state at all, 'earliest'.  New partitions of a topic
-    are read from the earliest offset (-2)."""
+    partition; with no state at all, 'earliest'.  ``partitions`` has each topic's
+    number of partitions now: those without state are read from the earliest
+    offset (-2).  Without it, a topic has at least partition 0."""
     by_topic: dict[str, dict[str, int]] = {}
     for r in state_rows:
         by_topic.setdefault(r["topic"], {})[str(r["partition"])] = int(r["last_offset"]) + 1
     if not by_topic:
         return "earliest"
     for t in topics:
-        by_topic.setdefault(t, {})
+        known = by_topic.setdefault(t, {})
+        for p in range((partitions or {}).get(t, 0 if known else 1)):
+            known.setdefault(str(p), -2)
     return json.dumps(by_topic, sort_keys=True)
 
 
@@ -94,6 +99,11 @@ def batch_id_of(state_rows: Sequence) -> str:
 
 
 # ------------------------------------------------------------------ decoding
+def utf8_text(data: Column) -> Column:
+    """Bytes as text; NULL if they are no valid UTF-8."""
+    return F.try_validate_utf8(data.cast("string"))
+
+
 def decode_messages(messages: DataFrame, schemas: Mapping[int, str], loaded_at) -> DataFrame:
     """Raw-table rows: envelope, key as text, decode status and JSON value."""
     decoded = messages.select(
@@ -101,7 +111,8 @@ def decode_messages(messages: DataFrame, schemas: Mapping[int, str], loaded_at)
         "partition",
         "offset",
         "timestamp",
-        F.when(F.col("key").isNotNull(), F.decode(F.col("key"), "UTF-8")).alias("key_text"),
+        utf8_text(F.col("key")).alias("key_text"),
+        (F.col("key").isNotNull() & utf8_text(F.col("key")).isNull()).alias("_bad_key"),
         avro.decode_column(F.col("value"), schemas).alias("_d"),
     )
     return decoded.select(
@@ -111,7 +122,7 @@ def decode_messages(messages: DataFrame, schemas: Mapping[int, str], loaded_at)
         "timestamp",
         "key_text",
         F.col("_d.schema_id").alias("schema_id"),
-        F.col("_d.status").alias("status"),
+        F.when(F.col("_bad_key"), F.lit("undecodable")).otherwise(F.col("_d.status")).alias("status"),
         F.col("_d.value_json").alias("value_json"),
         F.lit(loaded_at).cast("timestamp").alias("loaded_at"),
     )
@@ -119,7 +130,7 @@ def decode_messages(messages: DataFrame, schemas: Mapping[int, str], loaded_at)
 
 # ------------------------------------------------------------------ web-visit documents
 def value_text(messages: DataFrame) -> Column:
-    return F.decode(F.col("value"), "UTF-8")
+    return utf8_text(F.col("value"))
 
 
 def message_kind(text: Column) -> Column:

@@ -172,7 +172,7 @@ def path_topic(cfg: SiteConfig, path: str) -> Column:
     ``substring_index`` rather than a regular expression, which would be
     evaluated per row."""
     prefix = cfg.public_prefix + path
-    rest = F.substring(F.col("url"), len(prefix) + 1, 1 << 20)
+    rest = F.substr(F.col("url"), F.lit(len(prefix) + 1))
     word = F.substring_index(F.substring_index(F.substring_index(rest, "-", 1), "/", 1), "?", 1)
     return F.when(_b(F.col("url").startswith(prefix)) & (word != ""), word)
 

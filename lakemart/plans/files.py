@@ -11,7 +11,7 @@ from lakemart.operators import web
 from lakemart.plans.common import observed, run_table_job
 from lakemart.session import read_input, scratch_path, table_path
 from lakemart.sinks import files as file_sinks
-from lakemart.sinks.tables import write_partitions_by_name
+from lakemart.sinks.tables import table_exists, write_partitions_by_name
 from lakemart.sources import files as file_sources
 
 MAX_MESSAGE_BYTES = 10_000_000
@@ -107,7 +107,7 @@ def topic_messages_of(df: DataFrame, topic: str) -> DataFrame:
     """Kafka-shaped rows (key NULL, value = UTF-8 JSON of all columns, NULLs kept)."""
     value = F.to_json(
         F.struct(*[F.col(f"`{c}`") for c in df.columns]),
-        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"},
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd", "timeZone": "UTC"},
     )
     return df.select(
         F.lit(None).cast("binary").alias("key"),
@@ -118,9 +118,13 @@ def topic_messages_of(df: DataFrame, topic: str) -> DataFrame:
 
 def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESSAGE_BYTES) -> int:
     """Append messages to a file-backed topic log.  Partition is the writing
-    task and offset a per-task increasing id, as a broker would assign them.
+    task, and its offsets continue after the largest one in the log, so that no
+    position is given twice.  One publisher may write to a log at a time.
     A message of ``max_bytes`` or more fails the write before it commits."""
     obs = Observation()
+    spark = messages.sparkSession
+    last = spark.read.parquet(log_path).agg(F.max("offset")).first()[0] if table_exists(spark, log_path) else None
+    next_offset = 0 if last is None else last + 1
     checked = F.when(
         F.length("value") >= max_bytes, F.raise_error(F.lit(f"message reached the {max_bytes}-byte limit"))
     ).otherwise(F.col("value"))
@@ -128,7 +132,8 @@ def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESS
         "key",
         checked.alias("value"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        # the low 33 bits count the task's rows
+        (F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + next_offset).alias("offset"),
         "topic",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),

@@ -29,11 +29,12 @@ import json
 import re
 import time
 import traceback
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.plans.common import observed, utc
@@ -134,8 +135,11 @@ class EntryResult:
     batch: DataFrame | None = field(default=None, repr=False)
 
 
-def batch_id(entry: ManifestEntry, mark: dt.datetime | None) -> str:
-    text = f"{entry.name}|{entry.ingest_type}|{mark.isoformat() if mark else ''}"
+def batch_id(entry: ManifestEntry, mark: dt.datetime | None, run_id: str = "") -> str:
+    """Names the batch, so that a retry replaces its own rows: a delta load by the
+    mark it starts from, any other load by its run."""
+    start = mark.isoformat() if mark else run_id
+    text = f"{entry.name}|{entry.ingest_type}|{start}"
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
@@ -145,6 +149,7 @@ def read_batch(spark: SparkSession, source, entry: ManifestEntry, mark: dt.datet
     query = entry.query if entry.ingest_type in ("query", "delta_query") else None
     delta = None
     if entry.ingest_type.startswith("delta"):
+        # text for the source's own bounds query and predicates
         delta = f"{entry.reference_column} > {sql_literal(_naive_utc(mark), 'timestamp', source.dialect)}"
     predicates = None
     if entry.partition_column and (entry.num_partitions or 0) > 1:
@@ -161,7 +166,13 @@ def read_batch(spark: SparkSession, source, entry: ManifestEntry, mark: dt.datet
         predicates = [f"({p}) AND ({delta})" for p in predicates]
         return source.read(spark, table=table, query=query, predicates=predicates, fetchsize=entry.fetchsize)
     df = source.read(spark, table=table, query=query, predicates=predicates, fetchsize=entry.fetchsize)
-    return df.where(F.expr(delta)) if delta else df
+    # a typed, zoned comparison: Spark pushes it down in the source's own dialect
+    return df.where(after_mark(entry.reference_column, mark)) if delta else df
+
+
+def after_mark(column: str, mark: dt.datetime | None) -> Column:
+    """Rows changed after the mark, an instant in UTC, whatever the session's time zone."""
+    return F.col(column) > F.lit(_naive_utc(mark).replace(tzinfo=dt.timezone.utc))
 
 
 def _naive_utc(value: dt.datetime | None) -> dt.datetime:
@@ -178,6 +189,7 @@ def ingest_entry(
     lake_root: str,
     marks: Mapping[tuple[str, str, str], dt.datetime],
     clock: Callable[[], dt.datetime],
+    run_id: str = "",
 ) -> EntryResult:
     """Read, write and measure one entry; never raises (failures are results)."""
     t0 = time.monotonic()
@@ -186,7 +198,7 @@ def ingest_entry(
         batch = read_batch(spark, source, entry, mark)
         if batch.isEmpty():
             return EntryResult(entry, "empty", 0, None, time.monotonic() - t0)
-        bid = batch_id(entry, mark)
+        bid = batch_id(entry, mark, run_id)
         stamped = batch.withColumn(entry.load_column, F.lit(clock()).cast("timestamp"))
         obs = Observation()
         measures = [F.count(F.lit(1)).alias("n")]
@@ -227,6 +239,8 @@ def register_and_analyze(spark: SparkSession, name: str, path: str, fmt: str = "
     points the name at the newest location."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
 
 
@@ -242,12 +256,17 @@ def ingest_manifest(
     clock: Callable[[], dt.datetime] = now_utc,
     max_workers: int = 3,
     raise_on_failure: bool = True,
+    run_id: str | None = None,
 ) -> tuple[DataFrame, list[EntryResult]]:
-    """Ingest every entry; returns the audit rows of this run and the results."""
+    """Ingest every entry; returns the audit rows of this run and the results.
+
+    Appends of full and query loads are kept by ``run_id``.  Every call is a run
+    of its own; pass the id of a failed run to replace what it had written."""
+    run_id = run_id or uuid.uuid4().hex
     store = MarkStore(spark, f"{lake_root}/state")
     marks = store.current()
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        results = list(pool.map(lambda e: ingest_entry(spark, source, e, lake_root, marks, clock), entries))
+        results = list(pool.map(lambda e: ingest_entry(spark, source, e, lake_root, marks, clock, run_id), entries))
     run_at = clock()
     audit_rows = [
         (r.entry.name, r.entry.ingest_type, r.status, r.row_count, r.error, run_at, round(r.duration, 3)) for r in results

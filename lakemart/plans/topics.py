@@ -26,7 +26,7 @@ from lakemart.plans.common import observed, utc, write_counted
 from lakemart.session import read_input, scratch_path
 from lakemart.sinks.tables import table_exists, write_table
 from lakemart.state.audit import now_utc
-from lakemart.state.bucketed import BUCKET, BucketedTable
+from lakemart.state.bucketed import BUCKET, BucketedTable, bucket_count
 
 RUN_CLOCK = utc(2025, 7, 1)
 ORDER = ("timestamp", "partition", "offset")
@@ -193,6 +193,7 @@ def append_new(
     key, so the comparison reads only the buckets the batch's rows fall in,
     not the whole table."""
     key = nested.dedupe_key(table.columns)
+    buckets = bucket_count(spark, path, buckets)
     rows = table.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
     target = None
     if table_exists(spark, path):

@@ -71,6 +71,10 @@ class Cast:
     no: tuple[str, ...] = ("non",)
 
 
+#: Years 1 to 9999, as seconds since 1970.
+_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+
+
 def typed_column(c: Column, spec: Cast) -> Column:
     """A typed version of string column ``c``; unparseable values are NULL."""
     k = spec.kind
@@ -82,10 +86,10 @@ def typed_column(c: Column, spec: Cast) -> Column:
         return F.try_to_timestamp(c, F.lit(spec.fmt or "dd/MM/yyyy HH:mm:ss"))
     if k == "epoch_seconds":
         n = F.trim(c).try_cast("bigint")
-        return F.when(n.isNotNull(), F.timestamp_seconds(n))
+        return F.when(n.between(*_EPOCH_SECONDS), F.timestamp_seconds(n))
     if k == "epoch_millis":
         n = F.trim(c).try_cast("bigint")
-        return F.when(n.isNotNull(), F.timestamp_millis(n))
+        return F.when(n.between(*[1000 * s for s in _EPOCH_SECONDS]), F.timestamp_millis(n))
     if k == "yes_no":
         low = F.lower(F.trim(c))
         return F.when(low.isin(list(spec.yes)), F.lit(True)).when(low.isin(list(spec.no)), F.lit(False))

@@ -39,6 +39,8 @@ def sql_literal(value, kind: str, dialect: str = "ansi") -> str:
         return f"TO_TIMESTAMP('{text}', 'YYYY-MM-DD HH24:MI:SS.FF6')"
     if dialect == "sqlserver":
         return f"CAST('{text}' AS {'DATE' if kind == 'date' else 'DATETIME2'})"
+    if dialect == "spark" and kind == "timestamp":
+        return f"TIMESTAMP '{text} UTC'"  # else it would be read in the session's time zone
     return f"{'DATE' if kind == 'date' else 'TIMESTAMP'} '{text}'"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ def kafka_batch(
 ) -> DataFrame:
     """Bounded read of topics from stored positions to their end.
 
-    One topic is assigned explicitly when the starting offsets name it,
+    Partitions that the starting offsets name are assigned explicitly,
     otherwise topics are subscribed; expired offsets do not fail the read.
     Needs the Kafka connector on the classpath.
     """
@@ -40,13 +41,10 @@ def kafka_batch(
         .option("endingOffsets", "latest")
         .option("failOnDataLoss", "false")
     )
-    if starting_offsets not in ("earliest", "latest") and len(topics) == 1:
-        import json
-
-        parts = json.loads(starting_offsets).get(topics[0], {})
-        reader = reader.option("assign", json.dumps({topics[0]: [int(p) for p in parts]})) if parts else reader.option(
-            "subscribe", topics[0]
-        )
+    if starting_offsets not in ("earliest", "latest"):
+        # exactly the named partitions: new ones are among them, from the earliest offset
+        parts = {topic: sorted(map(int, named)) for topic, named in json.loads(starting_offsets).items()}
+        reader = reader.option("assign", json.dumps(parts))
     else:
         reader = reader.option("subscribe", ",".join(topics))
     for k, v in (options or {}).items():

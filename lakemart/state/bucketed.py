@@ -1,6 +1,7 @@
 """Keyed state tables upserted bucket by bucket.
 
-Rows are stored in ``buckets`` partitions by a hash of their key.  A merge
+Rows are stored in ``buckets`` partitions by a hash of their key.  The number is
+stored beside the table and holds for its whole life.  A merge
 reads only the buckets its batch touches, combines the stored rows with the
 batch (for example, keep the newest row per key), stages the result and then
 replaces exactly those bucket partitions.  The combine step must be
@@ -22,6 +23,19 @@ from lakemart.sinks.tables import table_exists, write_table
 BUCKET = "_bucket"
 
 
+def bucket_count(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets of the table at ``path``; a new table gets ``wanted``.
+
+    The number is stored before the table is, as a key must always fall in the
+    same bucket."""
+    layout = f"{path.rstrip('/')}__layout"
+    if table_exists(spark, layout):
+        return spark.read.parquet(layout).first()["buckets"]
+    if not table_exists(spark, path):
+        write_table(spark.createDataFrame([(wanted,)], "buckets int"), layout, "overwrite", None)
+    return wanted
+
+
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 64):
         self.spark = spark
@@ -39,6 +53,7 @@ class BucketedTable:
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``batch``: per touched bucket, ``combine(stored ∪ batch)``."""
+        self.buckets = bucket_count(self.spark, self.path, self.buckets)
         if not table_exists(self.spark, self.path):
             # nothing stored yet: no bucket is read, so write in place
             write_table(self._with_bucket(combine(batch)), self.path, "overwrite", [BUCKET], rebalance=False)

@@ -169,7 +169,9 @@ def test_consumer_resumes_and_skips_seen_messages(spark, tmp_root):
 
 def test_starting_offsets_json():
     rows = [{"topic": "a", "partition": 0, "last_offset": 9}]
-    assert json.loads(topics.starting_offsets_json(rows, ["a", "b"])) == {"a": {"0": 10}, "b": {}}
+    assert json.loads(topics.starting_offsets_json(rows, ["a", "b"])) == {"a": {"0": 10}, "b": {"0": -2}}
+    grown = topics.starting_offsets_json(rows, ["a"], {"a": 3})
+    assert json.loads(grown) == {"a": {"0": 10, "1": -2, "2": -2}}
     assert topics.starting_offsets_json([], ["a"]) == "earliest"
 
 
