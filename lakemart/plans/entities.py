@@ -74,10 +74,12 @@ def source_checks(
     return batch
 
 
-def _star_frames(spark: SparkSession, source_dir: str, run_date: str) -> dict[str, DataFrame]:
+def _star_frames(
+    spark: SparkSession, source_dir: str, run_date: str, finance_table: str | None = None
+) -> dict[str, DataFrame]:
     period = star.period_of(run_date)
     est, acc, addr, deps = (_read(spark, source_dir, n) for n in REGISTRY_TABLES)
-    finances = _optional(spark, source_dir, "finances")
+    finances = _optional(spark, source_dir, finance_table) if finance_table else None
     entity_dim = star.entity_dimension(est, acc, period)
     return {
         "entity": entity_dim,
@@ -95,10 +97,15 @@ def star_location_dimension(spark: SparkSession, source_dir: str, run_date: str
     return _star_frames(spark, source_dir, run_date)["location"]
 
 
-def star_model(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def star_model(
+    spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE, finance_table: str | None = None
+) -> DataFrame:
     """Check inputs, then build and overwrite the three dimensions and the fact
     table, with one audit row; on failure the audit records it and the error
-    is raised, and no table is replaced by an empty one."""
+    is raised, and no table is replaced by an empty one.
+
+    ``finance_table`` names the input with each company's yearly figures; without
+    it, or if it is absent, the fact's two measures are NULL."""
     targets = {
         "entity": table_path(spark, "curated", "star_dim_entity"),
         "time": table_path(spark, "curated", "star_dim_time"),
@@ -108,12 +115,12 @@ def star_model(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN
 
     def work() -> int:
         source_checks(spark, source_dir)
-        frames = _star_frames(spark, source_dir, run_date)
+        frames = _star_frames(spark, source_dir, run_date, finance_table)
         staged = {}
         for name, df in frames.items():
             staged_path = table_path(spark, "work", f"star_{name}_staged")
             n = write_counted(df, staged_path)
-            if n == 0 and name != "location":
+            if n == 0:
                 raise checks.SourceCheckError(f"star table {name} would be empty")
             staged[name] = (staged_path, n)
         for name, (staged_path, _) in staged.items():
