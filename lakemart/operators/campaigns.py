@@ -79,13 +79,15 @@ def campaign_rows(
     # table's columns, before projecting (two hits of one link at different
     # times are two rows)
     dels = deliveries.distinct().select(*DELIVERY_COLUMNS)
-    snd = sends.distinct().select(*SEND_COLUMNS)
     rec = recipients.distinct().select(*RECIPIENT_COLUMNS)
     st = statuses.select("message_id", "failure_reason")
     op_cond = F.col("operation_name").like(cfg.operation_patterns[0])
     for p in cfg.operation_patterns[1:]:
         op_cond = op_cond | F.col("operation_name").like(p)
     ops = ops.where(F.coalesce(op_cond, F.lit(False)))
+    # the send log is by far the largest table: other campaigns' sends go before its shuffle
+    wanted = dels.join(ops, dels.campaign_id == ops.operation_id, "left_semi").select("delivery_id").distinct()
+    snd = sends.join(wanted, "delivery_id", "left_semi").distinct().select(*SEND_COLUMNS)
     rec = rec.where(F.col("email").isNotNull() & ~F.coalesce(F.col("email").like(cfg.staff_pattern), F.lit(False)))
     joined = (
         ops.join(dels, ops.operation_id == dels.campaign_id)

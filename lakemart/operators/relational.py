@@ -7,13 +7,15 @@ key that holds a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakemart.session import cut_lineage
+
 _NUMERIC = (
     T.ByteType,
     T.ShortType,
@@ -75,19 +77,14 @@ def top1_per_key(
     cols = df.columns
     keys = list(keys)
     ordered = [o.column for o in order]
-    rest = [c for c in cols if c not in keys and c not in ordered]
-    sort_parts: list[Column] = []
-    for o in order:
-        sort_parts.extend(_sortable(df, o))
-    for c in rest:
-        sort_parts.extend(_sortable(df, Order(c)))
-    payload = [F.col(c) for c in cols if c not in keys]
+    ranked = [*order, *(Order(c) for c in cols if c not in keys and c not in ordered)]
+    sort_parts = [part for o in ranked for part in _sortable(df, o)]
+    # an ascending sort key holds the column's own value; only others need a copy of it
+    place = {o.column: f"_s{2 * i + 1}" for i, o in enumerate(ranked) if not o.descending}
     fields = [p.alias(f"_s{i}") for i, p in enumerate(sort_parts)]
-    fields += [p.alias(f"_v_{name}") for p, name in zip(payload, [c for c in cols if c not in keys])]
+    fields += [F.col(c).alias(f"_v_{c}") for c in cols if c not in keys and c not in place]
     best = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(
-        *[F.col(c) if c in keys else F.col(f"_best._v_{c}").alias(c) for c in cols]
-    )
+    return best.select(*[F.col(c) if c in keys else F.col(f"_best.{place.get(c, f'_v_{c}')}").alias(c) for c in cols])
 
 
 def _sort_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Order]) -> list[Column]:
@@ -115,7 +112,8 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Order], name
     """
     keys = list(keys)
     sort_cols = _sort_columns(df, keys, order)
-    ranged = df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id())
+    # stored once: both uses below must see the same partition numbers
+    ranged = cut_lineage(df.repartitionByRange(*sort_cols).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*sort_cols[len(keys):]))
     )
@@ -129,26 +127,6 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Order], name
     )
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Project (optionally) and remove exact duplicates."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
-def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
-    """Bag union by column name."""
-    frames = list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=allow_missing)
-    return out
-
-
-def count_by_key(df: DataFrame, key: Column | str, key_name: str, count_name: str = "count") -> DataFrame:
-    """Rows per key (NULL is its own group)."""
-    k = F.col(key) if isinstance(key, str) else key
-    return df.groupBy(k.alias(key_name)).agg(F.count(F.lit(1)).alias(count_name))
-
-
 def _comparable(df: DataFrame) -> tuple[DataFrame, list[str]]:
     """Map columns are not comparable in set operations; compare their sorted entries."""
     out = df
@@ -200,51 +178,3 @@ def rows_missing_from(batch: DataFrame, target: DataFrame | None, ignore: Sequen
     cond = [b[c].eqNullSafe(t[c]) for c in cols]
     kept = b.join(t.distinct(), on=cond, how="left_anti")
     return kept.select(*batch.columns)
-
-
-def row_slice(df: DataFrame, order: Sequence[Column | str], first: int, last: int) -> DataFrame:
-    """Rows whose 0-based index under ``order`` lies in ``[first, last]``."""
-    return df.orderBy(*order).offset(first).limit(last - first + 1)
-
-
-def sort_rows(df: DataFrame, column: str, descending: bool = True) -> DataFrame:
-    """Global sort on one column."""
-    c = F.col(column)
-    return df.orderBy(c.desc() if descending else c.asc())
-
-
-def limit_rows(df: DataFrame, order: Sequence[Column | str], n: int = 1) -> DataFrame:
-    """The first ``n`` rows under a total order."""
-    return df.orderBy(*order).limit(n)
-
-
-def conform_schema(
-    df: DataFrame | None,
-    target: T.StructType,
-    sources: dict[str, Sequence[str]] | None = None,
-    defaults: dict[str, object] | None = None,
-) -> DataFrame | None:
-    """Fit a frame to ``target``: each field takes the first available source
-    column (case-insensitive), else its default (NULL unless given), cast to the
-    target type.  Returns None for a missing input; see :func:`empty_like`."""
-    if df is None:
-        return None
-    sources = sources or {}
-    defaults = defaults or {}
-    lower = {c.lower(): c for c in df.columns}
-    exprs = []
-    for f in target.fields:
-        chosen = None
-        for cand in list(sources.get(f.name, ())) + [f.name]:
-            if cand.lower() in lower:
-                chosen = F.col(lower[cand.lower()])
-                break
-        if chosen is None:
-            chosen = F.lit(defaults.get(f.name))
-        exprs.append(chosen.cast(f.dataType).alias(f.name))
-    return df.select(*exprs)
-
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    """A typed empty frame, standing in for an absent optional input."""
-    return spark.createDataFrame([], schema)

@@ -10,8 +10,9 @@ programme, action_ts, load_ts``.
 Scale notes.  Visitor-wide totals are *not* computed with a window over raw
 rows: one robot visitor can hold a large share of all rows, and a window
 partition cannot be split.  Rows are first aggregated per visit (map-side
-combine), then per visitor, and the small visitor totals are joined back to
-the visit rows; AQE's skew-join handling splits a hot visitor's partition.
+combine), then per visitor, and the visitor totals are joined back to the
+visit rows in parts, so a robot's visits are spread over several tasks
+(:func:`with_visitor_totals`).
 Exact distinct counts over several columns are computed by staged
 aggregation (per visit, per visitor, then per key) instead of ``Expand``.
 """
@@ -188,9 +189,7 @@ def dedupe_actions(actions: DataFrame, columns: tuple[str, ...] | None = None) -
     if columns is not None:
         keep = ["action_id", "load_ts", *[c for c in columns if c not in ("action_id", "load_ts")]]
         actions = actions.select(*keep)
-    # exact copies collapse first in a cheap hash aggregate; the tie-break
-    # aggregate then sees (almost) one row per action
-    return top1_per_key(actions.distinct(), ["action_id"], [asc("load_ts")])
+    return top1_per_key(actions, ["action_id"], [asc("load_ts")])
 
 
 def distinct_actions(actions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -236,12 +235,26 @@ def visit_rollup(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFram
     )
 
 
-def visitor_totals(visits: DataFrame) -> DataFrame:
-    """Visitor-wide row count and counted seconds from per-visit partials."""
-    return visits.groupBy("visitor_id").agg(
+#: Parts that one visitor's visits are dealt into for the join with the visitor's totals.
+VISIT_PARTS = 64
+
+
+def with_visitor_totals(visits: DataFrame) -> DataFrame:
+    """Add ``visitor_rows`` and ``visitor_seconds``, summed over the visitor's ``_rows`` and ``_secs``.
+
+    A visitor's rows are dealt into parts by visit, and the totals are repeated
+    for the parts that the visitor has.  The join runs on (visitor, part), so no
+    task gets all visits of a robot.  Rows without a visitor are dropped.
+    """
+    dealt = visits.withColumn("_part", F.pmod(F.xxhash64("visit_id"), F.lit(VISIT_PARTS)).cast("int"))
+    per_part = dealt.groupBy("visitor_id", "_part").agg(F.sum("_rows").alias("_rows"), F.sum("_secs").alias("_secs"))
+    totals = per_part.groupBy("visitor_id").agg(
         F.sum("_rows").cast("bigint").alias("visitor_rows"),
         F.sum("_secs").cast("bigint").alias("visitor_seconds"),
+        F.collect_list("_part").alias("_parts"),
     )
+    totals = totals.select("visitor_id", "visitor_rows", "visitor_seconds", F.explode("_parts").alias("_part"))
+    return dealt.join(totals, ["visitor_id", "_part"]).drop("_part")
 
 
 def visit_summary(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
@@ -251,10 +264,7 @@ def visit_summary(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFra
     ``allocated_duration`` is the visit's summed ``visit_seconds`` divided by
     the visitor's row count (each row carries visit_seconds / visitor_rows).
     """
-    visits = visit_rollup(actions, cfg)
-    totals = visitor_totals(visits)
-    joined = visits.join(totals, "visitor_id")
-    return joined.select(
+    return with_visitor_totals(visit_rollup(actions, cfg)).select(
         "visitor_id",
         "visit_id",
         "visit_day",
@@ -334,35 +344,36 @@ def page_rows(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
 def page_kpis(rows: DataFrame) -> DataFrame:
     """Daily page KPIs over :data:`PAGE_KEYS`.
 
-    Distinct visit and visitor counts are exact, computed by aggregating per
-    (keys, visit) and per (keys, visitor) and summing the two partial frames
-    per key, so no row is multiplied and every stage combines map-side.
+    Distinct visit and visitor counts are exact.  Rows are first summed per
+    (keys, visit, visitor); each of those sums then counts once towards its visit
+    and once towards its visitor, so the input is read once and every stage
+    combines map-side.
     """
     keys = list(PAGE_KEYS)
-    per_visit = rows.groupBy(*keys, "visit_id").agg(
-        F.sum("_lead").cast("bigint").alias("leads"),
-        F.sum("_view").cast("bigint").alias("views"),
-        F.max("_bounce").cast("bigint").alias("bounced_visits"),
-        F.lit(1).cast("bigint").alias("visits"),
-        F.lit(0).cast("bigint").alias("visitors"),
-        F.sum(F.col("seconds_spent").cast("bigint")).alias("_sec_sum"),
-        F.count("seconds_spent").cast("bigint").alias("_sec_n"),
-        F.max("_entry").cast("bigint").alias("entry_visits"),
+    summed = {"leads": "_lead", "views": "_view", "_sec_sum": "seconds_spent"}
+    per_pair = rows.groupBy(*keys, "visit_id", "visitor_id").agg(
+        *[F.sum(F.col(c).cast("bigint")).alias(name) for name, c in summed.items()],
+        F.count("seconds_spent").alias("_sec_n"),
+        F.max("_bounce").cast("bigint").alias("_bounce"),
+        F.max("_entry").cast("bigint").alias("_entry"),
     )
-    per_visitor = rows.select(*keys, "visitor_id").distinct().select(
-        *keys,
-        *[F.lit(0).cast("bigint").alias(c) for c in ("leads", "views", "bounced_visits", "visits")],
-        F.lit(1).cast("bigint").alias("visitors"),
-        F.lit(None).cast("bigint").alias("_sec_sum"),
-        F.lit(0).cast("bigint").alias("_sec_n"),
-        F.lit(0).cast("bigint").alias("entry_visits"),
+    measures = ["leads", "views", "_sec_sum", "_sec_n", "_bounce", "_entry"]
+    visit = F.struct(F.lit(True).alias("is_visit"), F.col("visit_id").alias("id"), *measures)
+    visitor = F.struct(F.lit(False).alias("is_visit"), F.col("visitor_id").alias("id"), *[F.lit(None).cast("bigint").alias(m) for m in measures])
+    per_id = (
+        per_pair.select(*keys, F.inline(F.array(visit, visitor)))
+        .groupBy(*keys, "is_visit", "id")
+        .agg(*[(F.max if m in ("_bounce", "_entry") else F.sum)(m).alias(m) for m in measures])
     )
-    both = per_visit.drop("visit_id").unionByName(per_visitor)
-    agg = both.groupBy(*keys).agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("leads", "views", "bounced_visits", "visits", "visitors")],
+    agg = per_id.groupBy(*keys).agg(
+        F.sum("leads").alias("leads"),
+        F.sum("views").alias("views"),
+        F.sum("_bounce").alias("bounced_visits"),
+        F.count_if("is_visit").alias("visits"),
+        F.count_if(~F.col("is_visit")).alias("visitors"),
         F.sum("_sec_sum").alias("_sec_sum"),
         F.sum("_sec_n").alias("_sec_n"),
-        F.sum("entry_visits").cast("bigint").alias("entry_visits"),
+        F.sum("_entry").alias("entry_visits"),
     )
     return agg.select(
         *keys,
@@ -385,29 +396,29 @@ def page_mart(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
 SERVICE_COLUMNS = ("visit_id", "page_title", "seconds_spent", "url", "visit_day", "event_kind")
 
 
-def service_views(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, category: str = "digital service") -> DataFrame:
-    """Views of service pages, named by the topic word after the service marker."""
+def service_usage(
+    actions: DataFrame,
+    cfg: SiteConfig = DEFAULT_SITE,
+    service_category: str = "digital service",
+    offer_category: str = "offer",
+) -> DataFrame:
+    """Views of service pages and of offer pages, without deduplication.
+
+    A service view is named by the topic word after the service marker, an offer
+    view by its trimmed title.  A view that is both gives two rows; the input is
+    read once.
+    """
     marker = cfg.service_marker
     rest = F.expr(f"substr(url, instr(url, '{marker}') + {len(marker)})")
-    return actions.where(is_view() & _b(F.col("url").contains(marker))).select(
-        *SERVICE_COLUMNS,
-        F.substring_index(rest, "-", 1).alias("service_name"),
-        F.lit(category).alias("service_category"),
-    )
 
+    def label(matches: Column, name: Column, category: str) -> Column:
+        return F.when(_b(matches), F.struct(name.alias("service_name"), F.lit(category).alias("service_category")))
 
-def offer_views(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, category: str = "offer") -> DataFrame:
-    """Views of offer pages, named by their trimmed title."""
-    return actions.where(is_view() & _b(F.col("content_type") == cfg.offer_content_type)).select(
-        *SERVICE_COLUMNS,
-        F.trim(F.col("page_title")).alias("service_name"),
-        F.lit(category).alias("service_category"),
+    labels = F.array(
+        label(F.col("url").contains(marker), F.substring_index(rest, "-", 1), service_category),
+        label(F.col("content_type") == cfg.offer_content_type, F.trim(F.col("page_title")), offer_category),
     )
-
-
-def service_usage(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE) -> DataFrame:
-    """Bag union of the service and offer branches (no deduplication)."""
-    return service_views(actions, cfg).unionByName(offer_views(actions, cfg))
+    return actions.where(is_view()).select(*SERVICE_COLUMNS, F.inline(F.array_compact(labels)))
 
 
 # ---------------------------------------------------------------- visit KPI mart
@@ -509,7 +520,7 @@ def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, rules: VisitR
     # visit_id is a key, so the distinct count of exposed visits is 0 or 1
     grouped = rows.groupBy(*row_keys).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.sum("_counted").alias("_secs_counted"),
+        F.sum("_counted").alias("_secs"),
         F.sum("_lead").cast("bigint").alias("leads"),
         F.max("_exposed").cast("bigint").alias("exposed_visits"),
         F.sum("_secs").cast("bigint").alias("seconds_spent"),
@@ -524,11 +535,7 @@ def visit_kpis(actions: DataFrame, cfg: SiteConfig = DEFAULT_SITE, rules: VisitR
         F.sum("_offer").cast("bigint").alias("offer_views"),
         F.sum("_news").cast("bigint").alias("news_views"),
     )
-    totals = grouped.groupBy("visitor_id").agg(
-        F.sum("_rows").cast("bigint").alias("visitor_rows"),
-        F.sum("_secs_counted").cast("bigint").alias("visitor_seconds"),
-    )
-    out = grouped.join(totals, "visitor_id")
+    out = with_visitor_totals(grouped)
     measures = [
         "leads",
         "exposed_visits",

@@ -11,7 +11,6 @@ tables, so a rerun replaces rather than duplicates them.
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import traceback
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakemart.plans import campaigns, entities, web
+from lakemart.plans.common import fixed_clock, utc
 from lakemart.session import table_path
 from lakemart.state.audit import append_rows, now_utc
 
@@ -34,6 +34,9 @@ DAILY_AUDIT_SCHEMA = T.StructType(
     ]
 )
 
+#: Time stamped on a run unless the caller passes a clock, so that a rerun gives equal audit rows.
+RUN_CLOCK = utc(2025, 7, 1)
+
 Job = tuple[str, str, Callable[[SparkSession, str], DataFrame]]
 
 DAILY_JOBS: tuple[Job, ...] = (
@@ -76,26 +79,26 @@ def run_jobs(
     return audit, failed
 
 
-def daily_jobs(clean: DataFrame | None) -> tuple[Job, ...]:
-    """The mart jobs; with a clean clickstream, the clickstream marts read it."""
-    if clean is None:
-        return DAILY_JOBS
-    shared = {
-        "visit_summary": functools.partial(web.visit_summary, clean=clean),
-        "page_mart": functools.partial(web.page_mart, clean=clean),
-    }
-    return tuple((n, t, shared.get(n, f)) for n, t, f in DAILY_JOBS)
+def daily_jobs(clean: Callable[[], DataFrame]) -> tuple[Job, ...]:
+    """The mart jobs; those on the clickstream read the table that ``clean`` returns.
+
+    If ``clean`` raises, these jobs fail and the others still run."""
+
+    def on_clean(mart: Callable[..., DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        return lambda spark, source_dir: mart(spark, source_dir, clean=clean())
+
+    shared = {"visit_summary": on_clean(web.visit_summary), "page_mart": on_clean(web.page_mart)}
+    return tuple((name, target, shared.get(name, job)) for name, target, job in DAILY_JOBS)
 
 
-def lake_daily_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def lake_daily_run(
+    spark: SparkSession, source_dir: str, clock: Callable[[], dt.datetime] = fixed_clock(RUN_CLOCK)
+) -> DataFrame:
     """Clean the clickstream once, then rebuild the web, campaign and entity
-    marts from ``source_dir``; one audit row per mart job."""
-    try:
-        clean = web.clickstream_dedupe(spark, source_dir)
-    except Exception:
-        traceback.print_exc()
-        clean = None  # the clickstream marts then deduplicate on their own
-    audit, failed = run_jobs(spark, source_dir, daily_jobs(clean))
+    marts from ``source_dir``; one audit row per mart job, stamped by ``clock``."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        clean = pool.submit(web.clickstream_dedupe, spark, source_dir)
+        audit, failed = run_jobs(spark, source_dir, daily_jobs(clean.result), clock)
     if failed:
         raise DailyRunError(f"daily run jobs failed: {', '.join(failed)}")
     return audit

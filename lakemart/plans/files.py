@@ -79,7 +79,7 @@ def clickstream_csv_load_from(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def typed_csv_load_from(spark: SparkSession, csv_path: str) -> DataFrame:
     """Type a French-locale account export: day-first dates, oui/non, epochs, decimal commas."""
-    raw = file_sources.load_strings(spark, csv_path, sep=";")
+    raw = file_sources.load_strings(spark, csv_path, sep=";", multi_line=False)
     C = file_sources.Cast
     spec = {
         "day": C("date", "dd/MM/yyyy"),

@@ -23,7 +23,7 @@ from lakemart.functions import avro
 from lakemart.operators import nested, topics
 from lakemart.operators.relational import Order, rows_missing_from, top1_per_key
 from lakemart.plans.common import observed, utc, write_counted
-from lakemart.session import read_input, scratch_path
+from lakemart.session import read_input, scratch_path, table_path
 from lakemart.sinks.tables import table_exists, write_table
 from lakemart.state.audit import now_utc
 from lakemart.state.bucketed import BUCKET, BucketedTable, bucket_count
@@ -158,9 +158,12 @@ def topic_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def topic_offset_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Offset state after reading every message of the log."""
-    state = topics.offset_state(topics.distinct_messages(_messages(spark, source_dir)))
-    return topics.with_next_offset(state)
+    """Store and return the offset state after reading every message of the log."""
+    state = topics.offset_state(_messages(spark, source_dir))
+    path = table_path(spark, "state", "topic_offsets")
+    # one row per topic partition
+    spark.createDataFrame(state.collect(), topics.OFFSET_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    return topics.with_next_offset(spark.read.schema(topics.OFFSET_SCHEMA).parquet(path))
 
 
 # ------------------------------------------------------------------ curation

@@ -10,18 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def load_strings(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+def load_strings(
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8", multi_line: bool = True
+) -> DataFrame:
     """A delimited file with a header, every column a string named as the header.
 
     Leading blanks of each value are removed and trailing blanks kept; empty
     fields, quoted or not, become NULL.  Quoted fields may hold the
-    delimiter, quotes and line breaks.
+    delimiter, quotes and line breaks.  Where no field holds a line break, pass
+    ``multi_line=False``: a large file is then split over several tasks.
     """
     df = (
         spark.read.option("header", "true")
         .option("sep", sep)
         .option("encoding", encoding)
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "true")
@@ -43,12 +46,16 @@ def load_typed(
     sep: str = ";",
     date_format: str = "dd/MM/yyyy",
     timestamp_format: str = "dd/MM/yyyy HH:mm:ss",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """A delimited file with a header read with a declared schema; empty fields are NULL."""
+    """A delimited file with a header read with a declared schema; empty fields are NULL.
+
+    ``multi_line=False`` splits large files, if no field holds a line break.
+    """
     return (
         spark.read.option("header", "true")
         .option("sep", sep)
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
         .option("quote", '"')
         .option("escape", '"')
         .option("dateFormat", date_format)

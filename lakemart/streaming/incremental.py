@@ -76,22 +76,23 @@ def hour_of(ts: str) -> F.Column:
 
 # ------------------------------------------------------------------ clickstream: hourly page views
 def page_view_batch(late_hours: int = 24) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
-    """Split a clickstream batch into counted views and late rows."""
+    """Split a clickstream batch into counted views and late rows of every kind."""
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        views = batch.where(F.coalesce(F.col("event_kind") == "action", F.lit(False)))
+        is_view = F.coalesce(F.col("event_kind") == "action", F.lit(False))
         lag = F.unix_micros("load_ts") - F.unix_micros("action_ts")
         is_late = F.coalesce(lag > late_hours * 3600 * 1_000_000, F.lit(False))
-        rows = views.select(
+        rows = batch.select(
             "action_id",
             "site_id",
             "visit_id",
+            "event_kind",
             "action_ts",
             "load_ts",
             hour_of("action_ts").alias("hour"),
             F.to_date("action_ts").alias("day"),
         )
-        return rows.where(~is_late), rows.where(is_late)
+        return rows.where(~is_late & is_view), rows.where(is_late)
 
     return split
 

@@ -48,7 +48,9 @@ def test_hourly_views_stream_equals_batch_across_restart(spark, small_dir, tmp_r
         .agg(F.count(F.lit(1)).cast("bigint").alias("views"), F.count_distinct("visit_id").cast("bigint").alias("visits"))
     )
     assert bag(streamed.collect()) == bag(batch.collect())
-    assert spark.read.parquet(late).select("action_id").distinct().count() == spark.read.parquet(late).count()
+    # late goals, events and downloads are set aside as well
+    set_aside = spark.read.parquet(late).select("action_id")
+    assert bag(set_aside.collect()) == bag(actions.where(lag > 24 * 3600 * 1_000_000).select("action_id").distinct().collect())
 
 
 def test_distinct_sketch_bounds(spark):
@@ -102,16 +104,18 @@ def test_rank_within_splits_a_hot_key(spark):
     cold = spark.range(0, 50).select(F.concat(F.lit("c"), (F.col("id") % 5).cast("string")).alias("k"), F.col("id").alias("v"), F.col("id").alias("w"))
     nulls = spark.createDataFrame([(None, 1, 1), (None, None, 2)], "k string, v long, w long")
     df = hot.unionByName(cold).unionByName(nulls)
-    key = "spark.sql.adaptive.coalescePartitions.enabled"
-    old = spark.conf.get(key)
-    # keep small partitions apart so that the hot key really spans several
-    spark.conf.set(key, "false")
+    # keep small partitions apart so that the hot key really spans several, and compute each shuffle anew
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.exchange.reuse")
+    old = {key: spark.conf.get(key) for key in keys}
+    for key in keys:
+        spark.conf.set(key, "false")
     try:
         ranked = df.repartitionByRange(F.col("k"), F.col("v").desc_nulls_last(), F.col("w"))
         spans = ranked.where(F.col("k") == "hot").select(F.spark_partition_id()).distinct().count()
         got = rank_within(df, ["k"], [desc("v"), asc("w")]).collect()
     finally:
-        spark.conf.set(key, old)
+        for key in keys:
+            spark.conf.set(key, old[key])
     assert spans > 1
     expected = df.withColumn(
         "rank",

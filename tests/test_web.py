@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import types as T
@@ -92,6 +93,24 @@ def test_visitor_totals_span_all_visits(spark):
     assert all(r["qualified"] == 1 for r in out.values())
 
 
+def test_visits_of_one_visitor_are_joined_in_several_parts(spark):
+    rows = [row(i, visitor_id="robot", visit_id=str(i), seconds_spent=1) for i in range(500)]
+    rows += [row(900, visitor_id="b", visit_id=None), row(901, visitor_id=None, visit_id="x")]
+    summary = web.visit_summary(frame(spark, rows))
+    assert Counter((r["visitor_id"], r["visitor_rows"]) for r in summary.collect()) == {("robot", 500): 500, ("b", 1): 1}
+    for mart in (summary, web.visit_kpis(frame(spark, rows))):
+        join = next(line for line in mart._jdf.queryExecution().toString().splitlines() if "Join " in line and "_part" in line)
+        assert "visitor_id" in join
+
+
+def test_page_visits_and_visitors_are_counted_apart(spark):
+    page = {"url": web.DEFAULT_SITE.public_prefix + "a", "seconds_spent": 3}
+    pairs = [("v1", "a"), ("v1", "b"), ("v2", "a"), ("v2", "a"), (None, "a"), ("v3", None)]
+    rows = [row(i, visit_id=visit, visitor_id=visitor, **page) for i, (visit, visitor) in enumerate(pairs)]
+    (found,) = web.page_mart(frame(spark, rows)).collect()
+    assert (found["views"], found["visits"], found["visitors"], found["avg_seconds"]) == (6, 4, 3, 3.0)
+
+
 def test_null_label_counts_zero_seconds(spark):
     out = web.visit_summary(frame(spark, [row(1, seconds_spent=10, seconds_label=None)])).collect()[0]
     assert out["visitor_seconds"] == 0
