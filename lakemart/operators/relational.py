@@ -7,7 +7,7 @@ key that holds a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -178,3 +178,18 @@ def rows_missing_from(batch: DataFrame, target: DataFrame | None, ignore: Sequen
     cond = [b[c].eqNullSafe(t[c]) for c in cols]
     kept = b.join(t.distinct(), on=cond, how="left_anti")
     return kept.select(*batch.columns)
+
+
+def conform_schema(df: DataFrame, schema: T.StructType, sources: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """``df`` with exactly the columns and types of ``schema``.
+
+    ``sources`` lists other names under which a column may arrive; the first one
+    present is taken.  A column that is missing altogether, or a value that does
+    not fit its type, is NULL.
+    """
+    columns = []
+    for field in schema.fields:
+        names = [field.name, *(sources or {}).get(field.name, ())]
+        found = next((F.col(f"`{name}`") for name in names if name in df.columns), F.lit(None))
+        columns.append(found.try_cast(field.dataType).alias(field.name))
+    return df.select(*columns)

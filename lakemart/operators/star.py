@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakemart.operators.entities import DEFAULT_GEO, GeoConfig, latest_address, with_geography
+from lakemart.operators.relational import conform_schema
 
 
 @dataclass(frozen=True)
@@ -113,6 +114,11 @@ def location_dimension(
     )
 
 
+FINANCE_SCHEMA = (
+    T.StructType().add("siren", T.StringType()).add("avg_revenue", T.DoubleType()).add("signed_amount", T.DoubleType())
+)
+
+
 def fact_table(
     establishments: DataFrame,
     accounts: DataFrame,
@@ -120,12 +126,13 @@ def fact_table(
     finances: DataFrame | None = None,
 ) -> DataFrame:
     """One row per company of the entity set: account count and, when a finance
-    input (siren, avg_revenue, signed_amount) is given, its measures."""
+    input (``FINANCE_SCHEMA``) is given, its measures.  A measure that the input
+    lacks is NULL."""
     companies = entity_set(establishments).select("siren").distinct()
     counts = accounts.groupBy("siren").agg(F.count_distinct("account_code").alias("_n"))
     fact = companies.join(counts, "siren", "left")
     if finances is not None:
-        fin = finances.groupBy("siren").agg(
+        fin = conform_schema(finances, FINANCE_SCHEMA).groupBy("siren").agg(
             F.avg("avg_revenue").alias("avg_revenue"), F.sum("signed_amount").alias("signed_amount")
         )
         fact = fact.join(fin, "siren", "left")

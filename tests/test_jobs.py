@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.operators import star
 from lakemart.operators.checks import SourceCheckError
 from lakemart.plans import daily, entities
 from lakemart.session import read_input, table_path
@@ -28,6 +29,24 @@ def test_failed_job_is_audited_and_others_still_run(spark, small_dir):
     assert all(r["started_at"] <= r["ended_at"] for r in rows.values())
 
 
+def test_failed_clean_up_fails_only_the_marts_that_read_it(spark, small_dir):
+    def clean():
+        raise ValueError("made-up failure for the test")
+
+    jobs = [job for job in daily.daily_jobs(clean) if job[0] in ("visit_summary", "page_mart", "service_usage_mart")]
+    _, failed = daily.run_jobs(spark, small_dir, jobs)
+    assert failed == ["visit_summary", "page_mart"]
+
+
+def test_finance_input_may_lack_a_measure(spark, small_dir):
+    inputs = [read_input(spark, small_dir, name) for name in ("establishments", "accounts")]
+    siren = star.fact_table(*inputs, star.period_of("20250531")).first()["siren"]
+    # made-up figures: text amounts, one of them unreadable
+    finances = spark.createDataFrame([(siren, "12.5", "x"), (siren, "n/a", "y")], "siren string, signed_amount string, note string")
+    fact = star.fact_table(*inputs, star.period_of("20250531"), finances).where(F.col("siren") == siren).first()
+    assert (fact["signed_amount"], fact["avg_revenue"]) == (12.5, None)
+
+
 def test_star_job_with_a_missing_input_fails_without_storing_tables(spark, small_dir, tmp_root):
     for name in ("establishments", "accounts", "departments"):
         read_input(spark, small_dir, name).write.parquet(os.path.join(tmp_root, f"{name}.parquet"))
