@@ -1,16 +1,15 @@
-"""Removal of passages that repeat across documents, by MinHash over short paragraphs.
-
-Texts rarely break lines where a copied passage begins, so paragraphs are cut
-by content: of all runs of ``PARAGRAPH`` words, those with the smallest hash in
-any ``NEIGHBOURS`` consecutive ones are taken.  Equal passages therefore give
-equal paragraphs wherever they stand, and every repeated passage of
-``PARAGRAPH + NEIGHBOURS - 1`` (50) words or more holds at least one.
-
-Paragraphs that collide in a MinHash band are verified by exact Jaccard
-similarity of their word shingles and clustered by connected components: each
-is compared with two representatives of its band, so the work grows with the
-number of paragraphs, however many resemble each other.  A cluster's first occurrence stays.  The others are widened, word by word, as
-far as they agree with it, and are removed if they reach ``min_words``.
+"""Removal of passages that repeat across documents, exactly or nearly.
+
+A passage repeats if an earlier document holds the same ``min_words`` words in a
+row, or as many that share most of their word shingles.  Such a pair has an
+unbroken run of words in common, however the changes lie.  So short units are
+cut by content first: of all runs of ``UNIT`` words, those with the smallest
+hash among their neighbours.  Equal runs give equal units wherever they stand,
+and only the words around units that several documents hold are looked at.
+
+Exact repeats are found by the hash of every window of ``min_words`` words: the
+first document that holds a window keeps it.  Of the windows left, MinHash bands
+name those that may be near copies, and the shingles they share decide.
 """
 
 from __future__ import annotations
@@ -22,17 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.bucket_links import link_components
-from lakemart.llm.joins import keep_matching
+from lakemart.llm.joins import keep_matching, sized
 from lakemart.llm.shingles import U64, mix, shingle_hashes, signed, word_hashes, words
 from lakemart.session import cut_lineage, read_input
 
-PARAGRAPH, NEIGHBOURS, SHINGLE = 20, 31, 5
-#: Two rows a band find 64 % of the pairs at similarity 0.8; two bands find 87 % of
-#: them, and a passage of 50 words or more mostly holds several paragraphs.
-BANDS, ROWS = 2, 2
+UNIT, SHINGLE = 16, 5
+#: Of windows at similarity 0.8, eight bands of three rows find 99.7 %; longer passages hold several.
+BANDS, ROWS = 8, 3
 #: Removed stretches with at most so many words between them count as one passage.
 GAP = 3
+_PLACE = "doc_id long, doc_key long"
 
 
 def _running(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -45,107 +43,157 @@ def _running(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
-def _paragraphs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first words, content ids, shingles) of a text's paragraphs.
+def unbroken_run(min_words: int, similarity: float) -> int:
+    """The words in a row that two similar passages of ``min_words`` or more have in common at least.
 
-    The upper half of a content id is a hash of the shingles.  The lower half is
-    a parity sketch: every shingle flips one of its 32 bits.
+    A changed, added or missing word costs four shingles or more, and splits the
+    shared words once.
     """
-    per = PARAGRAPH - SHINGLE + 1
-    if len(hashes) < PARAGRAPH:
-        return np.zeros(0, np.int64), np.zeros(0, U64), np.zeros((0, per), U64)
-    shingles = shingle_hashes(hashes, SHINGLE)
-    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(shingles + U64(1)), dtype=U64)])
-    flips = np.bitwise_xor.accumulate(np.concatenate([np.zeros(1, U64), U64(1) << (shingles & U64(31))]))
-    content = (mix(total[per:] - total[:-per]) & U64(0xFFFFFFFF00000000)) | (flips[per:] ^ flips[:-per])
-    width = min(NEIGHBOURS, len(content))
+    least = min_words
+    for shingles in range(min_words - SHINGLE + 1, 8 * min_words):
+        lost = int(shingles * (1 - similarity) / (1 + similarity) + 1e-9)
+        least = min(least, -((lost - shingles) // (lost // (SHINGLE - 1) + 1)) + SHINGLE - 1)
+    return least
+
+
+def _units(hashes: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first words, content ids) of a text's units: one at least in every ``neighbours`` consecutive runs."""
+    if len(hashes) < UNIT:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    content = shingle_hashes(hashes, UNIT)
+    width = min(neighbours, len(content))
     least = _running(content, width, np.minimum)
     edge = np.zeros(width - 1, U64)
     taken = _running(np.concatenate([edge, least, edge]), width, np.maximum) == content
-    # in a run of one repeated word all paragraphs are equal: take as many as cover it
-    taken[1:] &= (content[1:] != content[:-1]) | (np.arange(1, len(content)) % PARAGRAPH == 0)
     first = np.flatnonzero(taken)
-    return first, content[first], shingles[first[:, None] + np.arange(per)]
+    return first, signed(content[first])
 
 
-def _band_keys(shingles: np.ndarray) -> list[np.ndarray]:
-    keys = []
-    for band in range(BANDS):
-        key = np.full(len(shingles), U64(band + 1))
-        for row in range(ROWS):
-            key = mix(key + mix(shingles ^ U64((band * ROWS + row + 1) << 40)).min(axis=1))
-        keys.append(signed(key))
-    return keys
-
-
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph: (doc_key, node, keys)."""
+def _index(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
+    """A row per text: (doc_key, nodes), the content ids of its units."""
     for batch in batches:
-        for doc_key, text in zip(batch.column("doc_key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            first, content, shingles = _paragraphs(word_hashes(words(text)))
-            if len(first):
-                yield pa.record_batch(
-                    [pa.array(np.full(len(first), doc_key)), pa.array(signed(content)), *map(pa.array, _band_keys(shingles))],
-                    names=["doc_key", "node", *(f"key{i}" for i in range(BANDS))],
-                )
+        nodes = [np.unique(_units(word_hashes(words(t)), neighbours)[1]) for t in batch.column("text").to_pylist()]
+        yield pa.record_batch([batch.column("doc_key"), pa.array(nodes, pa.list_(pa.int64()))], names=["doc_key", "nodes"])
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph: (node, shingles)."""
+def _regions(batches: Iterator[pa.RecordBatch], neighbours: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The words within a window's reach of shared units: (doc_id, doc_key, at, words, full), four bytes of hash a word.
+
+    ``full`` has a bit per window: whether all the units that a copy of it would
+    share are shared.  No other window can be an exact repeat.
+    """
+    names = ["doc_id", "doc_key", "at", "words", "full"]
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            first, content, shingles = _paragraphs(word_hashes(words(text)))
-            if len(first):
-                yield pa.record_batch([pa.array(signed(content)), pa.array(list(signed(shingles)))], names=["node", "shingles"])
+        rows = []
+        for doc_id, doc_key, text, nodes in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_key", "text", "nodes")), strict=True):
+            hashes = word_hashes(words(text))
+            first, content = _units(hashes, neighbours)
+            first = first[np.isin(content, nodes)]
+            edges = np.zeros(len(hashes) + 1, np.int64)
+            np.add.at(edges, np.maximum(first + UNIT - size, 0), 1)
+            np.add.at(edges, np.minimum(first + size, len(hashes)), -1)
+            near = np.concatenate([[False], np.cumsum(edges)[:-1] > 0, [False]])
+            short = hashes.astype(np.uint32)
+            if not len(first) or len(hashes) < size:
+                continue
+            held = np.zeros(len(hashes) - UNIT + 1, bool)
+            held[first] = True
+            full = _running(_running(held, neighbours, np.maximum), size - UNIT - neighbours + 2, np.minimum)
+            for start, stop in np.flatnonzero(near[1:] != near[:-1]).reshape(-1, 2):
+                if stop - start >= size:
+                    rows.append((doc_id, doc_key, int(start), short[start:stop].tobytes(), np.packbits(full[start : stop - size + 1]).tobytes()))
+        columns = list(zip(*rows, strict=True)) or [()] * len(names)
+        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+        yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per paragraph: (doc_key, doc_id, node, start, before, after); one byte of hash per neighbouring word."""
-    reach = NEIGHBOURS - 1
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """A row per window of ``size`` words that can be an exact repeat: (doc_id, doc_key, start, window), its hash."""
     for batch in batches:
-        for doc_key, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_key", "doc_id", "text")), strict=True):
-            hashes = word_hashes(words(text))
-            first, content, _ = _paragraphs(hashes)
-            if len(first):
-                short = (hashes & U64(255)).astype(np.uint8)
-                yield pa.record_batch(
-                    [
-                        pa.array([doc_key] * len(first), pa.int64()),
-                        pa.array([doc_id] * len(first), pa.int64()),
-                        pa.array(signed(content)),
-                        pa.array(first),
-                        pa.array([short[max(0, i - reach) : i][::-1].tobytes() for i in first]),
-                        pa.array([short[i + PARAGRAPH : i + PARAGRAPH + reach].tobytes() for i in first]),
-                    ],
-                    names=["doc_key", "doc_id", "node", "start", "before", "after"],
-                )
-
-
-def _agree(a: bytes, b: bytes) -> int:
-    """How many leading bytes are equal."""
-    for i, (x, y) in enumerate(zip(a, b, strict=False)):
-        if x != y:
-            return i
-    return min(len(a), len(b))
-
-
-def _widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretch of words around each repeated paragraph that agrees with the kept one."""
+        for doc_id, doc_key, at, data, full in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_key", "at", "words", "full")), strict=True):
+            start = np.flatnonzero(np.unpackbits(np.frombuffer(full, np.uint8)))
+            if not len(start):
+                continue
+            found = shingle_hashes(np.frombuffer(data, np.uint32).astype(U64), size)[start]
+            yield pa.record_batch(
+                [
+                    pa.array([doc_id] * len(found), pa.int64()),
+                    pa.array(np.full(len(found), doc_key)),
+                    pa.array(start + at),
+                    pa.array(signed(found)),
+                ],
+                names=["doc_id", "doc_key", "start", "window"],
+            )
+
+
+def _bands(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """MinHash keys of all windows that are no exact repeats: (doc_id, doc_key, at, found), a row per region.
+
+    Consecutive windows mostly have one key, which ``found`` names once, with the
+    place in the region of a shingle that all these windows hold.
+    """
+    odd = np.random.default_rng(0).integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+    width = size - SHINGLE + 1
+    for batch in batches:
+        for doc_id, doc_key, at, data, gone in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_key", "at", "words", "gone")), strict=True):
+            shingles = shingle_hashes(np.frombuffer(data, np.uint32).astype(U64), SHINGLE)
+            left = np.ones(len(shingles) - width + 1, bool)
+            for span in gone or []:
+                left[max(span["start_word"] - at, 0) : max(span["start_word"] + span["n_words"] - size + 1 - at, 0)] = False
+            if not left.any():
+                continue
+            shingles = (shingles >> U64(32)).astype(np.uint32)
+            places, keys = [], []
+            for band in range(BANDS):
+                key = np.full(len(left), U64(band + 1))
+                for row in range(ROWS):
+                    hashed = shingles * odd[band * ROWS + row]
+                    key = key * U64(0x9E3779B97F4A7C15) + _running(hashed, width, np.minimum)
+                new = left.copy()
+                new[1:] &= (key[1:] != key[:-1]) | ~left[:-1]
+                start = np.flatnonzero(new)
+                places.append(start + np.lib.stride_tricks.sliding_window_view(hashed, width)[start].argmin(axis=1))
+                keys.append(mix(key[start]))
+            found = pa.StructArray.from_arrays([pa.array(signed(np.concatenate(keys))), pa.array(np.concatenate(places).astype(np.int32))], ["key", "pos"])
+            yield pa.record_batch(
+                [pa.array([doc_id], pa.int64()), pa.array([doc_key], pa.int64()), pa.array([at], pa.int32()), pa.ListArray.from_arrays([0, len(found)], found)],
+                names=["doc_id", "doc_key", "at", "found"],
+            )
+
+
+def _compare(batches: Iterator[pa.RecordBatch], size: int, similarity: float) -> Iterator[pa.RecordBatch]:
+    """The stretch around a shared shingle whose windows are similar to the other text's, if there is one.
+
+    A shingle counts as shared if the other text has it at most two words from
+    the same place.  Windows begin and end with shared ones, so that no words
+    next to a copy are taken for a part of it.
+    """
+    width = size - SHINGLE + 1
     for batch in batches:
-        start = np.asarray(batch.column("start"))
-        before, after, kept = (batch.column(c).to_pylist() for c in ("before", "after", "kept"))
-        left = np.array([_agree(a, k["before"]) for a, k in zip(before, kept, strict=True)], np.int64)
-        right = np.array([_agree(a, k["after"]) for a, k in zip(after, kept, strict=True)], np.int64)
-        yield pa.record_batch(
-            [
-                batch.column("doc_key"),
-                batch.column("doc_id"),
-                pa.array(start - left),
-                pa.array(start + PARAGRAPH + right),
-                pa.array([k["doc_id"] for k in kept], pa.int64()),
-            ],
-            names=["doc_key", "doc_id", "start", "stop", "kept_doc_id"],
-        )
+        sides = []
+        for side, filler in (("x", 1 << 40), ("y", 1 << 41)):
+            filled = np.tile(np.arange(filler, filler + 2 * size - SHINGLE, dtype=U64), (batch.num_rows, 1))
+            for row, data, pos in zip(filled, batch.column(f"{side}_words").to_pylist(), batch.column(f"{side}_pos").to_pylist(), strict=True):
+                lead = max(width - 1 - pos, 0)
+                row[lead : lead + len(data) // 4] = np.frombuffer(data, np.uint32)
+            total = np.zeros((len(filled), filled.shape[1] - SHINGLE + 1), U64)
+            for i in range(SHINGLE):
+                total = total * U64(0x9E3779B97F4A7C15) + filled[:, i : i + total.shape[1]]
+            sides.append(total)
+        own, other = sides
+        same = own == other
+        for shift in (1, 2):
+            same[:, shift:] |= own[:, shift:] == other[:, :-shift]
+            same[:, :-shift] |= own[:, :-shift] == other[:, shift:]
+        total = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1)
+        common = total[:, width:] - total[:, :-width]
+        alike = (common >= similarity * (2 * width - common) - 1e-9) & same[:, : common.shape[1]] & same[:, width - 1 :]
+        found = alike.any(axis=1)
+        origin = np.asarray(batch.column("x_at")).astype(np.int64) + np.asarray(batch.column("x_pos")) - (width - 1)
+        start = origin + alike.argmax(axis=1)
+        stop = origin + alike.shape[1] - 1 - alike[:, ::-1].argmax(axis=1) + size
+        out = batch.select(["x_doc_id", "x_doc_key", "x_at", "x_pos", "y_doc_id"])
+        yield out.append_column("start", pa.array(start)).append_column("stop", pa.array(stop)).filter(pa.array(found))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -153,6 +201,52 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumns({"doc_id": doc_id, "doc_key": F.xxhash64(doc_id, "text")})
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` several documents hold.  Only keys are dealt out to find them, as most have one holder."""
+    held = rows.select(key, "doc_key").groupBy(key).agg(F.min("doc_key").alias("low"), F.max("doc_key").alias("high"))
+    return keep_matching(rows, cut_lineage(held.where("low < high").select(key)), key)
+
+
+def _near_copies(regions: DataFrame, exact: DataFrame, size: int, similarity: float) -> DataFrame:
+    """``(doc_key, doc_id, start, stop, kept_doc_id)``: stretches similar to one of an earlier document.
+
+    All members of a band's bucket are compared with its first one.
+    """
+    gone = exact.groupBy("doc_key").agg(F.collect_list(F.struct("start_word", "n_words")).alias("gone"))
+    place = ["doc_id", "doc_key", "at", "pos"]
+    banded = regions.join(sized(gone, 50_000), "doc_key", "left").mapInArrow(
+        lambda b: _bands(b, size), f"{_PLACE}, at int, found array<struct<key: long, pos: int>>"
+    )
+    banded = cut_lineage(banded).select("doc_id", "doc_key", "at", F.inline("found"))
+    banded = cut_lineage(_shared(banded, "key").select("key", F.struct(*place).alias("x")))
+    members = banded.join(banded.groupBy("key").agg(F.min("x").alias("y")), "key").where("x.doc_key != y.doc_key")
+    members = cut_lineage(members)
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in place]).distinct()
+        reach = size - SHINGLE
+        for side in "xy":
+            pos = F.col(f"{side}_pos")
+            begin = F.greatest(pos - reach, F.lit(0))
+            own = regions.select(F.col("doc_key").alias(f"{side}_doc_key"), F.col("at").alias(f"{side}_at"), "words")
+            pairs = pairs.join(own, [f"{side}_doc_key", f"{side}_at"])
+            pairs = pairs.withColumn(f"{side}_words", F.substring("words", begin * 4 + 1, (pos + size - begin) * 4)).drop("words")
+        schema = "x_doc_id long, x_doc_key long, x_at int, x_pos int, y_doc_id long, start long, stop long"
+        return cut_lineage(pairs.mapInArrow(lambda b: _compare(b, size, similarity), schema))
+
+    first = similar(members)
+    return first.select(
+        F.col("x_doc_key").alias("doc_key"), F.col("x_doc_id").alias("doc_id"), "start", "stop", F.col("y_doc_id").alias("kept_doc_id")
+    )
+
+
+def _passages(spans: DataFrame) -> DataFrame:
+    """Spans of one document that touch become one; their number is bounded by the document's length."""
+    spans = spans.groupBy("doc_key", "doc_id", "start").agg(F.max("stop").alias("stop"), F.min("kept_doc_id").alias("kept_doc_id"))
+    spans = spans.groupBy("doc_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "kept_doc_id"))).alias("spans"))
+    return spans.mapInArrow(_merge, "doc_key long, doc_id long, start_word long, n_words long, kept_doc_id long")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.8) -> DataFrame:
     """``(doc_key, doc_id, start_word, n_words, kept_doc_id)`` per passage to remove.
 
@@ -167,54 +261,26 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     a null id is compared like any other, and counts as the first in order.
     """
     docs = _keyed(docs).select("doc_key", "doc_id", "text")
-    longs = ", ".join(f"key{i} long" for i in range(BANDS))
-    index = cut_lineage(docs.mapInArrow(_index, f"doc_key long, node long, {longs}"))
-    members = index.select(F.explode(F.array(*[f"key{i}" for i in range(BANDS)])).alias("key"), "node")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = cut_lineage(pairs)
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        sources = index.join(wanted, "node").groupBy("node").agg(F.min("doc_key").alias("doc_key"))
-        sources = cut_lineage(sources.select("doc_key").distinct())
-        found = keep_matching(docs, sources, "doc_key").mapInArrow(_shingles, "node long, shingles array<long>")
-        found = cut_lineage(found.join(wanted, "node").dropDuplicates(["node"]))
-        both = pairs.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").join(
-            found.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"
-        )
-        common, union = F.size(F.array_intersect("x", "y")), F.size(F.array_union("x", "y"))
-        return both.where(common >= union * similarity).select("a", "b")
-
-    # similar sets of n shingles differ in few, and each flips one bit of the sketch
-    apart = int((1 - similarity) / (1 + similarity) * 2 * (PARAGRAPH - SHINGLE + 1))
-    low = F.lit((1 << 32) - 1)
-    groups = link_components(
-        members, verify, nodes_may_link=lambda a, b: F.bit_count(a.bitwiseXOR(b).bitwiseAND(low)) <= apart, exhaustive=False
-    )
-    copied = index.groupBy("node").agg(F.min("doc_key").alias("x"), F.max("doc_key").alias("y")).where("x < y")
-    repeated = cut_lineage(
-        copied.select("node")
-        .join(groups, "node", "full")
-        .select("node", F.coalesce("component", "node").alias("component"))
-    )
-    holders = cut_lineage(index.join(repeated, "node", "left_semi").select("doc_key").distinct())
-    places = keep_matching(docs, holders, "doc_key").mapInArrow(
-        _places, "doc_key long, doc_id long, node long, start long, before binary, after binary"
-    )
-    places = cut_lineage(places.join(repeated, "node"))
-    first = places.groupBy("component").agg(F.min(F.struct("doc_id", "doc_key", "start", "before", "after")).alias("kept"))
-    spans = (
-        places.join(first, "component")
-        .where("doc_key != kept.doc_key")
-        .select("doc_key", "doc_id", "start", "before", "after", "kept")
-        .mapInArrow(_widen, "doc_key long, doc_id long, start long, stop long, kept_doc_id long")
-    )
-    # a document's stretches are merged where they touch: their number is bounded by its length
-    spans = spans.groupBy("doc_key", "doc_id", "start").agg(F.max("stop").alias("stop"), F.min("kept_doc_id").alias("kept_doc_id"))
-    spans = spans.groupBy("doc_key", "doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "kept_doc_id"))).alias("spans"))
-    return (
-        spans.mapInArrow(_merge, "doc_key long, doc_id long, start_word long, n_words long, kept_doc_id long")
-        .where(F.col("n_words") >= min_words)
+    neighbours = unbroken_run(min_words, similarity) - UNIT + 1
+    if neighbours < 1:
+        raise ValueError(f"passages of {min_words} words at similarity {similarity} need not share {UNIT} words in a row")
+    index = cut_lineage(docs.mapInArrow(lambda b: _index(b, neighbours), "doc_key long, nodes array<long>"))
+    units = index.select("doc_key", F.explode("nodes").alias("node"))
+    marked = cut_lineage(_shared(units, "node").groupBy("doc_key").agg(F.collect_set("node").alias("nodes")))
+    regions = keep_matching(docs, marked, "doc_key").join(sized(marked, 50_000), "doc_key")
+    regions = regions.mapInArrow(lambda b: _regions(b, neighbours, min_words), f"{_PLACE}, at int, words binary, full binary")
+    regions = cut_lineage(regions.dropDuplicates(["doc_key", "at"]))
+
+    windows = regions.mapInArrow(lambda b: _windows(b, min_words), f"{_PLACE}, start long, window long")
+    windows = cut_lineage(_shared(windows, "window"))
+    first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "doc_key")).alias("kept"))
+    copies = windows.join(first, "window").where("doc_key != kept.doc_key")
+    exact = cut_lineage(
+        _passages(copies.select("doc_key", "doc_id", "start", (F.col("start") + min_words).alias("stop"), F.col("kept.doc_id").alias("kept_doc_id")))
     )
+    near = _near_copies(regions, exact, min_words, similarity)
+    whole = exact.select("doc_key", "doc_id", F.col("start_word").alias("start"), (F.col("start_word") + F.col("n_words")).alias("stop"), "kept_doc_id")
+    return _passages(whole.union(near))
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,31 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(cut[i] == text for i, text in rows if i % 3 or i >= 100 or i == 0)
 
 
+def _invented(r: random.Random, n: int) -> list[str]:
+    return [f"u{r.randrange(10**7)}" for _ in range(n)]
+
+
+def test_a_passage_is_found_though_the_first_document_holds_a_part_of_it(spark):
+    r, rows = random.Random(4), []
+    for i in range(0, 120, 3):
+        passage = _invented(r, 55)
+        for k, held in enumerate((passage[:45], passage, passage)):
+            rows.append((i + k, " ".join([*_invented(r, 40), *held, *_invented(r, 40)])))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((s["doc_id"], s["start_word"], s["n_words"], s["kept_doc_id"]) for s in found) == [(i + 2, 40, 55, i + 1) for i in range(0, 120, 3)]
+
+
+def test_passages_with_a_word_changed_in_the_middle_are_found(spark):
+    r, rows = random.Random(5), []
+    for i in range(0, 200, 2):
+        passage = _invented(r, 50)
+        changed = [*passage[:25], "changed", *passage[26:]]
+        rows += [(i + k, " ".join([*_invented(r, 40), *held, *_invented(r, 40)])) for k, held in enumerate((passage, changed))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((s["start_word"], s["n_words"], s["kept_doc_id"]) == (40, 50, s["doc_id"] - 1) for s in found)
+    assert len(found) >= 97
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark):
     docs = [row[:2] for row in _texts()]
     bench = [(7, " ".join(docs[60][1].split()[3:20])), (12, "W1, w2; w3"), (13, None), (14, "..."), (15, docs[80][1]), (7, docs[50][1])]
