@@ -210,7 +210,8 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 def _near_copies(regions: DataFrame, exact: DataFrame, size: int, similarity: float) -> DataFrame:
     """``(doc_key, doc_id, start, stop, kept_doc_id)``: stretches similar to one of an earlier document.
 
-    All members of a band's bucket are compared with its first one.
+    All members of a band's bucket are compared with its first one.  Those that
+    are not similar to it are compared with all earlier members as well.
     """
     gone = exact.groupBy("doc_key").agg(F.collect_list(F.struct("start_word", "n_words")).alias("gone"))
     place = ["doc_id", "doc_key", "at", "pos"]
@@ -235,7 +236,11 @@ def _near_copies(regions: DataFrame, exact: DataFrame, size: int, similarity: fl
         return cut_lineage(pairs.mapInArrow(lambda b: _compare(b, size, similarity), schema))
 
     first = similar(members)
-    return first.select(
+    settled = first.select(F.col("x_doc_key").alias("k"), F.col("x_at").alias("a"), F.col("x_pos").alias("p")).distinct()
+    rest = members.join(settled, F.expr("x.doc_key = k and x.at = a and x.pos = p"), "left_anti")
+    earlier = members.select("key", F.col("x").alias("z"))
+    more = similar(rest.join(earlier, "key").where("z < x and z.doc_key != x.doc_key").select("x", F.col("z").alias("y")))
+    return first.union(more).select(
         F.col("x_doc_key").alias("doc_key"), F.col("x_doc_id").alias("doc_id"), "start", "stop", F.col("y_doc_id").alias("kept_doc_id")
     )
 

@@ -121,6 +121,17 @@ def test_passages_with_a_word_changed_in_the_middle_are_found(spark):
     assert len(found) >= 97
 
 
+def test_near_copies_are_found_that_do_not_resemble_the_first_of_their_bucket(spark):
+    r, rows = random.Random(6), []
+    common = _invented(r, 36)
+    for i in range(0, 160, 2):  # all share 36 words; only two at a time share the rest, but for one word
+        rest = _invented(r, 24)
+        for k, word in enumerate(("one", "two")):
+            rows.append((i + k, " ".join([*_invented(r, 30), *common, *rest[:12], word, *rest[12:], *_invented(r, 30)])))
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {s["doc_id"] for s in found} <= set(range(1, 160, 2)) and len({s["doc_id"] for s in found}) >= 78
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark):
     docs = [row[:2] for row in _texts()]
     bench = [(7, " ".join(docs[60][1].split()[3:20])), (12, "W1, w2; w3"), (13, None), (14, "..."), (15, docs[80][1]), (7, docs[50][1])]
