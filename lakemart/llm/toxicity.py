@@ -73,8 +73,8 @@ class ToxicityModel:
 def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 40, rate: float = 1.0, ridge: float = 1e-6) -> ToxicityModel:
     """Train embeddings and softmax layer together, by Adam on all texts at once.
 
-    N-grams in fewer than 3 texts, or in more than 15 % of them, can't tell the
-    labels apart and keep a zero vector.
+    N-grams in fewer than 3 texts keep a zero vector, as do those in more than
+    15 % of them whose share is similar in both labels: they can't tell these apart.
     """
     buckets = 1 << _BUCKET_BITS
     if len(set(labels)) < 2:
@@ -88,7 +88,10 @@ def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps
     row, column, value = np.concatenate(rows), np.concatenate(columns), np.concatenate(values)
     del rows, columns, values
     texts_with = np.bincount(column, minlength=buckets)[column]
-    telling = (texts_with >= min(3, len(texts) // 2)) & (texts_with <= max(0.15 * len(texts), 3))
+    toxic = np.asarray(labels) == 1
+    shares = [np.bincount(column[own[row]], minlength=buckets) / own.sum() for own in (toxic, ~toxic)]
+    apart = (np.maximum(*shares) >= 1.5 * np.minimum(*shares))[column]
+    telling = (texts_with >= min(3, len(texts) // 2)) & (apart | (texts_with <= max(0.15 * len(texts), 3)))
     row, column, value = row[telling], column[telling], value[telling]
     used, column = np.unique(column, return_inverse=True)
     target = np.eye(2)[labels]

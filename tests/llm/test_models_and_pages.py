@@ -46,6 +46,16 @@ def test_toxicity_of_unseen_misspellings():
     assert 0 <= model.score(None) <= 1 and 0 <= model.score("") <= 1
 
 
+def test_frequent_signs_of_toxicity_count():
+    r = random.Random(1)
+    words = lambda n: ["".join(r.choices("ka lo mi ne su ta ru".split(), k=3)) for _ in range(n)]
+    texts = [" ".join(words(30) + ["blorgface"] * (i % 2)) for i in range(400)]  # made up for the test
+    model = toxicity.fit_toxicity(texts, [i % 2 for i in range(400)])
+    own = np.concatenate(list(toxicity.subword_ids("blorgface")))
+    assert (model.table[own] > 0).mean() > 0.9
+    assert model.score(" ".join([*words(30), "blorgface"])) > 0.7 > 0.3 > model.score(" ".join(words(30)))
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = html_extraction.train_main_text_model(500)
     pages = html_layouts.labelled_pages(150, seed=5)
