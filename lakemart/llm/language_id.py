@@ -119,7 +119,7 @@ def train_language_model(docs: DataFrame, per_language: int = 600) -> LanguageMo
     """Fit on about ``per_language`` texts of each ``lang`` among the documents that are not held out."""
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = balanced_sample(known.select("text", "lang"), "lang", per_language, ["text", "lang"])
-    sample = sample[[bool(_LETTER.search(t)) for t in sample["text"]]]
+    sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t))).astype(bool)]
     return fit_languages(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -142,13 +142,17 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text has a language.
 
     Ambiguous texts stay: a short text says little about its language, but is no
-    junk for that.
+    junk for that.  If the model knows no language, every text with letters stays.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = next(_predict(iter([batch.select(["text"])]), model, 0.0))
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in judged.column("lang_pred").to_pylist()], pa.bool_()))
+            if model.languages:
+                judged = next(_predict(iter([batch.select(["text"])]), model, 0.0))
+                known = [lang != UNKNOWN for lang in judged.column("lang_pred").to_pylist()]
+            else:
+                known = [bool(_LETTER.search(t or "")) for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

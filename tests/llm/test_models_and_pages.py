@@ -29,6 +29,14 @@ def test_languages_of_held_out_documents(spark):
     assert language_id.identify_languages(docs, untrained).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_stay_when_no_language_can_be_learnt(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, None, None), (3, "12 !", None), (4, "été", None)], "doc_id long, text string, lang string")
+    for rows in (docs, docs.limit(0)):
+        model = language_id.train_language_model(rows)
+        assert language_id.identify_languages(rows, model).where("lang_pred = 'und'").count() == rows.count()
+    assert {r["doc_id"] for r in language_id.with_known_language(docs, model).collect()} == {1, 4}
+
+
 def test_codewords_stay_apart():
     for n in (2, 4, 9, 20):
         codes = language_id.codewords(n)
