@@ -23,12 +23,16 @@ from lakemart.session import cut_lineage, read_input
 
 @dataclass
 class ListIndex:
-    """The centres of the lists, a rotation, the largest length of a vector and the lists to look into."""
+    """The centres of the lists, a rotation, the largest length of a vector and the fewest lists to look into.
+
+    ``spread`` is the mean squared distance of a list's vectors from its centre.
+    """
 
     centres: np.ndarray
     rotation: np.ndarray
     longest: float
     probes: int = 1
+    spread: np.ndarray | None = None
 
     def lift(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         """Rotated vectors with the dimension that turns inner products into distances.
@@ -42,9 +46,28 @@ class ListIndex:
             extra = np.sqrt(np.maximum(self.longest**2 - size**2, 0.0))
         return np.column_stack([vectors, extra]) @ self.rotation
 
+    def lists_for(self, queries: np.ndarray, held: np.ndarray, count: int) -> list[np.ndarray]:
+        """The lists that each lifted query looks into, given how many vectors each list holds.
+
+        The nearest lists are taken until they hold four times ``count`` vectors,
+        and ``probes`` at least.  Their usual distance from the query is the bar:
+        every other list that is likely to hold a closer vector is taken as well.
+        """
+        order = _nearest(queries, self.centres, len(self.centres))
+        distance = (queries**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * queries @ self.centres.T
+        distance = np.take_along_axis(np.maximum(distance, 0.0), order, axis=1)
+        spread = self.spread[order]
+        enough = np.minimum((np.cumsum(held[order], axis=1) < 4 * count).sum(axis=1), len(self.centres) - 1)[:, None]
+        usual = distance + spread
+        bar = np.take_along_axis(np.maximum.accumulate(usual, axis=1), enough, axis=1)
+        # squared distances within a list vary with the direction and with the distance from its centre
+        closest = usual - 3 * np.sqrt((4 * distance * spread + 2 * spread**2) / queries.shape[1])
+        taken = (np.arange(len(self.centres)) < np.maximum(enough + 1, self.probes)) | (closest < bar)
+        return [lists[own].astype(np.int32) for lists, own in zip(order, taken, strict=True)]
+
 
 def train_index(sample: np.ndarray, longest: float, lists: int, count: int, reach: float, rounds: int = 12) -> ListIndex:
-    """Find the centres by k-means on a sample, and how many lists a query needs.
+    """Find the centres by k-means on a sample, and how many lists a query needs at least.
 
     Queries from the sample are compared with all of it.  The nearest lists that
     hold a share ``reach`` of their ``count`` neighbours are enough; among more
@@ -66,7 +89,10 @@ def train_index(sample: np.ndarray, longest: float, lists: int, count: int, reac
     vectors = np.unique(sample, axis=0)
     asked = vectors[rng.permutation(len(vectors))[:300]]
     neighbours = np.argsort(-(asked @ vectors.T), axis=1)[:, 1 : count + 1]
-    home = _nearest(index.lift(vectors, query=False), centres, 1)[:, 0]
+    lifted = index.lift(vectors, query=False)
+    home = _nearest(lifted, centres, 1)[:, 0]
+    off = ((lifted - centres[home]) ** 2).sum(axis=1)
+    index.spread = np.bincount(home, off, minlength=len(centres)) / np.maximum(np.bincount(home, minlength=len(centres)), 1)
     order = np.argsort(_nearest(index.lift(asked, query=True), centres, len(centres)), axis=1)
     places = np.take_along_axis(order, home[neighbours], axis=1)
     index.probes = int(np.quantile(places, reach)) + 1 if places.size else len(centres)
@@ -133,7 +159,8 @@ def nearest_vectors(
 
     Centres are trained on about ``sample`` vectors; every vector is indexed.  A
     query looks into as many lists as hold a share ``reach`` of the neighbours
-    in that sample.
+    in that sample, and into more if these hold few vectors or others may hold
+    closer ones.
     Lists are cut into parts of about ``per_task`` vectors, however large they
     are, and so are the queries that look into them.
     """
@@ -158,16 +185,20 @@ def nearest_vectors(
         drawn = base.select("embedding").limit(lists).toPandas()
     index = train_index(np.stack(drawn["embedding"].to_numpy()), float(np.sqrt(common["longest"])), lists, count, reach)
 
-    def lists_of(number: int, query: bool) -> Column:
-        @F.pandas_udf("array<int>")
-        def place(embedding: pd.Series) -> pd.Series:
-            points = index.lift(np.stack(embedding.to_numpy()), query)
-            return pd.Series(list(_nearest(points, index.centres, number).astype(np.int32)))
+    @F.pandas_udf("int")
+    def own_list(embedding: pd.Series) -> pd.Series:
+        return pd.Series(_nearest(index.lift(np.stack(embedding.to_numpy()), query=False), index.centres, 1)[:, 0].astype(np.int32))
+
+    placed = cut_lineage(base.withColumn("list", own_list("embedding")))
+    held_by = np.zeros(len(index.centres), np.int64)
+    for row in placed.groupBy("list").count().collect():
+        held_by[row["list"]] = row["count"]
 
-        return place("embedding")
+    @F.pandas_udf("array<int>")
+    def lists_to_search(embedding: pd.Series) -> pd.Series:
+        return pd.Series(index.lists_for(index.lift(np.stack(embedding.to_numpy()), query=True), held_by, count))
 
-    placed = cut_lineage(base.withColumn("list", lists_of(1, False)[0]))
-    seekers = cut_lineage(asked.withColumn("list", F.explode(lists_of(index.probes, True))))
+    seekers = cut_lineage(asked.withColumn("list", F.explode(lists_to_search("embedding"))))
     parts = cut_lineage(
         placed.groupBy("list").agg(F.ceil(F.count("*") / per_task).cast("int").alias("parts"))
         .join(seekers.groupBy("list").agg(F.ceil(F.count("*") / per_task).cast("int").alias("query_parts")), "list")

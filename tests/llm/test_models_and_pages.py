@@ -125,3 +125,19 @@ def test_nearest_vectors_match_brute_force(spark):
         hits += len(set(best) & set(own.vec_id))
     assert hits >= 0.9 * 20 * 75
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_queries_in_small_groups_find_their_neighbours():
+    r = np.random.default_rng(1)
+    sizes = [330] * 60 + [10] * 20
+    vectors = np.repeat(r.normal(size=(80, 32)), sizes, axis=0) + r.normal(0, 0.15, (20_000, 32))
+    index = vector_search.train_index(vectors, float(np.linalg.norm(vectors, axis=1).max()), 64, 20, 0.97)
+    lifted = index.lift(vectors, query=False)
+    home = vector_search._nearest(lifted, index.centres, 1)[:, 0]
+    held = np.bincount(home, minlength=64)
+    asked = np.arange(19_800, 20_000)
+    looked = index.lists_for(index.lift(vectors[asked], query=True), held, 20)
+    best = np.argsort(-(vectors[asked] @ vectors.T), axis=1)[:, :21]
+    assert min(held[lists].sum() for lists in looked) >= 80
+    assert np.mean([np.isin(home[own], lists).mean() for own, lists in zip(best, looked, strict=True)]) > 0.95
+    assert np.mean([len(lists) for lists in looked]) < 64
