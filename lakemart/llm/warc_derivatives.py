@@ -67,16 +67,32 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(parts)
 
 
+def _decoded(body: bytes, codings: str) -> bytes:
+    """The body without its content codings, the last of which was applied last; raises ValueError for unknown ones."""
+    for coding in reversed([c.strip() for c in codings.lower().split(",")]):
+        if coding in ("", "identity"):
+            continue
+        if coding not in ("gzip", "x-gzip", "deflate"):
+            raise ValueError(f"content coding {coding} is not supported")
+        parts, rest = [], body
+        while rest and (not parts or coding != "deflate" and rest[:2] == b"\x1f\x8b"):  # gzip bodies may have several members
+            stream = zlib.decompressobj(47 if "gzip" in coding else (15 if rest[:1] == b"\x78" else -15))
+            parts.append(stream.decompress(rest) + stream.flush())
+            if not stream.eof:
+                raise ValueError("the compressed body is cut off")
+            rest = stream.unused_data
+        body = b"".join(parts)
+    return body
+
+
 def _text_of(http: dict[str, str], body: bytes) -> tuple[str | None, str]:
     """(plain text, page title); no text for content that is none."""
-    if "chunked" in http.get("transfer-encoding", "").lower():
-        body = _unchunked(body)
-    coding = http.get("content-encoding", "").lower()
-    if coding in ("gzip", "x-gzip", "deflate"):
-        body = zlib.decompress(body, 47 if "gzip" in coding else (15 if body[:1] == b"\x78" else -15))
     kind = http.get("content-type", "text/html").lower()
     if not (kind.startswith("text/") or "html" in kind or "xml" in kind):
         return None, ""
+    if "chunked" in http.get("transfer-encoding", "").lower():
+        body = _unchunked(body)
+    body = _decoded(body, http.get("content-encoding", ""))
     charset = _CHARSET.search(kind)
     try:
         text = body.decode(charset[1] if charset else "utf-8", "replace")
@@ -157,7 +173,7 @@ def derivative_records(responses: DataFrame) -> DataFrame:
 
     ``record`` holds the whole derivative, ready to be written to a WARC file;
     the other columns repeat its fields.  Chunked and compressed bodies are
-    decoded.  A response without text, such as an image, gives a metadata record
+    decoded; a content coding other than gzip and deflate is a problem.  A response without text, such as an image, gives a metadata record
     alone, and an empty body an empty conversion.
 
     A record that is null, broken or no response gives one row that has only

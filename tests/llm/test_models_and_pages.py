@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import zlib
 
 import numpy as np
+import pytest
 
 from lakemart.llm import html_extraction, html_layouts, html_tree, language_id, toxicity, url_filters, vector_search, warc_derivatives
 
@@ -109,6 +112,19 @@ def test_derivatives_refer_to_their_source(spark):
     assert text["block_digest"] == warc_derivatives.digest(b"Text <")
 
 
+def test_compressed_bodies_are_read_whole_or_refused():
+    def record(coding: str, body: bytes) -> bytes:
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/plain\r\nContent-Encoding: {coding}\r\n\r\n".encode() + body
+        return b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\n" + http
+
+    members = gzip.compress(b"one ") + gzip.compress(b"two")
+    for coding, body in (("gzip", members), ("deflate, gzip", gzip.compress(zlib.compress(b"one two"))), ("identity", b"one two")):
+        assert warc_derivatives.derive(record(coding, body))[1]["record"].endswith(b"\r\n\r\none two\r\n\r\n")
+    for coding, body in (("br", b"junk"), ("gzip, br", b"junk"), ("gzip", members[:-9])):
+        with pytest.raises(ValueError):
+            warc_derivatives.derive(record(coding, body))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     r = np.random.default_rng(0)
     vectors = r.normal(size=(1500, 12)) * r.uniform(0.5, 2, (1500, 1))
