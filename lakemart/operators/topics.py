@@ -9,7 +9,6 @@ offset) count once.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Mapping, Sequence
 
@@ -29,6 +28,9 @@ OFFSET_SCHEMA = T.StructType(
     ]
 )
 
+#: The offset state of a consumer: also the number of the run that read up to the offset.
+CONSUMER_SCHEMA = T.StructType([*OFFSET_SCHEMA.fields, T.StructField("run", T.IntegerType(), False)])
+
 
 def distinct_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per message position (redeliveries are exact copies)."""
@@ -40,17 +42,10 @@ def of_topics(messages: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 
 # ------------------------------------------------------------------ offsets
-def offset_state(messages: DataFrame, old_state: DataFrame | None = None) -> DataFrame:
-    """Largest offset per (topic, partition) over the batch and the old state."""
-    batch = messages.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
-    if old_state is not None:
-        batch = batch.unionByName(old_state.select("topic", "partition", "last_offset"))
-        batch = batch.groupBy("topic", "partition").agg(F.max("last_offset").alias("last_offset"))
-    return batch.select(
-        F.col("topic").cast("string"),
-        F.col("partition").cast("int"),
-        F.col("last_offset").cast("bigint"),
-    )
+def offset_state(messages: DataFrame) -> DataFrame:
+    """Largest offset per (topic, partition)."""
+    last = messages.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
+    return last.select(F.col("topic").cast("string"), F.col("partition").cast("int"), F.col("last_offset").cast("bigint"))
 
 
 def with_next_offset(state: DataFrame) -> DataFrame:
@@ -91,13 +86,6 @@ def starting_offsets_json(
     return json.dumps(by_topic, sort_keys=True)
 
 
-def batch_id_of(state_rows: Sequence) -> str:
-    """Deterministic id of a batch, derived from its starting positions, so a
-    retry of the same batch replaces its own output."""
-    parts = sorted(f"{r['topic']}:{r['partition']}:{r['last_offset']}" for r in state_rows)
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16] if parts else "initial"
-
-
 # ------------------------------------------------------------------ decoding
 def utf8_text(data: Column) -> Column:
     """Bytes as text; NULL if they are no valid UTF-8."""
@@ -146,9 +134,9 @@ def message_kind(text: Column) -> Column:
 
 
 def route(messages: DataFrame) -> DataFrame:
-    """(partition, offset, kind, site) for each message of a web-visits log."""
+    """(partition, offset, kind, site, value) for each message of a web-visits log."""
     text = value_text(messages)
-    with_kind = messages.select("partition", "offset", text.alias("_text")).withColumn("kind", message_kind(F.col("_text")))
+    with_kind = messages.select("partition", "offset", "value", text.alias("_text")).withColumn("kind", message_kind(F.col("_text")))
     site = F.coalesce(
         F.get_json_object("_text", "$.idSite"),
         F.get_json_object("_text", "$.idsite"),
@@ -158,7 +146,7 @@ def route(messages: DataFrame) -> DataFrame:
         "offset",
         "kind",
         F.when(F.col("kind") != "invalid", site.try_cast("int")).alias("site"),
-        "_text",
+        "value",
     )
 
 
@@ -229,6 +217,42 @@ def flatten_visits(
     )
 
 
+def site_report(visits: DataFrame, segment: str, lead_goals: Sequence[str]) -> DataFrame:
+    """Per site, day and segment: visits, visitors, returning visits, page views, leads and mean duration.
+
+    Documents of one site and visit are the visit published again; the last message
+    counts.  Actions are counted inside each document, so that no row per action is
+    made and only counts are shuffled.  ``segment`` names the visit field that holds
+    the segment; visits without one are a group of their own."""
+
+    def count(condition) -> Column:
+        return F.coalesce(F.size(F.filter("actionDetails", lambda a: F.coalesce(condition(a), F.lit(False)))), F.lit(0)).cast("bigint")
+
+    views = count(lambda a: a["type"] == "action")
+    leads = count(lambda a: (a["type"] == "goal") & a["goalName"].isin(list(lead_goals)))
+    facts = ["serverDate", "visitorId", "visitorType", "visitDuration", F.col(segment).alias("segment")]
+    last = F.max(F.struct("timestamp", "partition", "offset", *facts, views.alias("views"), leads.alias("leads")))
+    each = visits.groupBy("idSite", "idVisit").agg(last.alias("v")).select(F.col("idSite").cast("int"), F.to_date("v.serverDate").alias("day"), "v.*")
+    keys = ["idSite", "day", "segment"]
+    # per visitor first, which makes the distinct count exact without expanding rows
+    by_visitor = each.groupBy(*keys, "visitorId").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count(F.when(F.col("visitorType") == "returning", 1)).alias("returning_visits"),
+        F.sum("views").alias("page_views"),
+        F.sum("leads").alias("leads"),
+        F.sum("visitDuration").alias("duration"),
+        F.count("visitDuration").alias("timed"),
+    )
+    return by_visitor.groupBy(*keys).agg(
+        F.sum("visits").alias("visits"),
+        F.count("visitorId").alias("visitors"),
+        F.sum("returning_visits").alias("returning_visits"),
+        F.sum("page_views").alias("page_views"),
+        F.sum("leads").alias("leads"),
+        F.try_divide(F.sum("duration"), F.sum("timed")).alias("avg_duration"),
+    )
+
+
 def parse_long_date(text: Column) -> Column:
     """'Monday, July 3, 2023' -> 2023-07-03; NULL when it does not parse."""
     no_weekday = F.regexp_replace(text, r"^[^,]*, ", "")

@@ -1,11 +1,10 @@
 """Topic jobs: consume feeds into a raw table, curate them, and read the
 web-visit documents that the analytics producer publishes.
 
-The raw consumer commits in this order: data (partition-overwritten under a
-batch id derived from the starting positions, so a retry replaces only its
-own batch), then the quarantine side table, then the offset state.  A crash
-between the data and state writes is repaired by the retry, which sees the
-same starting positions and rewrites the same batch.
+A consumer commits in this order: data (as the partition of its run, so a retry
+replaces only its own messages), then side tables, then the offset state, which is
+switched in one step.  A stop at any point is repaired by the retry: it sees the
+same starting positions and writes the same run again.
 """
 
 from __future__ import annotations
@@ -15,18 +14,23 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions import avro
 from lakemart.operators import nested, topics
-from lakemart.operators.relational import Order, rows_missing_from, top1_per_key
-from lakemart.plans.common import observed, utc, write_counted
+from lakemart.operators.relational import Order, top1_per_key
+from lakemart.operators.web import DEFAULT_SITE
+from lakemart.plans.api import CURSOR_SCHEMA
+from lakemart.plans.common import observed, run_table_job, utc
 from lakemart.session import read_input, scratch_path, table_path
-from lakemart.sinks.tables import table_exists, write_table
+from lakemart.sinks.tables import write_table
+from lakemart.sources.topics import FrameLog, MessageLog
 from lakemart.state.audit import now_utc
-from lakemart.state.bucketed import BUCKET, BucketedTable, bucket_count
+from lakemart.state.keyed import Change, KeyedTables
+from lakemart.state.switched import StateTable
 
 RUN_CLOCK = utc(2025, 7, 1)
 ORDER = ("timestamp", "partition", "offset")
@@ -34,13 +38,16 @@ ORDER = ("timestamp", "partition", "offset")
 
 @dataclass(frozen=True)
 class Feed:
-    """A curated feed: its topic, registry subject, root table and followed fields."""
+    """A curated feed: its topic, registry subject, root table and followed fields.
+
+    ``person`` is the record's field that names a person, whose rows may have to be erased."""
 
     name: str
     topic: str
     subject: str
     root: str
     suffixes: tuple[str, ...]
+    person: str | None = None
 
 
 FEEDS = {
@@ -50,6 +57,7 @@ FEEDS = {
         "user-feed-value",
         "users",
         ("affiliations", "email", "role", "permissions", "telephones", "authentication"),
+        person="userId",
     ),
     "organisations": Feed("organisations", "org-feed", "org-feed-value", "organisation", ("addresses",)),
 }
@@ -80,7 +88,49 @@ def latest_schema(schema_versions: DataFrame, subject: str) -> dict:
     return json.loads(rows[0]["schema_text"])
 
 
-# ------------------------------------------------------------------ raw consumer
+# ------------------------------------------------------------------ consumers
+RUN = "run"
+
+
+def consume(
+    spark: SparkSession,
+    log: MessageLog,
+    table: str,
+    offsets: StateTable,
+    shape: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], None] = lambda written: None,
+) -> DataFrame | None:
+    """Append every message that no earlier run read to ``table``, as ``shape`` returns it.
+
+    Each known partition goes on after its stored offset, or at the earliest message
+    left if that one has expired; a partition without a stored offset starts at its
+    earliest message.  ``shape`` must keep topic, partition and offset.  ``finish``
+    gets the rows as written and runs before the offsets are stored.  Returns these
+    rows, or None if there was nothing new; then nothing is stored.
+    """
+    known = offsets.rows()
+    state = offsets.read() if known else None
+    run = 1 + max((row[RUN] for row in known), default=0)
+    fresh = topics.after_offsets(topics.distinct_messages(log.read(spark, known)), state)
+    obs = Observation()
+    rows = shape(fresh).withColumn(RUN, F.lit(run))
+    write_table(rows.observe(obs, F.count(F.lit(1)).alias("n")), table, "overwrite_partitions", [RUN], rebalance=False)
+    if not observed(obs, "n", rows, lambda d: d.count()):
+        return None
+    written = spark.read.parquet(table).where(F.col(RUN) == run)
+    finish(written)
+    read = topics.offset_state(written).collect()
+    moved = {(r["topic"], r["partition"]) for r in read}
+    kept = [tuple(r) for r in known if (r["topic"], r["partition"]) not in moved]
+    offsets.save([*kept, *((*r, run) for r in read)])
+    return written.drop(RUN)
+
+
+def offset_store(spark: SparkSession, path: str) -> StateTable:
+    """The last offset read of each topic partition, and the run that read it."""
+    return StateTable(spark, path, topics.CONSUMER_SCHEMA)
+
+
 @dataclass(frozen=True)
 class ConsumerPaths:
     raw: str
@@ -96,46 +146,39 @@ class ConsumerPaths:
         )
 
 
-def _stored_offsets(spark: SparkSession, path: str) -> list:
-    if not table_exists(spark, path):
-        return []
-    return spark.read.schema(topics.OFFSET_SCHEMA).parquet(path).collect()
-
-
 def consume_to_raw(
     spark: SparkSession,
-    messages: DataFrame,
+    messages: DataFrame | MessageLog,
     schema_versions: DataFrame,
     paths: ConsumerPaths,
     topic_names: Sequence[str] = FEED_TOPICS,
     clock: Callable[[], dt.datetime] = now_utc,
 ) -> DataFrame | None:
-    """Consume new messages of ``topic_names`` into the raw table.
+    """Consume new messages of ``topic_names`` into the raw table; undecodable ones go to the quarantine as well.
 
     Returns the batch as written, or None when there was nothing new (then
     nothing is written).
     """
-    old_rows = _stored_offsets(spark, paths.offsets)
-    old_state = spark.createDataFrame(old_rows, topics.OFFSET_SCHEMA) if old_rows else None
-    fresh = topics.after_offsets(topics.distinct_messages(topics.of_topics(messages, topic_names)), old_state)
-    batch_id = topics.batch_id_of(old_rows)
-    decoded = topics.decode_messages(fresh, registry_snapshot(schema_versions), clock()).withColumn(
-        "batch_id", F.lit(batch_id)
-    )
-    # counted while writing: an empty batch writes no partition and no state
-    obs = Observation()
-    write_table(
-        decoded.observe(obs, F.count(F.lit(1)).alias("n")), paths.raw, "overwrite_partitions", ["batch_id"], rebalance=False
-    )
-    if int(observed(obs, "n", decoded, lambda d: d.count())) == 0:
-        return None
-    written = spark.read.parquet(paths.raw).where(F.col("batch_id") == batch_id)
-    write_table(
-        written.where(F.col("status") == "undecodable"), paths.quarantine, "overwrite_partitions", ["batch_id"], rebalance=False
-    )
-    state_rows = topics.offset_state(written, old_state).collect()
-    spark.createDataFrame(state_rows, topics.OFFSET_SCHEMA).coalesce(1).write.mode("overwrite").parquet(paths.offsets)
-    return written.drop("batch_id")
+    log = FrameLog(topics.of_topics(messages, topic_names)) if isinstance(messages, DataFrame) else messages
+    schemas = registry_snapshot(schema_versions)
+
+    def quarantine(written: DataFrame) -> None:
+        bad = written.where(F.col("status") == "undecodable")
+        write_table(bad, paths.quarantine, "overwrite_partitions", [RUN], rebalance=False)
+
+    store = offset_store(spark, paths.offsets)
+    return consume(spark, log, paths.raw, store, lambda fresh: topics.decode_messages(fresh, schemas, clock()), quarantine)
+
+
+def consume_positions(spark: SparkSession, log: MessageLog, root: str) -> DataFrame | None:
+    """Append the position and time of every new message of all topics to a table under ``root``."""
+    store = offset_store(spark, os.path.join(root, "offsets"))
+    return consume(spark, log, os.path.join(root, "messages"), store, lambda fresh: fresh.select(*topics.MESSAGE_KEY, "timestamp"))
+
+
+def consumed_positions(spark: SparkSession, root: str) -> DataFrame:
+    """All messages read so far, with the number of the run that read each."""
+    return spark.read.parquet(os.path.join(root, "messages")).select(*topics.MESSAGE_KEY, "timestamp", F.col(RUN).cast("int").alias(RUN))
 
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,11 +202,9 @@ def topic_to_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def topic_offset_checkpoint(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store and return the offset state after reading every message of the log."""
-    state = topics.offset_state(_messages(spark, source_dir))
-    path = table_path(spark, "state", "topic_offsets")
-    # one row per topic partition
-    spark.createDataFrame(state.collect(), topics.OFFSET_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-    return topics.with_next_offset(spark.read.schema(topics.OFFSET_SCHEMA).parquet(path))
+    state = StateTable(spark, table_path(spark, "state", "topic_offsets"), topics.OFFSET_SCHEMA)
+    state.save(topics.offset_state(_messages(spark, source_dir)).collect())  # one row per topic partition
+    return topics.with_next_offset(state.read())
 
 
 # ------------------------------------------------------------------ curation
@@ -178,38 +219,39 @@ def decoded_feed(raw: DataFrame, schema_versions: DataFrame, f: Feed) -> DataFra
     return parsed.select(*ORDER, avro.convert_logical(F.col("_j"), schema).alias("rec"))
 
 
-def curated_tables(records: DataFrame, f: Feed) -> dict[str, DataFrame]:
-    """Deduplicated flat tables of a feed (latest message per key)."""
-    tables = nested.normalize(records, "rec", f.root, f.suffixes, ORDER)
-    return {name: nested.latest_per_key(t, ORDER) for name, t in tables.items()}
+#: Users whose rows were erased, as digests, with the highest version that was.
+ERASED = "erased"
+
 
+def person_digest(person: Column) -> Column:
+    return F.sha2(person.cast("string").cast("binary"), 256)
 
-CURATED_BUCKETS = 16
 
+def without_erased(records: DataFrame, erased: DataFrame | None, f: Feed) -> DataFrame:
+    """Records of people who weren't erased, or who came back with a higher version since."""
+    if erased is None or f.person is None:
+        return records
+    gone = (person_digest(F.col(f"rec.{f.person}")) == F.col("person")) & (F.col("rec.version") <= F.col("erased_version"))
+    return records.join(erased, gone, "left_anti")
 
-def append_new(
-    spark: SparkSession, table: DataFrame, path: str, stamp: dt.datetime, buckets: int = CURATED_BUCKETS
-) -> int:
-    """Append the rows the target lacks (compared without the load stamp).
 
-    The target is stored in ``buckets`` partitions by a hash of the table's
-    key, so the comparison reads only the buckets the batch's rows fall in,
-    not the whole table."""
-    key = nested.dedupe_key(table.columns)
-    buckets = bucket_count(spark, path, buckets)
-    rows = table.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int"))
-    target = None
-    if table_exists(spark, path):
-        touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        target = spark.read.parquet(path).where(F.col(BUCKET).isin(touched)).drop("loaded_at")
-    new = rows_missing_from(rows, target)
-    stamped = new.withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
-    return write_counted(stamped, path, "append", [BUCKET])
+def curated_changes(records: DataFrame, f: Feed, stamp: dt.datetime | None = None) -> dict[str, Change]:
+    """What the records change in each table of a feed.
 
+    A table has one row per key, that of the latest message, whatever run brought
+    it.  A message that is read again keeps its first load stamp.  The rows of one
+    root record lie in the same bucket of every table."""
+    changes = {}
+    for name, table in nested.normalize(records, "rec", f.root, f.suffixes, ORDER).items():
+        key = nested.dedupe_key([c for c in table.columns if c not in ORDER])
+        rows = table if stamp is None else table.withColumn("loaded_at", F.lit(stamp).cast("timestamp"))
+        changes[name] = Change(rows, key[:1], lambda both, key=key: nested.latest_rows(both, ORDER, key))
+    return changes
 
-def curated_table(spark: SparkSession, path: str) -> DataFrame:
-    """A curated table as readers see it (without its storage bucket)."""
-    return spark.read.parquet(path).drop(BUCKET)
+
+def curated_table(tables: KeyedTables, name: str) -> DataFrame:
+    """A curated table as readers see it, without the columns that order its messages."""
+    return tables.read(name).drop(*ORDER)
 
 
 def curate_feed(
@@ -219,47 +261,41 @@ def curate_feed(
     schema_versions: DataFrame,
     root: str,
     clock: Callable[[], dt.datetime] = now_utc,
-) -> dict[str, str]:
-    """Write every table of a feed under ``root``; returns table -> path."""
+) -> KeyedTables:
+    """Merge the raw rows into every table of a feed under ``root``, all in one step."""
     f = feed(feed_name)
+    tables = KeyedTables(spark, root)
     # parsed once and read by every table of the feed, then released
-    records = decoded_feed(raw, schema_versions, f).persist()
-    stamp = clock()
-    out = {}
+    records = without_erased(decoded_feed(raw, schema_versions, f), tables.read(ERASED), f).persist()
     try:
-        for name, table in curated_tables(records, f).items():
-            path = os.path.join(root, name)
-            append_new(spark, table, path, stamp)
-            out[name] = path
+        tables.merge(curated_changes(records, f, clock()))
     finally:
         records.unpersist()
-    return out
+    return tables
 
 
-def _raw_all(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def raw_feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw table of both feeds, decoded once and stored (every curated
     table reads the stored rows instead of decoding again)."""
     sv = read_input(spark, source_dir, "schema_versions")
     paths = ConsumerPaths.under(scratch_path(spark, "feed-raw"))
     consume_to_raw(spark, _messages(spark, source_dir), sv, paths, clock=lambda: RUN_CLOCK)
-    return spark.read.parquet(paths.raw).drop("batch_id"), sv
+    return spark.read.parquet(paths.raw).drop(RUN), sv
 
 
-def _curated(spark: SparkSession, source_dir: str, feed_name: str) -> dict[str, DataFrame]:
-    raw, sv = _raw_all(spark, source_dir)
-    root = scratch_path(spark, f"curated-{feed_name}")
-    paths = curate_feed(spark, feed_name, raw, sv, root, clock=lambda: RUN_CLOCK)
-    return {name: curated_table(spark, p) for name, p in paths.items()}
+def _curated(spark: SparkSession, source_dir: str, feed_name: str) -> KeyedTables:
+    raw, sv = raw_feeds(spark, source_dir)
+    return curate_feed(spark, feed_name, raw, sv, scratch_path(spark, f"curated-{feed_name}"), clock=lambda: RUN_CLOCK)
 
 
 def raw_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """User feed -> users and its six child tables; returns the users table."""
-    return _curated(spark, source_dir, "users")["users"]
+    return curated_table(_curated(spark, source_dir, "users"), "users")
 
 
 def _curated_table(spark: SparkSession, source_dir: str, feed_name: str, table: str) -> DataFrame:
     """One deduplicated table of a feed, as the curation writes it (without its load stamp)."""
-    raw, sv = _raw_all(spark, source_dir)
+    raw, sv = raw_feeds(spark, source_dir)
     f = feed(feed_name)
     records = decoded_feed(raw, sv, f)
     tables = nested.normalize(records, "rec", f.root, f.suffixes, ORDER)
@@ -276,7 +312,7 @@ def user_affiliation_permissions_table(spark: SparkSession, source_dir: str) ->
 
 def org_feed_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Organisation feed -> organisation and organisation_addresses; returns the root."""
-    return _curated(spark, source_dir, "organisations")["organisation"].drop("loaded_at")
+    return curated_table(_curated(spark, source_dir, "organisations"), "organisation").drop("loaded_at")
 
 
 # ------------------------------------------------------------------ user state
@@ -301,21 +337,19 @@ def current_state_columns(states: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_state(spark: SparkSession, records: DataFrame, target: str, buckets: int = 16) -> DataFrame:
+def merge_user_state(spark: SparkSession, records: DataFrame, root: str) -> DataFrame:
     """Upsert the batch into the current-state table: per user, the newer of the
-    stored row and the batch's best row.  Only the key buckets the batch
-    touches are rewritten, and the merge is idempotent."""
+    stored row and the batch's best row."""
     batch = user_states(records).select("userId", "version", *ORDER, "rec")
-    table = BucketedTable(spark, target, ["userId"], buckets)
-    table.merge(batch, lambda rows: top1_per_key(rows, ["userId"], STATE_ORDER))
-    return table.read()
+    tables = KeyedTables(spark, root)
+    tables.merge({"user_state": Change(batch, ["userId"], lambda rows: top1_per_key(rows, ["userId"], STATE_ORDER))})
+    return tables.read("user_state")
 
 
 def user_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw, sv = _raw_all(spark, source_dir)
+    raw, sv = raw_feeds(spark, source_dir)
     records = decoded_feed(raw, sv, FEEDS["users"])
-    state = merge_user_state(spark, records, scratch_path(spark, "user-state"))
-    return current_state_columns(state)
+    return current_state_columns(merge_user_state(spark, records, scratch_path(spark, "user-state")))
 
 
 def changes_between(records: DataFrame, cutoff: dt.datetime) -> DataFrame:
@@ -330,7 +364,7 @@ def changes_between(records: DataFrame, cutoff: dt.datetime) -> DataFrame:
 
 
 def detect_changes(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw, sv = _raw_all(spark, source_dir)
+    raw, sv = raw_feeds(spark, source_dir)
     return changes_between(decoded_feed(raw, sv, FEEDS["users"]), utc(2025, 4, 1))
 
 
@@ -344,23 +378,27 @@ def _web_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return msgs.dropDuplicates(["partition", "offset"])
 
 
-def route_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Kind and site of each web-visits message; one table per kind, invalid ones quarantined."""
-    routed = topics.route(_web_visits(spark, source_dir))
-    root = scratch_path(spark, "routed-visits")
-    write_table(routed, root, "overwrite", ["kind"])
-    return spark.read.parquet(root).select("partition", "offset", "kind", "site")
+#: Table of each kind of web-visits message.
+ROUTES = {"visit": "visits", "goal": "goals", "dimension": "dimensions", "other": "others", "invalid": "quarantine"}
 
 
-def visit_dimension_names(messages: DataFrame) -> dict[str, str]:
-    """Custom-dimension names as the topic's definitions give them:
-    'dimension<id>' -> name.  Definitions are few (per site and id)."""
-    routed = topics.route(messages).where(F.col("kind") == "dimension")
-    defs = routed.select(
-        F.get_json_object("_text", "$.idcustomdimension").alias("id"),
-        F.get_json_object("_text", "$.name").alias("name"),
-    ).distinct()
-    return {f"dimension{r['id']}": r["name"] for r in defs.collect()}
+def route_to_tables(messages: DataFrame, root: str) -> dict[str, str]:
+    """Write one table per kind of message, and a quarantine of those that are no JSON object; returns kind -> path."""
+    routed = topics.route(messages).select("partition", "offset", "kind", "site", "value").persist()
+    paths = {kind: os.path.join(root, table) for kind, table in ROUTES.items()}
+    try:
+        for kind, path in paths.items():
+            write_table(routed.where(F.col("kind") == kind).drop("kind"), path)
+    finally:
+        routed.unpersist()
+    return paths
+
+
+def route_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kind and site of each web-visits message, read from the table of its kind."""
+    paths = route_to_tables(_web_visits(spark, source_dir), scratch_path(spark, "routed-visits"))
+    parts = [spark.read.parquet(path).select("partition", "offset", F.lit(kind).alias("kind"), "site") for kind, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def flatten_visits(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,6 +406,16 @@ def flatten_visits(spark: SparkSession, source_dir: str) -> DataFrame:
     return topics.flatten_visits(visits, VISIT_DIMENSIONS, ACTION_DIMENSIONS)
 
 
+def web_feed_site_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily KPIs per site and visitor segment from the published visits; overwrites the report table."""
+
+    def build() -> DataFrame:
+        log = topics.of_topics(_messages(spark, source_dir), ["web-visits"])
+        return topics.site_report(topics.visit_documents(log, ["dimension1"]), "dimension1", DEFAULT_SITE.lead_goals)
+
+    return run_table_job(spark, "web_feed_site_report", "web_feed_site_report", build)
+
+
 def parse_long_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     visits = topics.visit_documents(_web_visits(spark, source_dir))
     return visits.select(
@@ -379,10 +427,9 @@ def parse_long_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def api_cursor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-site extraction cursor from the published visits, stored in the state zone."""
-    cursor = topics.site_cursor(topics.visit_documents(_web_visits(spark, source_dir)))
-    path = scratch_path(spark, "api-cursor")
-    write_counted(cursor.coalesce(1), path)
-    return spark.read.parquet(path)
+    cursor = StateTable(spark, table_path(spark, "state", "api_cursor"), CURSOR_SCHEMA)
+    cursor.save(topics.site_cursor(topics.visit_documents(_web_visits(spark, source_dir))).collect())  # one row per site
+    return cursor.read()
 
 
 def extraction_calendar(spark: SparkSession, source_dir: str, run_date: str = "2025-07-01") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.operators import approx, web
+from lakemart.operators.attribution import attribute_leads
 from lakemart.plans.common import run_table_job
 from lakemart.session import read_input
 
@@ -104,6 +105,11 @@ def visitor_profile(spark: SparkSession, source_dir: str, cfg: web.SiteConfig =
     return web.visitor_profile(clean_actions(spark, source_dir, web.PROFILE_COLUMNS), cfg)
 
 
+def lead_attribution(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
+    """Each lead with the search, website, campaign or social visit that brought it, up to 30 days before."""
+    return attribute_leads(_actions(spark, source_dir), cfg=cfg)
+
+
 def clickstream_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily quality report on the raw clickstream, appended to a quality table."""
     return run_table_job(

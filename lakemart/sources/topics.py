@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
+from lakemart.operators.topics import starting_offsets_json
+
 MESSAGE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -52,14 +56,32 @@ def kafka_batch(
     return reader.load()
 
 
-def file_log(spark: SparkSession, path: str) -> DataFrame:
-    """A file-backed message log (Parquet with the Kafka source's columns)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+class MessageLog(Protocol):
+    """A message log that can be read from stored positions on."""
+
+    def read(self, spark: SparkSession, known: Sequence[Row]) -> DataFrame:
+        """Messages after the positions in ``known`` (topic, partition, last_offset); may hold earlier ones too."""
+
+
+@dataclass(frozen=True)
+class FrameLog:
+    """A log in a table with the columns of :data:`MESSAGE_SCHEMA`, such as a file-backed copy of a topic."""
+
+    messages: DataFrame
+
+    def read(self, spark: SparkSession, known: Sequence[Row]) -> DataFrame:
+        return self.messages
+
+
+@dataclass(frozen=True)
+class KafkaLog:
+    """Topics of a broker.  ``partitions`` returns how many partitions each topic has now."""
 
+    bootstrap_servers: str
+    topics: Sequence[str]
+    partitions: Callable[[], Mapping[str, int]]
+    options: Mapping[str, str] = field(default_factory=dict)
 
-def file_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same log read as a stream of its files."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    def read(self, spark: SparkSession, known: Sequence[Row]) -> DataFrame:
+        start = starting_offsets_json(known, self.topics, self.partitions())
+        return kafka_batch(spark, self.bootstrap_servers, self.topics, start, self.options)

@@ -4,7 +4,7 @@
   decoded raw table; a message position stored by an earlier epoch is never
   written again, and a retried epoch replaces its own output.
 * :func:`curation_stream` reads the raw table as a stream and merges each
-  micro-batch into every curated table, stored bucketed by the table's key:
+  micro-batch into every curated table, all in one step:
   a key the table lacks is added, a key seen again keeps the row of the
   latest message, so versions of one key arriving in different batches
   resolve exactly as in the batch job, and the stored tables never grow
@@ -20,9 +20,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators import nested, topics
-from lakemart.plans.topics import FEED_TOPICS, ORDER, decoded_feed, feed
-from lakemart.state.bucketed import BucketedTable
+from lakemart.operators import topics
+from lakemart.plans.topics import ERASED, FEED_TOPICS, curated_changes, curated_table, decoded_feed, feed, without_erased
+from lakemart.state.keyed import KeyedTables
 from lakemart.streaming.incremental import EPOCH, run_available, unseen, write_epoch
 
 RAW_COLUMNS = ["topic", "partition", "offset", "timestamp", "key_text", "schema_id", "status", "value_json", "loaded_at"]
@@ -64,18 +64,14 @@ def raw_table(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.parquet(raw_path).select(*RAW_COLUMNS)
 
 
-def curation_handler(feed_name: str, schema_versions: DataFrame, root: str, buckets: int = 16):
+def curation_handler(feed_name: str, schema_versions: DataFrame, root: str):
     f = feed(feed_name)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        records = decoded_feed(batch, schema_versions, f).persist()
+        tables = KeyedTables(batch.sparkSession, root)
+        records = without_erased(decoded_feed(batch, schema_versions, f), tables.read(ERASED), f).persist()
         try:
-            for name, table in nested.normalize(records, "rec", f.root, f.suffixes, ORDER).items():
-                data_cols = [c for c in table.columns if c not in ORDER]
-                key = nested.dedupe_key(data_cols)
-                target = BucketedTable(spark, os.path.join(root, name), key, buckets)
-                target.merge(table, lambda rows, k=key: nested.latest_rows(rows, ORDER, k))
+            tables.merge(curated_changes(records, f))
         finally:
             records.unpersist()
 
@@ -88,5 +84,4 @@ def curation_stream(raw_stream: DataFrame, feed_name: str, schema_versions: Data
 
 def curated_view(spark: SparkSession, root: str, table: str, loaded_at: dt.datetime) -> DataFrame:
     """A curated table as the batch job writes it (one row per key)."""
-    stored = BucketedTable(spark, os.path.join(root, table), []).read()
-    return stored.drop(*ORDER).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+    return curated_table(KeyedTables(spark, root), table).withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))

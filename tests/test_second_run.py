@@ -8,11 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.operators import star, topics
-from lakemart.operators.relational import desc, top1_per_key
 from lakemart.plans import api, files, ingest
 from lakemart.sources.files import Cast, typed_column
 from lakemart.sources.jdbc import CatalogSource
-from lakemart.state.bucketed import BucketedTable
 
 
 def test_every_append_run_keeps_its_rows(spark, tmp_root):
@@ -43,14 +41,6 @@ def test_cursor_stops_at_a_failed_day(spark):
     assert {tuple(r) for r in api.advance_cursor(old, visits).collect()} == {(1, day(1), 1), (2, day(3), 5)}
 
 
-def test_bucket_count_belongs_to_the_table(spark, tmp_root):
-    keep = lambda rows: top1_per_key(rows, ["k"], [desc("v")])
-    for version, buckets in ((1, 4), (2, 8)):
-        batch = spark.range(50).select(F.col("id").alias("k"), F.lit(version).alias("v"))
-        BucketedTable(spark, f"{tmp_root}/t", ["k"], buckets).merge(batch, keep)
-    assert [tuple(r) for r in BucketedTable(spark, f"{tmp_root}/t", ["k"]).read().groupBy("v").count().collect()] == [(2, 50)]
-
-
 def test_delta_filter_ignores_the_session_time_zone(spark):
     rows = spark.createDataFrame([("2025-01-01T11:00:00Z",), ("2025-01-01T13:00:00Z",)], "t string").select(F.to_timestamp("t").alias("t"))
     rows = spark.createDataFrame(rows.collect(), "t timestamp")

@@ -163,7 +163,7 @@ def test_consumer_resumes_and_skips_seen_messages(spark, tmp_root):
     b2 = topic_jobs.consume_to_raw(spark, more, sv, paths, ["things"])
     assert sorted(r["offset"] for r in b2.collect()) == [3, 4]
     assert spark.read.parquet(paths.raw).count() == 5
-    state = {(r["topic"], r["partition"]): r["last_offset"] for r in spark.read.parquet(paths.offsets).collect()}
+    state = {(r["topic"], r["partition"]): r["last_offset"] for r in topic_jobs.offset_store(spark, paths.offsets).rows()}
     assert state == {("things", 0): 4}
 
 
@@ -175,23 +175,6 @@ def test_starting_offsets_json():
     assert topics.starting_offsets_json([], ["a"]) == "earliest"
 
 
-def test_bucketed_state_merge_is_incremental_and_idempotent(spark, tmp_root):
-    from lakemart.operators.relational import desc, top1_per_key
-    from lakemart.state.bucketed import BucketedTable
-
-    def newest(rows):
-        return top1_per_key(rows, ["k"], [desc("v")])
-
-    table = BucketedTable(spark, f"{tmp_root}/state", ["k"], buckets=4)
-    first = spark.createDataFrame([(f"k{i}", 1) for i in range(20)], "k string, v long")
-    table.merge(first, newest)
-    update = spark.createDataFrame([("k3", 5), ("k7", 0), ("new", 2)], "k string, v long")
-    table.merge(update, newest)
-    table.merge(update, newest)
-    got = {r["k"]: r["v"] for r in table.read().collect()}
-    assert len(got) == 21 and got["k3"] == 5 and got["k7"] == 1 and got["new"] == 2
-
-
 def test_curation_rerun_appends_nothing(spark, small_dir, tmp_root):
     import os
 
@@ -201,14 +184,16 @@ def test_curation_rerun_appends_nothing(spark, small_dir, tmp_root):
     sv = read_input(spark, small_dir, "schema_versions")
     paths = topic_jobs.ConsumerPaths.under(os.path.join(tmp_root, "c"))
     topic_jobs.consume_to_raw(spark, read_input(spark, small_dir, "topic_messages"), sv, paths)
-    raw = spark.read.parquet(paths.raw).drop("batch_id")
+    raw = spark.read.parquet(paths.raw).drop("run")
     root = os.path.join(tmp_root, "curated")
     clock = fixed_clock(dt.datetime(2025, 7, 1))
     first = topic_jobs.curate_feed(spark, "users", raw, sv, root, clock)
-    counts = {n: topic_jobs.curated_table(spark, p).count() for n, p in first.items()}
+    counts = {n: topic_jobs.curated_table(first, n).count() for n in first.names()}
+    stamps = first.read("users").select("loaded_at").distinct().collect()
     topic_jobs.curate_feed(spark, "users", raw, sv, root, fixed_clock(dt.datetime(2025, 7, 2)))
-    assert {n: topic_jobs.curated_table(spark, p).count() for n, p in first.items()} == counts
-    assert set(first) == {
+    assert {n: topic_jobs.curated_table(first, n).count() for n in first.names()} == counts
+    assert first.read("users").select("loaded_at").distinct().collect() == stamps
+    assert set(first.names()) == {
         "users", "users_email", "users_affiliations", "users_affiliations_role",
         "users_affiliations_permissions", "users_telephones", "users_authentication",
     }
