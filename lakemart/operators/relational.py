@@ -180,6 +180,30 @@ def rows_missing_from(batch: DataFrame, target: DataFrame | None, ignore: Sequen
     return kept.select(*batch.columns)
 
 
+def _fits(have: T.DataType, want: T.DataType) -> bool:
+    """Whether every value of one type has a value of the other."""
+    whole = [T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType()]
+    if have == want or isinstance(have, T.NullType):
+        return True
+    if have in whole:
+        return (want in whole and whole.index(have) < whole.index(want)) or (want == T.DoubleType() and have != whole[-1])
+    return (have, want) == (T.FloatType(), T.DoubleType())
+
+
+def union_aligned(target: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows together in the layout of ``target``, columns matched by name.
+
+    Columns that another frame lacks are NULL there, and columns that ``target``
+    lacks are left out.  A column whose type doesn't fit without loss is an error."""
+    for other in others:
+        unfit = [f.name for f in target.schema if f.name in other.columns and not _fits(other.schema[f.name].dataType, f.dataType)]
+        if unfit:
+            raise TypeError(f"columns do not fit the target's types: {', '.join(unfit)}")
+        own = [(F.col(f"`{f.name}`") if f.name in other.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in target.schema]
+        target = target.unionByName(other.select(*own))
+    return target
+
+
 def conform_schema(df: DataFrame, schema: T.StructType, sources: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """``df`` with exactly the columns and types of ``schema``.
 

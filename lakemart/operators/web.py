@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions import rules as R
@@ -585,3 +585,22 @@ def quality_report(actions: DataFrame, known_kinds: tuple[str, ...] = KNOWN_EVEN
         F.sum("null_url_views").cast("bigint").alias("null_url_views"),
     )
     return agg
+
+
+# ---------------------------------------------------------------- service usage over time
+def usage_trend(usage: DataFrame) -> DataFrame:
+    """Per month and service: views, visits, seconds, and the change in views since the calendar month before.
+
+    A month without views counts as 0 for the next one.  The distinct visits are
+    counted in two stages, so no row is expanded."""
+    service = ["service_category", "service_name"]
+    per_visit = usage.groupBy(F.trunc("visit_day", "month").alias("month"), *service, "visit_id").agg(
+        F.count(F.lit(1)).alias("views"), F.sum(F.col("seconds_spent").cast("bigint")).alias("seconds_spent")
+    )
+    monthly = per_visit.groupBy("month", *service).agg(
+        F.sum("views").alias("views"), F.count("visit_id").alias("visits"), F.sum("seconds_spent").alias("seconds_spent")
+    )
+    order = Window.partitionBy(*service).orderBy("month")
+    adjoining = F.lag("month").over(order) == F.add_months("month", -1)
+    before = F.when(adjoining, F.lag("views").over(order)).otherwise(F.lit(0))
+    return monthly.withColumn("views_change", F.col("views") - before)

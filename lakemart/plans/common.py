@@ -13,9 +13,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import table_path
-from lakemart.sinks.tables import write_table
+from lakemart.session import scratch_path, table_path
+from lakemart.sinks.tables import publish_table, write_table
 from lakemart.state.audit import now_utc, run_audited
+from lakemart.state.switched import SwitchedFolder
 
 JOB_AUDIT_TABLE = "job_audit"
 
@@ -61,15 +62,25 @@ def run_table_job(
 ) -> DataFrame:
     """Build, write (``mode``) and audit one table.
 
-    Returns the table read back after an overwrite; after an append, the
-    batch that was appended (a lazy frame over the same inputs)."""
+    An overwrite fills a new folder and then points the catalog table
+    ``<zone>_<target>`` to it, so readers see the old rows or the new ones.  It
+    returns the table read back; an append returns the batch that was appended."""
     path = table_path(spark, zone, target)
     audit = table_path(spark, "audit", JOB_AUDIT_TABLE)
-    built: list[DataFrame] = []
+    written: list[str] = []
 
     def work() -> int:
-        built.append(build())
-        return write_counted(built[0], path, mode, partition_by)
+        if mode != "overwrite":
+            # stored first, so that the batch is computed once
+            written.append(scratch_path(spark, target))
+            n = write_counted(build(), written[0])
+            write_table(spark.read.parquet(written[0]), path, mode, partition_by)
+            return n
+        with SwitchedFolder(spark, path).replacing() as folder:
+            n = write_counted(build(), folder, mode, partition_by)
+        publish_table(spark, catalog_name(zone, target), folder)
+        written.append(folder)
+        return n
 
     run_audited(
         spark,
@@ -80,9 +91,11 @@ def run_table_job(
         clock=clock,
         raise_on_failure=raise_on_failure,
     )
-    if mode == "append":
-        return built[0]
-    return spark.read.parquet(path)
+    return spark.read.parquet(written[0])
+
+
+def catalog_name(zone: str, target: str) -> str:
+    return f"{zone}_{target}"
 
 
 def fixed_clock(value: dt.datetime) -> Callable[[], dt.datetime]:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.operators import checks, entities, star
 from lakemart.operators.relational import asc, desc, rank_within
-from lakemart.plans.common import run_table_job, write_counted
+from lakemart.plans.common import catalog_name, run_table_job, write_counted
 from lakemart.session import read_input, table_path
-from lakemart.sinks.tables import table_exists
+from lakemart.sinks.tables import publish_table, table_exists
 from lakemart.state.audit import run_audited
+from lakemart.state.switched import SwitchedFolder
 
 REGISTRY_TABLES = ("establishments", "accounts", "postal_addresses", "departments")
 DEFAULT_RUN_DATE = "20250531"
@@ -106,29 +107,24 @@ def star_model(
 
     ``finance_table`` names the input with each company's yearly figures; without
     it, or if it is absent, the fact's two measures are NULL."""
-    targets = {
-        "entity": table_path(spark, "curated", "star_dim_entity"),
-        "time": table_path(spark, "curated", "star_dim_time"),
-        "location": table_path(spark, "curated", "star_dim_location"),
-        "fact": table_path(spark, "curated", "star_fact_usage"),
-    }
+    tables = {"entity": "star_dim_entity", "time": "star_dim_time", "location": "star_dim_location", "fact": "star_fact_usage"}
+    model = SwitchedFolder(spark, table_path(spark, "curated", "star_model"))
 
     def work() -> int:
         source_checks(spark, source_dir)
-        frames = _star_frames(spark, source_dir, run_date, finance_table)
-        staged = {}
-        for name, df in frames.items():
-            staged_path = table_path(spark, "work", f"star_{name}_staged")
-            n = write_counted(df, staged_path)
-            if n == 0:
-                raise checks.SourceCheckError(f"star table {name} would be empty")
-            staged[name] = (staged_path, n)
-        for name, (staged_path, _) in staged.items():
-            write_counted(spark.read.parquet(staged_path), targets[name])
-        return staged["fact"][1]
+        counts = {}
+        # the four tables are replaced together
+        with model.replacing() as folder:
+            for name, df in _star_frames(spark, source_dir, run_date, finance_table).items():
+                counts[name] = write_counted(df, os.path.join(folder, name))
+                if counts[name] == 0:
+                    raise checks.SourceCheckError(f"star table {name} would be empty")
+        for name, table in tables.items():
+            publish_table(spark, catalog_name("curated", table), os.path.join(folder, name))
+        return counts["fact"]
 
     run_audited(spark, "star_model", "curated.star_fact_usage", table_path(spark, "audit", "job_audit"), work)
-    return spark.read.parquet(targets["fact"])
+    return spark.read.parquet(os.path.join(model.current(), "fact"))
 
 
 def star_mart(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -3,6 +3,8 @@ partition overwrite and topic publishing."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from lakemart.operators import web
 from lakemart.plans.common import observed, run_table_job
 from lakemart.session import read_input, scratch_path, table_path
 from lakemart.sinks import files as file_sinks
-from lakemart.sinks.tables import table_exists, write_partitions_by_name
+from lakemart.sinks.tables import table_exists, write_partitions_by_name, write_table
 from lakemart.sources import files as file_sources
 
 MAX_MESSAGE_BYTES = 10_000_000
@@ -116,14 +118,19 @@ def topic_messages_of(df: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESSAGE_BYTES) -> int:
+def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESSAGE_BYTES, batch: str | None = None) -> int:
     """Append messages to a file-backed topic log.  Partition is the writing
     task, and its offsets continue after the largest one in the log, so that no
     position is given twice.  One publisher may write to a log at a time.
-    A message of ``max_bytes`` or more fails the write before it commits."""
+    A message of ``max_bytes`` or more fails the write before it commits.
+
+    Publishing a named ``batch`` again replaces its messages."""
     obs = Observation()
     spark = messages.sparkSession
-    last = spark.read.parquet(log_path).agg(F.max("offset")).first()[0] if table_exists(spark, log_path) else None
+    batch = f"batch-{batch or uuid.uuid4().hex}"
+    last = None
+    if table_exists(spark, log_path):
+        last = spark.read.parquet(log_path).where(F.col("batch") != batch).agg(F.max("offset")).first()[0]
     next_offset = 0 if last is None else last + 1
     checked = F.when(
         F.length("value") >= max_bytes, F.raise_error(F.lit(f"message reached the {max_bytes}-byte limit"))
@@ -137,8 +144,9 @@ def publish_to_log(messages: DataFrame, log_path: str, max_bytes: int = MAX_MESS
         "topic",
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
+        F.lit(batch).alias("batch"),
     ).observe(obs, F.count(F.lit(1)).alias("n"))
-    rows.write.mode("append").parquet(log_path)
+    write_table(rows, log_path, "overwrite_partitions", ["batch"], rebalance=False)
     return int(observed(obs, "n", messages, lambda d: d.count()))
 
 
@@ -148,11 +156,3 @@ def topic_publish(spark: SparkSession, source_dir: str, topic: str = "web-action
     log = scratch_path(spark, "topic-log")
     publish_to_log(topic_messages_of(clean, topic), log)
     return spark.read.parquet(log).select("topic", "key", F.decode("value", "UTF-8").alias("value"))
-
-
-def csv_export(spark: SparkSession, df: DataFrame, label: str, **options) -> str:
-    """Write ``df`` as one delimited file under a new scratch folder; returns its folder."""
-    path = scratch_path(spark, label)
-    file_sinks.write_delimited(df, path, single_file=True, **options)
-    return path
-

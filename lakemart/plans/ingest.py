@@ -13,7 +13,8 @@ Commit protocol, per entry:
    derived from (entry, starting mark), so a rerun after a crash replaces
    its own batch instead of adding it twice; the row count and the new mark
    are taken from the rows written (``observe``), never from a second read;
-4. delta batches are also written to a cumulative history table;
+4. delta batches are also written to a cumulative history table, and an entry
+   with merge keys merges its batch into a table of current rows;
 5. after all entries ran: audit rows are appended, marks of succeeded
    entries are stored, and one combined error names the failed entries.
 
@@ -32,17 +33,21 @@ import traceback
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.operators.relational import desc, top1_per_key
 from lakemart.plans.common import observed, utc
 from lakemart.session import read_input, scratch_path
-from lakemart.sinks.tables import check_mode, write_table
+from lakemart.sinks.tables import check_mode, publish_table, write_table
 from lakemart.sources.jdbc import CatalogSource, range_predicates, sql_literal
 from lakemart.state.audit import INGEST_AUDIT_SCHEMA, append_rows, now_utc
+from lakemart.state.keyed import Change, KeyedTables
 from lakemart.state.marks import DEFAULT_MARK, MarkStore
+from lakemart.state.switched import SwitchedFolder
 
 READ_MODES = ("full", "query", "delta", "delta_query")
 BATCH_COLUMN = "ingest_batch"
@@ -52,7 +57,11 @@ DELTA_MARK = utc(2025, 4, 1)
 
 @dataclass(frozen=True)
 class ManifestEntry:
-    """One table to ingest (the 18 settings of a manifest entry)."""
+    """One table to ingest.
+
+    With ``merge_keys``, a delta entry appends its changes to the target and keeps one
+    row per key, that of the largest reference value, in ``<target_table>_current``;
+    ``target_full_name`` then names these current rows in the catalog."""
 
     name: str
     source_table: str | None = None
@@ -74,6 +83,7 @@ class ManifestEntry:
     history_table: str | None = None
     write_mode: str = "overwrite"
     load_column: str = "load_ts"
+    merge_keys: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.ingest_type not in READ_MODES:
@@ -81,6 +91,8 @@ class ManifestEntry:
         check_mode(self.write_mode)
         if self.ingest_type.startswith("delta") and not self.reference_column:
             raise ValueError(f"entry {self.name}: a delta entry needs a reference column")
+        if self.merge_keys and (self.write_mode != "append" or not self.ingest_type.startswith("delta")):
+            raise ValueError(f"entry {self.name}: merge keys need a delta entry that appends")
 
     @property
     def qualified_source(self) -> str | None:
@@ -118,8 +130,9 @@ def load_manifest(
         if only and str(item.get(only[0])) != only[1]:
             continue
         item = dict(item)
-        if "target_partitions" in item and item["target_partitions"] is not None:
-            item["target_partitions"] = tuple(item["target_partitions"])
+        for setting in ("target_partitions", "merge_keys"):
+            if item.get(setting) is not None:
+                item[setting] = tuple(item[setting])
         entries.append(ManifestEntry(**item))
     return entries
 
@@ -211,15 +224,17 @@ def ingest_entry(
             mode, parts = "overwrite_partitions", partitions + [BATCH_COLUMN]
         else:
             mode, parts = entry.write_mode, partitions
-        write_table(
-            stamped.observe(obs, *measures), target, mode, parts or None, entry.target_format, rebalance=bool(partitions)
-        )
+        replaced = SwitchedFolder(spark, target).replacing() if mode == "overwrite" else nullcontext(target)
+        with replaced as target:  # a load that fails halfway leaves the previous copy
+            write_table(
+                stamped.observe(obs, *measures), target, mode, parts or None, entry.target_format, rebalance=bool(partitions)
+            )
         n = int(observed(obs, "n", stamped, lambda d: d.count()))
         new_mark = None
         if entry.reference_column:
             new_mark = observed(obs, "mark", stamped, lambda d: d.agg(F.max(entry.reference_column).cast("timestamp")).first()[0])
-        if entry.target_full_name:
-            register_and_analyze(spark, entry.target_full_name, target, entry.target_format)
+        if entry.target_full_name and not entry.merge_keys:
+            publish_table(spark, entry.target_full_name, target, entry.target_format)
         written = spark.read.format(entry.target_format).load(target)
         if entry.write_mode == "append":
             written = written.where(F.col(BATCH_COLUMN) == bid)
@@ -227,21 +242,21 @@ def ingest_entry(
             hist = f"{lake_root}/{entry.target_database}/{entry.history_table}"
             h = written if BATCH_COLUMN in written.columns else written.withColumn(BATCH_COLUMN, F.lit(bid))
             write_table(h, hist, "overwrite_partitions", partitions + [BATCH_COLUMN], rebalance=bool(partitions))
+        if entry.merge_keys:
+            merge_current(spark, entry, lake_root, written.drop(BATCH_COLUMN))
         return EntryResult(entry, "ok", n, None, time.monotonic() - t0, new_mark, written)
     except Exception as exc:
         err = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         return EntryResult(entry, "failed", None, err, time.monotonic() - t0)
 
 
-def register_and_analyze(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Expose a written target as an external catalog table and refresh its
-    statistics.  Dropping an external table keeps its files, so re-creating it
-    points the name at the newest location."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
-    if any(column.isPartition for column in spark.catalog.listColumns(name)):
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
+def merge_current(spark: SparkSession, entry: ManifestEntry, lake_root: str, batch: DataFrame) -> None:
+    """Keep the newest row per key; merging a batch again changes nothing."""
+    keys, order = list(entry.merge_keys), [desc(entry.reference_column)]
+    tables = KeyedTables(spark, f"{lake_root}/{entry.target_database}/{entry.target_table}_current")
+    tables.merge({entry.target_table: Change(batch, keys, lambda rows: top1_per_key(rows, keys, order))})
+    if entry.target_full_name:
+        tables.publish(entry.target_table, entry.target_full_name)
 
 
 class IngestError(RuntimeError):
@@ -402,13 +417,3 @@ def marks_after_delta_run(spark: SparkSession, source_dir: str, prior: Sequence[
     seed_marks(spark, root, prior)
     _single(spark, catalog_source(spark, source_dir, ["accounts"]), _delta_entry("accounts_delta"), root)
     return MarkStore(spark, f"{root}/state").snapshot_table()
-
-
-def manifest_run(spark: SparkSession, source_dir: str, manifest: str, prior_marks, clock=lambda: RUN_CLOCK) -> DataFrame:
-    """Run a manifest over the lake's tables as the source; return this run's audit rows."""
-    root = scratch_path(spark, "ingest")
-    if prior_marks:
-        seed_marks(spark, root, prior_marks)
-    source = catalog_source(spark, source_dir, ["accounts", "postal_addresses"])
-    audit, _ = ingest_manifest(spark, source, load_manifest(manifest), root, clock=clock, raise_on_failure=False)
-    return audit

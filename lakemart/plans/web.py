@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.operators import approx, web
 from lakemart.operators.attribution import attribute_leads
+from lakemart.operators.relational import union_aligned
 from lakemart.plans.common import run_table_job
 from lakemart.session import read_input
 
@@ -100,6 +101,13 @@ def service_usage_mart(spark: SparkSession, source_dir: str, cfg: web.SiteConfig
     )
 
 
+def service_usage_trend_of(history: DataFrame, current: DataFrame) -> DataFrame:
+    """Monthly use of each service over a backfilled history and the current mart together.
+
+    The history may have an older layout; a column that doesn't fit the mart's type is an error."""
+    return web.usage_trend(union_aligned(current, history))
+
+
 def visitor_profile(spark: SparkSession, source_dir: str, cfg: web.SiteConfig = web.DEFAULT_SITE) -> DataFrame:
     """Per-visitor engagement profile over all history."""
     return web.visitor_profile(clean_actions(spark, source_dir, web.PROFILE_COLUMNS), cfg)

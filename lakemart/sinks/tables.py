@@ -61,10 +61,6 @@ def write_partitions_by_name(df: DataFrame, path: str, target_columns: Sequence[
     write_table(df.select(*target_columns), path, "overwrite_partitions", partition_by)
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists (checked through Hadoop's file system)."""
     jvm = spark.sparkContext._jvm
@@ -73,12 +69,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def refresh_statistics(spark: SparkSession, table_name: str) -> None:
-    """Recompute catalog statistics of a table after a write."""
-    spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS")
+def publish_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
+    """Expose the files at ``path`` as the external catalog table ``name``, with fresh statistics.
 
-
-def save_and_reload(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Write ``df`` and return the written table read back (cuts lineage)."""
-    write_table(df, path, mode, partition_by)
-    return df.sparkSession.read.parquet(path)
+    A table of the same columns is pointed to its new files in one step, so users
+    never miss it.  Otherwise, or if it has partitions, it is created anew; dropping
+    an external table keeps its files."""
+    new = spark.read.format(fmt).load(path).schema
+    known = spark.catalog.tableExists(name)
+    partitioned = known and any(column.isPartition for column in spark.catalog.listColumns(name))
+    if known and not partitioned and [(f.name, f.dataType) for f in spark.table(name).schema] == [(f.name, f.dataType) for f in new]:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")

@@ -121,6 +121,13 @@ class KeyedTables:
         names = self.spark.createDataFrame([(name,) for name in partitions], f"{BUCKET} string")
         return names.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name != BUCKET], BUCKET, F.lit(True).alias(BLANK))
 
+    def publish(self, name: str, view: str) -> None:
+        """Show the table as of the last merge in the catalog as ``view``, in one step."""
+        columns = ", ".join(f"`{column}`" for column in self.read(name).columns)
+        held = ", ".join(f"'{bucket.partition}'" for bucket in self.buckets(name))
+        files = f"parquet.`{os.path.join(self.root, name)}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {files} WHERE {BUCKET} IN ({held}) AND NOT {BLANK}")
+
     def removal(self, name: str, keys: DataFrame) -> Change:
         """The change that removes all rows whose columns are among ``keys``, which has the table's placing columns."""
         empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.read(name).schema.fields if f.name not in keys.columns]

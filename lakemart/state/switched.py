@@ -43,6 +43,11 @@ class SwitchedFolder:
         slot = self._last()[1]
         return os.path.join(self.path, slot) if slot else None
 
+    @property
+    def version(self) -> int:
+        """How often the folder was replaced."""
+        return self._last()[0]
+
     @contextmanager
     def replacing(self) -> Iterator[str]:
         """The folder to write; readers get it when the block ends without an error.
@@ -76,6 +81,11 @@ class StateTable:
         folder = self._folder.current()
         return self.spark.read.schema(self.schema).parquet(folder) if folder else self.spark.createDataFrame([], self.schema)
 
+    @property
+    def version(self) -> int:
+        """How often the table was saved."""
+        return self._folder.version
+
     def rows(self) -> list[Row]:
         return self.read().collect()
 

@@ -6,8 +6,11 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from lakemart.plans import api
 from lakemart.sources import analytics_api as src
+from lakemart.state.switched import StateTable
 
 
 def _pages(root, site, day, records):
@@ -50,10 +53,39 @@ def test_cursor_advances_and_resumes(spark, tmp_root):
     log = os.path.join(tmp_root, "log")
     first = api.extract_to_topic(spark, fetcher, [1], "2025-07-01", cursor, log, start_day="2025-06-29", page_size=2)
     assert first.count() == 4
-    state = spark.read.parquet(cursor).collect()[0]
+    state = StateTable(spark, cursor, api.CURSOR_SCHEMA).rows()[0]
     assert (state["last_day"], state["day_offset"]) == (dt.date(2025, 6, 30), 1)
     # a new visit appears on the cursor day: the next run fetches only it
     _pages(tmp_root, 1, "2025-06-30", [{"idSite": 1, "idVisit": 4}, {"idSite": 1, "idVisit": 5}])
     after = api.extract_to_topic(spark, fetcher, [1], "2025-07-01", cursor, log, start_day="2025-06-29", page_size=2)
     assert after.count() == 5
-    assert spark.read.parquet(cursor).collect()[0]["day_offset"] == 2
+    assert StateTable(spark, cursor, api.CURSOR_SCHEMA).rows()[0]["day_offset"] == 2
+
+
+def test_no_visit_is_published_twice(spark, tmp_root, monkeypatch):
+    """A day fails once, and one run stops before it has stored its cursor."""
+    for day in ("2025-06-28", "2025-06-29", "2025-06-30"):
+        _pages(tmp_root, 1, day, [{"idSite": 1, "idVisit": int(day[-2:]) * 10 + i} for i in range(3)])
+    error = os.path.join(tmp_root, "visits", "site=1", "day=2025-06-29", "error.json")
+    with open(error, "w", encoding="utf-8") as fh:
+        json.dump({"result": "error", "message": "busy"}, fh)
+    cursor, log = os.path.join(tmp_root, "cursor"), os.path.join(tmp_root, "log")
+
+    def run(run_date="2025-07-01"):
+        found = api.extract_to_topic(spark, src.FolderFetcher(tmp_root), [1], run_date, cursor, log, start_day="2025-06-28", page_size=2)
+        return sorted(json.loads(r["value"])["idVisit"] for r in found.collect())
+
+    assert run() == [280, 281, 282]
+    os.remove(error)
+
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StateTable, "save", stop)
+        with pytest.raises(Stop):
+            run()
+    assert run() == run() == [280, 281, 282, 290, 291, 292, 300, 301, 302]

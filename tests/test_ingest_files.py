@@ -14,6 +14,7 @@ from lakemart.sinks.files import staging_lines, write_delimited
 from lakemart.sinks.tables import write_table
 from lakemart.sources.files import load_strings
 from lakemart.sources.jdbc import CatalogSource, range_predicates
+from lakemart.state.switched import SwitchedFolder
 from lakemart.state.marks import MarkStore
 from tests.helpers import bag
 
@@ -76,7 +77,7 @@ def test_empty_batch_keeps_target_even_in_overwrite(spark, tmp_root):
     ingest.ingest_manifest(spark, CatalogSource({"accounts": acc}), [entry], tmp_root)
     _, res = ingest.ingest_manifest(spark, CatalogSource({"accounts": acc.limit(0)}), [entry], tmp_root)
     assert res[0].status == "empty"
-    assert spark.read.parquet(f"{tmp_root}/crm/acc").count() == acc.count()
+    assert spark.read.parquet(SwitchedFolder(spark, f"{tmp_root}/crm/acc").current()).count() == acc.count()
 
 
 def test_a_failed_entry_does_not_stop_others(spark, tmp_root):

@@ -59,8 +59,7 @@ def test_star_job_with_a_missing_input_fails_without_storing_tables(spark, small
     assert audit.count() == before + 1
     last = audit.where(F.col("job_name") == "star_model").orderBy(F.col("started_at").desc()).first()
     assert last["status"] == "failed" and "postal_addresses" in last["error"]
-    fact = table_path(spark, "curated", "star_fact_usage")
-    if os.path.isdir(fact):
-        assert spark.read.parquet(fact).count() > 0
+    if spark.catalog.tableExists("curated_star_fact_usage"):
+        assert spark.table("curated_star_fact_usage").count() > 0
     report = spark.read.parquet(table_path(spark, "audit", "source_checks"))
     assert report.where((F.col("table_name") == "postal_addresses") & F.col("row_count").isNull()).count() >= 1
