@@ -87,12 +87,16 @@ class KeyedTables:
         self.bucket_rows = bucket_rows
         self.first_depth = first_depth
         self._layout = StateTable(spark, os.path.join(self.root, "layout"), LAYOUT)
+        self._known: tuple[int, dict[str, list[Bucket]]] = (0, {})
 
     def _buckets(self) -> dict[str, list[Bucket]]:
-        tables: dict[str, list[Bucket]] = {}
-        for row in self._layout.rows():
-            tables.setdefault(row["name"], []).append(Bucket(row["depth"], row["bits"], row["slot"], row["n_rows"]))
-        return tables
+        version = self._layout.version
+        if self._known[0] != version:  # read once per merge
+            tables: dict[str, list[Bucket]] = {}
+            for row in self._layout.rows():
+                tables.setdefault(row["name"], []).append(Bucket(row["depth"], row["bits"], row["slot"], row["n_rows"]))
+            self._known = (version, tables)
+        return dict(self._known[1])
 
     def names(self) -> list[str]:
         return sorted(self._buckets())

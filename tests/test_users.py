@@ -75,7 +75,7 @@ def test_deleted_users_are_erased_and_stay_away(spark, small_dir, tmp_root, monk
     names = tables.names()
     before = {name: tables.read(name).persist() for name in names}
     newest = before["users"].groupBy("userId").agg(F.max_by("status", "version").alias("status"))
-    deleted = newest.where("status = 'DELETED'").select("userId").persist()
+    deleted = spark.createDataFrame(newest.where("status = 'DELETED'").select("userId").collect(), "userId string")
     assert 0 < deleted.count() < newest.count()
     want = {name: before[name].join(deleted, "userId", "left_anti").count() for name in names}
     sizes = {name: before[name].count() for name in names}
