@@ -219,3 +219,27 @@ def anonymize(df: DataFrame, columns: list[str], salt: str) -> DataFrame:
     for c in columns:
         out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.sha2(F.concat(F.lit(salt), F.col(c)), 256)))
     return out
+
+
+def suppressed_addresses(recipients: DataFrame, deliveries: DataFrame, sends: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Addresses to leave out of the next campaign: someone unsubscribed, or the latest two messages failed.
+
+    An address covers every recipient that any contact record gives it, whatever its
+    case and surrounding spaces.  A message failed if it has an outcome but was never
+    delivered; messages without an outcome are ignored."""
+    address = F.lower(F.trim("email"))
+    contacts = recipients.select(address.alias("address"), "recipient_id").where("address != ''").distinct()
+    links = deliveries.where(F.col("click_type") == 3).select("delivery_id", F.col("tracking_url_id").alias("url_id")).distinct()
+    hits = sends.join(links.withColumn("_leaves", F.lit(True)), ["delivery_id", "url_id"], "left")
+    messages = hits.groupBy("recipient_id", "message_id").agg(
+        F.min("logged_at").alias("at"), F.min(F.when(F.col("_leaves"), F.col("logged_at"))).alias("unsubscribed_at")
+    )
+    messages = messages.join(contacts, "recipient_id").groupBy("address", "message_id").agg(F.min("at").alias("at"), F.min("unsubscribed_at").alias("unsubscribed_at"))
+    outcomes = statuses.where(F.col("failure_reason").isNotNull()).groupBy("message_id").agg((F.min(F.abs("failure_reason")) > 0).alias("failed"))
+    latest = Window.partitionBy("address").orderBy(F.desc("at"), F.desc("message_id"))
+    last_two = messages.join(outcomes, "message_id").withColumn("_place", F.row_number().over(latest)).where(F.col("_place") <= 2)
+    failing = last_two.groupBy("address").agg(F.count_if("failed").alias("_failed")).where(F.col("_failed") == 2).select("address", F.lit(True).alias("failing"))
+    left = messages.groupBy("address").agg(F.min("unsubscribed_at").alias("unsubscribed_at")).where(F.col("unsubscribed_at").isNotNull())
+    covered = contacts.groupBy("address").agg(F.count(F.lit(1)).alias("recipients"))
+    found = left.join(failing, "address", "full").join(covered, "address")
+    return found.select("address", "unsubscribed_at", F.coalesce("failing", F.lit(False)).alias("failing"), "recipients")

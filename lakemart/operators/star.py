@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,3 +170,38 @@ def star_mart(fact: DataFrame, entity_dim: DataFrame, location_dim: DataFrame) -
         "account_code",
         F.when(F.coalesce(F.col("is_group_head"), F.lit(False)), F.lit(1)).otherwise(F.lit(0)).alias("is_group_head"),
     )
+
+
+def portfolio(fact: DataFrame, entity_dim: DataFrame, location_dim: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Companies, customers, revenue and signed loans per region and sub-category, per region, and in total.
+
+    A company counts once in each region where one of its accounts is, or in the
+    region NULL, and once in the total.  Amounts are summed as decimals, so that the
+    order of the rows doesn't matter."""
+    keys = entity_dim.groupBy(F.col("entity_key").alias("fact_key")).agg(F.min_by("sub_category", "siret").alias("sub_category"))
+    active = accounts.where(F.col("account_state") == "A").select("siren", F.lit(1).alias("_active")).distinct()
+    regions = location_dim.where(F.col("region_name").isNotNull()).select(F.col("entity_key").alias("fact_key"), "region_name").distinct()
+    amount = [F.col(c).cast("decimal(30,6)").alias(c) for c in ("avg_revenue", "signed_amount")]
+    companies = fact.select("fact_key", "siren", *amount).join(keys, "fact_key", "left").join(active, "siren", "left")
+    measures = {
+        "companies": F.count(F.lit(1)),
+        "customers": F.count("_active"),
+        "revenue": F.sum("avg_revenue"),
+        "revenue_known": F.count("avg_revenue"),
+        "signed": F.sum("signed_amount"),
+    }
+    cells = companies.join(regions, "fact_key", "left").groupBy("region_name", "sub_category").agg(*[m.alias(name) for name, m in measures.items()])
+    # a company has one sub-category, so a region is the sum of its cells
+    by_region = cells.groupBy("region_name").agg(*[F.sum(name).alias(name) for name in measures])
+    total = companies.agg(*[m.alias(name) for name, m in measures.items()]).where(F.col("companies") > 0)
+    levels = {"cell": cells, "region": by_region, "total": total}
+    nothing = F.lit(None).cast("string")
+    parts = [
+        rows.select(
+            F.lit(level).alias("level"),
+            *[F.col(c) if c in rows.columns else nothing.alias(c) for c in ("region_name", "sub_category")],
+            *[F.col(name).cast("double" if name in ("revenue", "signed") else "bigint").alias(name) for name in measures],
+        )
+        for level, rows in levels.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -36,6 +36,16 @@ def campaign_delivery_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return campaigns.delivery_summary(t["mail_deliveries"], t["mail_sends"], t["mail_statuses"])
 
 
+def mailing_suppression_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail addresses the next campaign must leave out; replaces the suppression table."""
+
+    def build() -> DataFrame:
+        t = _inputs(spark, source_dir)
+        return campaigns.suppressed_addresses(t["mail_recipients"], t["mail_deliveries"], t["mail_sends"], t["mail_statuses"])
+
+    return run_table_job(spark, "mailing_suppression_list", "mailing_suppression", build)
+
+
 def approx_campaign_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct recipients and exact distinct messages per operation.
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.operators import checks, entities, star
 from lakemart.operators.relational import asc, desc, rank_within
 from lakemart.plans.common import catalog_name, run_table_job, write_counted
 from lakemart.session import read_input, table_path
-from lakemart.sinks.tables import publish_table, table_exists
+from lakemart.sinks.tables import publish_table, table_exists, write_table
 from lakemart.state.audit import run_audited
 from lakemart.state.switched import SwitchedFolder
 
@@ -127,6 +128,19 @@ def star_model(
     return spark.read.parquet(os.path.join(model.current(), "fact"))
 
 
+def customer_portfolio_report(
+    spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE, finance_table: str = "finances"
+) -> DataFrame:
+    """Portfolio by region and sub-category, from the stored star tables; replaces the run's period in the report table."""
+    star_model(spark, source_dir, run_date, finance_table)
+    fact, entity, location = (spark.table(catalog_name("curated", f"star_{name}")) for name in ("fact_usage", "dim_entity", "dim_location"))
+    report = star.portfolio(fact, entity, location, _read(spark, source_dir, "accounts"))
+    path, period = table_path(spark, "curated", "customer_portfolio"), star.period_of(run_date).key
+    write_table(report.withColumn("period", F.lit(period)), path, "overwrite_partitions", ["period"], rebalance=False)
+    publish_table(spark, catalog_name("curated", "customer_portfolio"), path)
+    return spark.read.parquet(path).where(F.col("period") == period).drop("period")
+
+
 def star_mart(spark: SparkSession, source_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Flat mart over the star schema, written to its own curated table."""
 

@@ -319,10 +319,14 @@ def org_feed_to_curated(spark: SparkSession, source_dir: str) -> DataFrame:
 STATE_ORDER = [Order("version", True), Order("timestamp", True), Order("partition", True), Order("offset", True)]
 
 
+def current_records(records: DataFrame, key: str) -> DataFrame:
+    """Per value of the record's field ``key``, the record of highest version (ties: latest message)."""
+    flat = records.select(f"rec.{key}", F.col("rec.version").alias("version"), *ORDER, "rec")
+    return top1_per_key(flat, [key], STATE_ORDER)
+
+
 def user_states(records: DataFrame) -> DataFrame:
-    """Per user, the record of highest version (ties: latest message)."""
-    flat = records.select("rec.userId", F.col("rec.version").alias("version"), *ORDER, "rec")
-    return top1_per_key(flat, ["userId"], STATE_ORDER)
+    return current_records(records, "userId")
 
 
 def current_state_columns(states: DataFrame) -> DataFrame:

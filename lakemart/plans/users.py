@@ -11,11 +11,14 @@ from pyspark.sql import types as T
 
 from lakemart.operators.timeline import greatest_so_far, periods
 from lakemart.plans import topics as feeds
+from lakemart.plans.common import run_table_job
 from lakemart.session import cut_lineage, scratch_path, table_path
 from lakemart.state.audit import append_rows, now_utc
 from lakemart.state.keyed import Change, KeyedTables
 
-DELETED = "DELETED"
+ACTIVE, DELETED = "ACTIVE", "DELETED"
+#: Permission scope that lets a user sign for an organisation.
+SIGN = "sign"
 ERASURE_LOG = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -79,3 +82,32 @@ def user_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each user was active, suspended or deleted, for access audits."""
     raw, schema_versions = feeds.raw_feeds(spark, source_dir)
     return status_periods(feeds.decoded_feed(raw, schema_versions, feeds.feed("users")))
+
+
+def access_register(users: DataFrame, organisations: DataFrame) -> DataFrame:
+    """One row per organisation and active user who may act for it now, with roles and scopes.
+
+    Both inputs hold feed records.  Only a user's current record counts, so rights
+    that older versions held are gone."""
+    active = feeds.current_records(users, "userId").where(F.col("rec.status") == ACTIVE)
+    held = active.select("userId", F.explode("rec.affiliations").alias("a")).select("userId", "a.orgId", "a.role.label", "a.permissions.scope")
+    merged = held.groupBy("orgId", "userId").agg(
+        F.array_sort(F.collect_set("label")).alias("roles"),
+        # a user's affiliations with one organisation are few
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("scope")))).alias("scopes"),
+    )
+    names = feeds.current_records(organisations, "orgId").select("orgId", F.col("rec.name").alias("org_name"))
+    return merged.join(names, "orgId", "left").select(
+        "orgId", "userId", "org_name", F.array_join("roles", ",").alias("roles"), F.array_join("scopes", ",").alias("scopes"),
+        F.array_contains("scopes", SIGN).alias("can_sign"),
+    )
+
+
+def organisation_access_register(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who may act for which organisation today; overwrites the register table."""
+
+    def build() -> DataFrame:
+        raw, schema_versions = feeds.raw_feeds(spark, source_dir)
+        return access_register(*(feeds.decoded_feed(raw, schema_versions, feeds.feed(name)) for name in ("users", "organisations")))
+
+    return run_table_job(spark, "organisation_access_register", "organisation_access", build)

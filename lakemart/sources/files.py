@@ -10,16 +10,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of a delimited file holds a line break.
+
+    Then some line has an odd number of quotes, as quotes inside a field are doubled."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def load_strings(
-    spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8", multi_line: bool = True
+    spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8", multi_line: bool | None = None
 ) -> DataFrame:
     """A delimited file with a header, every column a string named as the header.
 
     Leading blanks of each value are removed and trailing blanks kept; empty
     fields, quoted or not, become NULL.  Quoted fields may hold the
-    delimiter, quotes and line breaks.  Where no field holds a line break, pass
-    ``multi_line=False``: a large file is then split over several tasks.
+    delimiter, quotes and line breaks.  A large file is split over several tasks
+    unless a field holds a line break; ``multi_line`` says so, else the file is
+    searched for one first.
     """
+    multi_line = holds_line_breaks(spark, path) if multi_line is None else multi_line
     df = (
         spark.read.option("header", "true")
         .option("sep", sep)
@@ -46,12 +56,13 @@ def load_typed(
     sep: str = ";",
     date_format: str = "dd/MM/yyyy",
     timestamp_format: str = "dd/MM/yyyy HH:mm:ss",
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """A delimited file with a header read with a declared schema; empty fields are NULL.
 
-    ``multi_line=False`` splits large files, if no field holds a line break.
+    ``multi_line`` is that of :func:`load_strings`.
     """
+    multi_line = holds_line_breaks(spark, path) if multi_line is None else multi_line
     return (
         spark.read.option("header", "true")
         .option("sep", sep)
