@@ -13,6 +13,12 @@ _NAMES = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements whose content is no page text.
 HIDDEN = frozenset("script style title noscript template svg math iframe object textarea select button canvas audio video".split())
+#: Of these, the ones that a browser reads to the end of the page if they are never closed.
+UNENDING = frozenset(("script", "style"))
+#: Where an unclosed one of the others ends.
+_BLOCK = re.compile(
+    r"</?(?:address|article|aside|blockquote|body|div|dl|figure|footer|form|h[1-6]|header|hr|html|main|nav|ol|p|pre|section|table|td|tr|ul|li)\b", re.I
+)
 #: Elements that stay within a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
@@ -76,7 +82,11 @@ def read_page(html: str) -> Page:
         if tag in HIDDEN:
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                if not end and tag not in UNENDING:
+                    end = _BLOCK.search(html, at)
+                    at = end.start() if end else len(html)
+                else:
+                    at = end.end() if end else len(html)
         elif tag in INLINE:
             links = max(0, links + (-1 if closing else 1)) if tag == "a" else links
         elif tag in VOID:
