@@ -60,10 +60,33 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(url_host(url), F.when(rest == "", "/").otherwise(rest)))
 
 
+def absolute(target: Column, url: Column) -> Column:
+    """A link's target as a whole address, resolved against the page's own; null for other schemes such as mailto."""
+    target = F.regexp_replace(target, "&(?:amp|#38|#x26);", "&")
+    home = F.concat(F.lit("http://"), url_host(url))
+    own = url_path(url)
+    folder = F.regexp_replace(own, "[^/]*$", "")
+    path = F.concat(F.when(folder == "", "/").otherwise(folder), F.regexp_extract(target, r"^([^?#]*)", 1))
+    # "." and ".." steps of a relative path
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    return (
+        F.when(target.contains("://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.startswith("/"), F.concat(home, target))
+        .when(target.startswith("?"), F.concat(home, own, target))
+        .when(target.startswith("#") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .otherwise(F.concat(home, F.array_join(steps, "/"), F.regexp_extract(target, r"^[^?#]*(.*)", 1)))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(a, b)`` addresses joined by a page's canonical link or by its redirect (meta refresh).
 
-    Targets may be whole addresses, or start with ``//`` or ``/``; others are ignored.
+    Relative targets are resolved against the page's address.
     """
     tags = {
         "canonical": r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)",
@@ -71,12 +94,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     }
     targets = F.array(*[F.when(F.col("html").rlike(f"(?i){word}"), F.regexp_extract("html", tag, 1)) for word, tag in tags.items()])
     found = pages.select("url", F.explode(targets).alias("target")).where("target != ''")
-    whole = (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), F.col("target")))
-        .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), F.col("target")))
-    )
-    return found.select(address(F.col("url")).alias("a"), address(whole).alias("b")).where("a != b")
+    return found.select(address(F.col("url")).alias("a"), address(absolute(F.col("target"), F.col("url"))).alias("b")).where("a != b")
 
 
 def judged_pages(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
