@@ -8,7 +8,6 @@ classifier is, wins; a small lead over the next one marks the text as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,12 +21,16 @@ from lakemart.session import read_input
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 12
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII without letters becomes a space, A-Z becomes a-z, other bytes stay.
 _PLAIN = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 _BLOCK = 1 << 20
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; number signs such as a half or a circled two are none."""
+    return any(map(str.isalpha, text))
+
+
 def _ngram_vector(text: str) -> np.ndarray:
     """Hashed counts of a text's byte pairs and triples, as a vector of length one."""
     data = text.encode("utf-8", "replace").translate(_PLAIN)
@@ -96,7 +99,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, lead: floa
     for batch in batches:
         found = []
         for text in batch.column("text").to_pylist():
-            if not text or not model.languages or not _LETTER.search(text):
+            if not text or not model.languages or not has_letter(text):
                 found.append((UNKNOWN, 0.0, True))
                 continue
             chance = model.scores(_ngram_vector(text)[None])[0]
@@ -119,7 +122,7 @@ def train_language_model(docs: DataFrame, per_language: int = 600) -> LanguageMo
     """Fit on about ``per_language`` texts of each ``lang`` among the documents that are not held out."""
     known = docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = balanced_sample(known.select("text", "lang"), "lang", per_language, ["text", "lang"])
-    sample = sample[sample["text"].map(lambda t: bool(_LETTER.search(t))).astype(bool)]
+    sample = sample[sample["text"].map(has_letter).astype(bool)]
     return fit_languages(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -151,7 +154,7 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 judged = next(_predict(iter([batch.select(["text"])]), model, 0.0))
                 known = [lang != UNKNOWN for lang in judged.column("lang_pred").to_pylist()]
             else:
-                known = [bool(_LETTER.search(t or "")) for t in batch.column("text").to_pylist()]
+                known = [has_letter(t or "") for t in batch.column("text").to_pylist()]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
