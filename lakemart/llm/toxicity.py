@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.language_id import held_out
-from lakemart.llm.samples import balanced_sample
+from lakemart.llm.samples import sampled_ids
 from lakemart.llm.shingles import word_hashes
 from lakemart.session import read_input
 
@@ -90,7 +90,7 @@ def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps
     texts_with = np.bincount(column, minlength=buckets)[column]
     toxic = np.asarray(labels) == 1
     shares = [np.bincount(column[own[row]], minlength=buckets) / own.sum() for own in (toxic, ~toxic)]
-    apart = (np.maximum(*shares) >= 1.5 * np.minimum(*shares))[column]
+    apart = (np.maximum(*shares) >= 3 * np.minimum(*shares))[column]
     telling = (texts_with >= min(3, len(texts) // 2)) & (apart | (texts_with <= max(0.15 * len(texts), 3)))
     row, column, value = row[telling], column[telling], value[telling]
     used, column = np.unique(column, return_inverse=True)
@@ -135,8 +135,10 @@ def _score(batches: Iterator[pa.RecordBatch], model: ToxicityModel, threshold: f
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> ToxicityModel:
     """Fit on about ``per_label`` toxic and as many other labelled documents that are not held out."""
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.where(~held_out(F.col("doc_id"), 3, 1) & F.col("text").isNotNull()).select("doc_id", "text").join(known, "doc_id")
-    sample = balanced_sample(rows.select("text", "toxic"), "toxic", per_label, ["text", "toxic"])
+    own = docs.where(~held_out(F.col("doc_id"), 3, 1) & F.col("text").isNotNull()).select("doc_id", "text")
+    # chosen by ids and hashes, so that only the texts of the sample are moved
+    chosen = sampled_ids(own.select("doc_id", F.xxhash64("text").alias("hash")).join(known, "doc_id"), "toxic", per_label)
+    sample = own.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.min("toxic").alias("toxic")).toPandas().sort_values("text", ignore_index=True)
     return fit_toxicity(sample["text"].tolist(), [int(t) for t in sample["toxic"]])
 
 
