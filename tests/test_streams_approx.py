@@ -154,13 +154,15 @@ def test_curation_stream_over_several_batches_equals_batch(spark, small_dir, tmp
     sv = read_input(spark, small_dir, "schema_versions")
     paths = topic_jobs.ConsumerPaths.under(os.path.join(tmp_root, "consumer"))
     topic_jobs.consume_to_raw(spark, read_input(spark, small_dir, "topic_messages"), sv, paths)
-    raw = spark.read.parquet(paths.raw).drop("batch_id")
+    raw = spark.read.parquet(paths.raw).drop("run")
     log = os.path.join(tmp_root, "rawlog")
     _split_log(raw, log, "offset", 3, 1, 3)
     curated = os.path.join(tmp_root, "curated")
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(os.path.join(log, "*"))
     feeds.curation_stream(stream, "users", sv, curated)
-    batch = topic_jobs.curated_tables(topic_jobs.decoded_feed(raw, sv, topic_jobs.FEEDS["users"]), topic_jobs.FEEDS["users"])
-    for name, table in batch.items():
+    batch = topic_jobs.curate_feed(spark, "users", raw, sv, os.path.join(tmp_root, "batch"))
+    assert len(batch.names()) == 7
+    for name in batch.names():
+        table = topic_jobs.curated_table(batch, name).drop("loaded_at")
         streamed = feeds.curated_view(spark, curated, name, topic_jobs.RUN_CLOCK).drop("loaded_at")
         assert bag(streamed.select(*table.columns).collect()) == bag(table.collect()), name
