@@ -85,13 +85,18 @@ def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps
         rows.append(np.full(len(ids), row, np.int32))
         columns.append(ids.astype(np.int32))
         values.append((counts / max(counts.sum(), 1)).astype(np.float32))
-    row, column, value = np.concatenate(rows), np.concatenate(columns), np.concatenate(values)
-    del rows, columns, values
-    texts_with = np.bincount(column, minlength=buckets)[column]
+    # one after the other, as each is large
+    row = np.concatenate(rows)
+    del rows
+    column = np.concatenate(columns)
+    del columns
+    value = np.concatenate(values)
+    del values
+    texts_with = np.bincount(column, minlength=buckets)
     toxic = np.asarray(labels) == 1
     shares = [np.bincount(column[own[row]], minlength=buckets) / own.sum() for own in (toxic, ~toxic)]
-    apart = (np.maximum(*shares) >= 3 * np.minimum(*shares))[column]
-    telling = (texts_with >= min(3, len(texts) // 2)) & (apart | (texts_with <= max(0.15 * len(texts), 3)))
+    apart = np.maximum(*shares) >= 3 * np.minimum(*shares)
+    telling = ((texts_with >= min(3, len(texts) // 2)) & (apart | (texts_with <= max(0.15 * len(texts), 3))))[column]
     row, column, value = row[telling], column[telling], value[telling]
     used, column = np.unique(column, return_inverse=True)
     target = np.eye(2)[labels]
