@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 LAKE_DIR_CONF = "lakemart.lake.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 LOCAL_CHECKPOINT_CONF = "lakemart.checkpoint.dir"
+#: Spark's setting to remove an action's shuffle files when it ends.
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -82,6 +84,16 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+
+    Nothing reads the shuffle files behind it afterwards, so Spark may remove
+    them at once; otherwise a job of many steps keeps those of all its steps.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
