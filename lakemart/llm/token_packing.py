@@ -10,6 +10,7 @@ is left at a partition's end fills sequences whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -86,44 +87,90 @@ def curve_places(texts: pd.Series) -> pd.Series:
     return pd.Series(np.where([len(t) > 0 for t in data], np.concatenate(keys).astype(np.int64), -1))
 
 
+class _Numbers(dict):
+    """A number for every word, given at its first lookup."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+
 class WordTokenizer:
-    """Token ids of texts, with the ids of each word looked up only once.
+    """Token ids of texts, with the ids of each word worked out only once.
 
-    For tokenizers that never join characters across white space.
+    For tokenizers that never join characters across white space.  A word costs
+    one lookup of its number; the ids are then gathered for many texts at a time.
     """
 
     #: Characters that Python's ``split`` takes for white space, but a tokenizer doesn't.
-    _NOT_BLANK = "\x1c\x1d\x1e\x1f"
+    _NOT_BLANK = re.compile("[\x1c-\x1f]")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses all cores
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, new: list[str]) -> None:
-        for at in range(0, len(new), 1000):
-            part = new[at : at + 1000]
-            found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, np.uint32)
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))
-            for i, word in enumerate(part):
-                self._known[word] = ids[ends[i] : ends[i + 1]].tobytes()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers = _Numbers()
+        self._ids = np.zeros(0, np.uint32)
+        self._starts, self._ends = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where those of each word end."""
+        # letters alone mostly stay one word, and such words are read faster as one text
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False) if words[0].isalpha() else None
+        places = np.array(found.word_ids if found else [], np.int64)
+        if not len(places) or places[-1] + 1 != len(words):
+            found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            places = np.array(found.word_ids, np.int64)
+        return np.array(found.ids, np.uint32), np.searchsorted(places, np.arange(1, len(words) + 1))
+
+    def _learn(self) -> None:
+        """Append the ids of the new words; word ``n`` has those from ``_starts[n]`` to ``_ends[n]``."""
+        new, self._numbers.new = self._numbers.new, []
+        known = len(self._numbers) - len(new)
+        ids, total = [self._ids], len(self._ids)
+        starts, ends = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
+        letters = np.array([word.isalpha() for word in new], bool)
+        for group in (np.flatnonzero(letters), np.flatnonzero(~letters)):
+            for at in range(0, len(group), 1000):
+                part = group[at : at + 1000]
+                found, stops = self._word_ids([new[i] for i in part])
+                ids.append(found)
+                starts[part] = total + np.concatenate([[0], stops[:-1]])
+                ends[part] = total + stops
+                total += len(found)
+        if new:
+            self._ids = np.concatenate(ids)
+            self._starts = np.concatenate([self._starts[:known], starts])
+            self._ends = np.concatenate([self._ends[:known], ends])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
-        split = [None if any(c in text for c in self._NOT_BLANK) else text.split() for text in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        new = {word for words in split if words for word in words if word not in self._known}
-        self._learn(sorted(new))
-        return [
-            np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            if words is None
-            else np.frombuffer(b"".join([self._known[word] for word in words]), np.uint32)
-            for text, words in zip(texts, split, strict=True)
-        ]
+        if len(self._numbers) > _REMEMBERED:
+            self._forget()
+        odd = {i for i, text in enumerate(texts) if self._NOT_BLANK.search(text)}
+        number = self._numbers.__getitem__
+        words = [np.fromiter(map(number, () if i in odd else text.split()), np.int64) for i, text in enumerate(texts)]
+        self._learn()
+        if not texts:
+            return []
+        every = np.concatenate(words)
+        first = self._starts[every]
+        sizes = self._ends[every] - first
+        stops = np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+        ids = self._ids[np.repeat(first - stops[:-1], sizes) + np.arange(stops[-1])]
+        parts = np.split(ids, stops[np.cumsum([len(w) for w in words])[:-1]])
+        for i in odd:
+            parts[i] = np.array(self._tokenizer.encode(texts[i], add_special_tokens=False).ids, np.uint32)
+        return parts
 
 
 @lru_cache(maxsize=2)
