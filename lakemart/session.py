@@ -15,6 +15,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,17 +85,36 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
-
-    Nothing reads the shuffle files behind it afterwards, so Spark may remove
-    them at once; otherwise a job of many steps keeps those of all its steps.
-    """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of actions in this block as soon as they end."""
     before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
     spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
     try:
-        return df.select("*").checkpoint(eager=True)
+        yield
     finally:
         spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint).
+
+    Nothing reads the shuffle files behind it afterwards, so they are removed at
+    once; otherwise a job of many steps keeps those of all its steps.
+    """
+    checkpoint_dir(df.sparkSession)
+    with _freed_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a Parquet table in the shared folder and read again.
+
+    Does what ``cut_lineage`` does for large results: the table is compressed,
+    and later steps read only the columns that they need.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    with _freed_shuffles(spark):
+        df.select("*").write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
