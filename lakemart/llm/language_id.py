@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,16 +149,15 @@ def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     junk for that.  If the model knows no language, every text with letters stays.
     """
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if model.languages:
-                judged = next(_predict(iter([batch.select(["text"])]), model, 0.0))
-                known = [lang != UNKNOWN for lang in judged.column("lang_pred").to_pylist()]
-            else:
-                known = [has_letter(t or "") for t in batch.column("text").to_pylist()]
-            yield batch.filter(pa.array(known, pa.bool_()))
+    def known(texts: pd.Series) -> pd.Series:
+        if not model.languages:
+            return pd.Series([has_letter(text or "") for text in texts], dtype=bool)
+        batch = pa.record_batch([pa.array(texts, pa.string(), from_pandas=True)], names=["text"])
+        judged = next(_predict(iter([batch]), model, 0.0))
+        return pd.Series([lang != UNKNOWN for lang in judged.column("lang_pred").to_pylist()], dtype=bool)
 
-    return docs.mapInArrow(keep, docs.schema)
+    # only a flag per text comes back from Python; the rows stay where they are
+    return docs.where(F.pandas_udf(known, "boolean")("text"))
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.llm.components import connected_components
 from lakemart.llm.joins import keep_matching, sized
 from lakemart.llm.shingles import U64, mix, shingle_hashes, signed, word_hashes, words
-from lakemart.session import cut_lineage, read_input
+from lakemart.session import cut_lineage, read_input, stored
 
-UNIT, SHINGLE = 16, 5
+UNIT, SHINGLE = 12, 5
 #: Of windows at similarity 0.8, eight bands of three rows find 99.7 %; longer passages hold several.
 BANDS, ROWS = 8, 3
-#: Removed stretches with at most so many words between them count as one passage.
-GAP = 3
+#: Texts and pairs that a Python worker holds at a time.
+_TEXTS, _PAIRS = 500, 2000
 _PLACE = "doc_id long, doc_key long"
 
 
@@ -69,9 +70,15 @@ def _units(hashes: np.ndarray, neighbours: int) -> tuple[np.ndarray, np.ndarray]
     return first, signed(content[first])
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def _index(batches: Iterator[pa.RecordBatch], neighbours: int) -> Iterator[pa.RecordBatch]:
     """A row per text: (doc_key, nodes), the content ids of its units."""
-    for batch in batches:
+    for batch in _parts(batches, _TEXTS):
         nodes = [np.unique(_units(word_hashes(words(t)), neighbours)[1]) for t in batch.column("text").to_pylist()]
         yield pa.record_batch([batch.column("doc_key"), pa.array(nodes, pa.list_(pa.int64()))], names=["doc_key", "nodes"])
 
@@ -83,7 +90,7 @@ def _regions(batches: Iterator[pa.RecordBatch], neighbours: int, size: int) -> I
     share are shared.  No other window can be an exact repeat.
     """
     names = ["doc_id", "doc_key", "at", "words", "full"]
-    for batch in batches:
+    for batch in _parts(batches, _TEXTS):
         rows = []
         for doc_id, doc_key, text, nodes in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "doc_key", "text", "nodes")), strict=True):
             hashes = word_hashes(words(text))
@@ -169,7 +176,7 @@ def _compare(batches: Iterator[pa.RecordBatch], size: int, similarity: float) ->
     next to a copy are taken for a part of it.
     """
     width = size - SHINGLE + 1
-    for batch in batches:
+    for batch in _parts(batches, _PAIRS):
         sides = []
         for side, filler in (("x", 1 << 40), ("y", 1 << 41)):
             filled = np.tile(np.arange(filler, filler + 2 * size - SHINGLE, dtype=U64), (batch.num_rows, 1))
@@ -218,10 +225,10 @@ def _near_copies(regions: DataFrame, exact: DataFrame, size: int, similarity: fl
     banded = regions.join(sized(gone, 50_000), "doc_key", "left").mapInArrow(
         lambda b: _bands(b, size), f"{_PLACE}, at int, found array<struct<key: long, pos: int>>"
     )
-    banded = cut_lineage(banded).select("doc_id", "doc_key", "at", F.inline("found"))
-    banded = cut_lineage(_shared(banded, "key").select("key", F.struct(*place).alias("x")))
+    banded = stored(banded, "passage-bands").select("doc_id", "doc_key", "at", F.inline("found"))
+    banded = stored(_shared(banded, "key").select("key", F.struct(*place).alias("x")), "passage-shared-bands")
     members = banded.join(banded.groupBy("key").agg(F.min("x").alias("y")), "key").where("x.doc_key != y.doc_key")
-    members = cut_lineage(members)
+    members = stored(members, "passage-members")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "xy" for c in place]).distinct()
@@ -269,15 +276,15 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
     neighbours = unbroken_run(min_words, similarity) - UNIT + 1
     if neighbours < 1:
         raise ValueError(f"passages of {min_words} words at similarity {similarity} need not share {UNIT} words in a row")
-    index = cut_lineage(docs.mapInArrow(lambda b: _index(b, neighbours), "doc_key long, nodes array<long>"))
+    index = stored(docs.mapInArrow(lambda b: _index(b, neighbours), "doc_key long, nodes array<long>"), "passage-units")
     units = index.select("doc_key", F.explode("nodes").alias("node"))
-    marked = cut_lineage(_shared(units, "node").groupBy("doc_key").agg(F.collect_set("node").alias("nodes")))
+    marked = stored(_shared(units, "node").groupBy("doc_key").agg(F.collect_set("node").alias("nodes")), "passage-shared-units")
     regions = keep_matching(docs, marked, "doc_key").join(sized(marked, 50_000), "doc_key")
     regions = regions.mapInArrow(lambda b: _regions(b, neighbours, min_words), f"{_PLACE}, at int, words binary, full binary")
-    regions = cut_lineage(regions.dropDuplicates(["doc_key", "at"]))
+    regions = stored(regions.dropDuplicates(["doc_key", "at"]), "passage-regions")
 
     windows = regions.mapInArrow(lambda b: _windows(b, min_words), f"{_PLACE}, start long, window long")
-    windows = cut_lineage(_shared(windows, "window"))
+    windows = stored(_shared(stored(windows, "passage-windows"), "window"), "passage-shared-windows")
     first = windows.groupBy("window").agg(F.min(F.struct("doc_id", "doc_key")).alias("kept"))
     copies = windows.join(first, "window").where("doc_key != kept.doc_key")
     exact = cut_lineage(
@@ -296,7 +303,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             merged: list[list] = []
             for span in spans:
                 start, stop, kept = span["start"], span["stop"], span["kept_doc_id"]
-                if merged and start <= merged[-1][1] + GAP:
+                if merged and start <= merged[-1][1]:
                     merged[-1][1] = max(merged[-1][1], stop)
                 else:
                     merged.append([start, stop, kept])
@@ -332,7 +339,7 @@ def _skip(data: bytes, at: int, lengths: list[int]) -> int:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches, _TEXTS):
         at = batch.schema.get_field_index("text")
         texts = [t if not s else _cut(t, s) for t, s in zip(batch.column("text").to_pylist(), batch.column("_spans").to_pylist(), strict=True)]
         yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
@@ -353,6 +360,18 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 50, similarity:
     return whole.unionByName(cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
+def clustered(passages: DataFrame) -> DataFrame:
+    """``repeated_passages`` with ``component_id``: the smallest document that shared passages lead to.
+
+    It is null where the passage stays in a document without an id.
+    """
+    passages = cut_lineage(passages)
+    groups = connected_components(passages.select("doc_id", "kept_doc_id").distinct(), "doc_id", "kept_doc_id")
+    groups = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
+    cluster = F.coalesce("component_id", "kept_doc_id").alias("component_id")
+    return passages.join(groups, "doc_id", "left").select(*passages.columns, cluster)
+
+
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passages of 50 words or more that documents repeat from one another."""
-    return repeated_passages(read_input(spark, source_dir, "documents"))
+    """Passages of 50 words or more that documents repeat from one another, clustered by shared passages."""
+    return clustered(repeated_passages(read_input(spark, source_dir, "documents")))
