@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -296,20 +297,23 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, similarity: float =
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["doc_key", "doc_id", "start_word", "n_words", "kept_doc_id"]
+    """One row per unbroken stretch of a document's spans, which are sorted by their start."""
     for batch in batches:
-        rows = []
-        for doc_key, doc_id, spans in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            merged: list[list] = []
-            for span in spans:
-                start, stop, kept = span["start"], span["stop"], span["kept_doc_id"]
-                if merged and start <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], stop)
-                else:
-                    merged.append([start, stop, kept])
-            rows += [(doc_key, doc_id, start, stop - start, kept) for start, stop, kept in merged]
-        columns = list(zip(*rows, strict=True)) or [()] * len(names)
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=names)
+        lists = batch.column("spans")
+        row = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        spans = lists.flatten()
+        start, stop = (spans.field(name).to_numpy(zero_copy_only=False) for name in ("start", "stop"))
+        # a document's places come after all of those before it, so that no stretch runs on into the next one
+        reach = np.maximum.accumulate(stop + (row << 40))
+        new = np.ones(len(row), bool)
+        new[1:] = (start + (row << 40))[1:] > reach[:-1]
+        new[1:] |= row[1:] != row[:-1]
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(row))[: len(first)] - 1
+        size = reach[last] - (row[first] << 40) - start[first]
+        columns = [batch.column(c).take(pa.array(row[first])) for c in ("doc_key", "doc_id")]
+        columns += [pa.array(start[first], pa.int64()), pa.array(size, pa.int64()), spans.field("kept_doc_id").take(pa.array(first))]
+        yield pa.record_batch(columns, names=["doc_key", "doc_id", "start_word", "n_words", "kept_doc_id"])
 
 
 def _cut(text: str, spans: list[dict]) -> str:

@@ -132,6 +132,17 @@ def test_near_copies_are_found_that_do_not_resemble_the_first_of_their_bucket(sp
     assert {s["doc_id"] for s in found} <= set(range(1, 160, 2)) and len({s["doc_id"] for s in found}) >= 78
 
 
+def test_words_between_two_repeated_passages_stay(spark):
+    r = random.Random(8)
+    one, two = _invented(r, 60), _invented(r, 60)
+    rows = [(1, " ".join(one)), (2, " ".join(two)), (3, " ".join([*one, "only", "here", *two]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = passage_dedup.clustered(passage_dedup.repeated_passages(docs)).collect()
+    assert sorted((s["doc_id"], s["start_word"], s["n_words"], s["kept_doc_id"], s["component_id"]) for s in found) == [(3, 0, 60, 1, 1), (3, 62, 60, 2, 1)]
+    cut = {row["doc_id"]: row["text"] for row in passage_dedup.without_repeated_passages(docs).collect()}
+    assert cut[3].split() == ["only", "here"]
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark):
     docs = [row[:2] for row in _texts()]
     bench = [(7, " ".join(docs[60][1].split()[3:20])), (12, "W1, w2; w3"), (13, None), (14, "..."), (15, docs[80][1]), (7, docs[50][1])]
