@@ -75,7 +75,7 @@ def visit_mart(
         spark,
         "visit_mart",
         "visit_mart",
-        lambda: web.visit_kpis(clean_actions(spark, source_dir, web.KPI_COLUMNS), cfg, rules),
+        lambda: web.visit_kpis(_actions(spark, source_dir), cfg, rules),
     )
 
 
@@ -90,7 +90,7 @@ def page_mart(
         spark,
         "page_mart",
         "page_mart",
-        lambda: web.page_mart(clean_actions(spark, source_dir, web.PAGE_COLUMNS, clean), cfg),
+        lambda: web.page_mart(_actions(spark, source_dir) if clean is None else clean, cfg),
     )
 
 

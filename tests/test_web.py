@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -196,6 +197,15 @@ def test_dedupe_keeps_earliest_load(spark):
     assert len(out) == 2 and out[1]["page_title"] == "a"
 
 
+def test_marts_count_repeated_deliveries_once_and_keep_rows_in_place(spark):
+    rows = [row(i, visit_id=str(i % 4), url=PUB + "a", seconds_spent=7) for i in range(12)]
+    for mart, keys in ((web.visit_kpis, {"visitor_id, _part", "visitor_id"}), (web.page_mart, {"visit_day, url"})):
+        once, twice = (mart(frame(spark, r)) for r in (rows, rows + rows))
+        assert sorted(twice.collect()) == sorted(once.collect())
+        plan = re.sub(r"#\d+", "", twice._jdf.queryExecution().executedPlan().toString())
+        assert set(re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)) == keys
+
+
 def test_quality_report_counts(spark):
     late = TS + dt.timedelta(hours=25)
     rows = [row(1), row(1), row(2, load_ts=late), row(3, event_kind=None), row(4, event_kind="Action"), row(5, url=None)]
