@@ -43,9 +43,10 @@ def clickstream_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         "clickstream_dedupe",
         "site_actions_clean",
-        lambda: clean_actions(spark, source_dir),
+        lambda: web.dedupe_days(_actions(spark, source_dir)),
         zone="work",
         partition_by=["visit_day"],
+        rebalance=False,
     ).select(*_actions(spark, source_dir).columns)
 
 

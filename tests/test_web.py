@@ -197,6 +197,16 @@ def test_dedupe_keeps_earliest_load(spark):
     assert len(out) == 2 and out[1]["page_title"] == "a"
 
 
+@pytest.mark.parametrize("copy_day", [DAY, DAY + dt.timedelta(days=1), None])
+def test_dedupe_by_day_gives_the_rows_of_the_general_rule(spark, copy_day):
+    late = TS + dt.timedelta(days=2)
+    rows = [row(i, visit_day=DAY + dt.timedelta(days=i % 3)) for i in range(2, 40)]
+    rows += [row(1, load_ts=late, page_title="b", visit_day=copy_day), row(1, load_ts=TS, page_title="a")]
+    found = web.dedupe_days(frame(spark, rows), rows_per_part=5)
+    assert found.columns == [name for name, _ in COLS]
+    assert sorted(found.collect()) == sorted(web.dedupe_actions(frame(spark, rows)).collect())
+
+
 def test_marts_count_repeated_deliveries_once_and_keep_rows_in_place(spark):
     rows = [row(i, visit_id=str(i % 4), url=PUB + "a", seconds_spent=7) for i in range(12)]
     for mart, keys in ((web.visit_kpis, {"visitor_id, _part", "visitor_id"}), (web.page_mart, {"visit_day, url"})):
