@@ -1,9 +1,11 @@
 """Toxicity scores from subword embeddings that are averaged into a linear softmax.
 
-A text is the mean of the embeddings of its words' n-grams, each taken with the
-word's ends, and two logits are read from that mean.  Embeddings and output
-layer are trained jointly.  A misspelt word shares most n-grams with the right
-spelling, so it gets nearly the same vector without ever having been seen.
+A text is the average of the embeddings of its words' n-grams, each taken with
+the word's ends, and two logits are read from that average.  An n-gram weighs as
+the root of its share in the text, so that a few insults still count in a long
+one.  Embeddings and output layer are trained jointly.  A misspelt word shares
+most n-grams with the right spelling, so it gets nearly the same vector without
+ever having been seen.
 """
 
 from __future__ import annotations
@@ -64,40 +66,47 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str | None) -> float:
-        total, count = 0.0, 0
+        telling, count = [np.zeros(0, np.int64)], 0
         for ids in subword_ids(text or ""):
-            total, count = total + float(self.table[ids].sum()), count + len(ids)
-        return float(1 / (1 + np.exp(-np.clip(total / max(count, 1) + self.bias, -60, 60))))
-
-
-def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 40, rate: float = 1.0, ridge: float = 1e-6) -> ToxicityModel:
+            telling.append(ids[self.table[ids] != 0])
+            count += len(ids)
+        found, times = np.unique(np.concatenate(telling), return_counts=True)
+        total = float((self.table[found] * np.sqrt(times / max(count, 1))).sum())
+        return float(1 / (1 + np.exp(-np.clip(total + self.bias, -60, 60))))
+
+
+def _telling(texts: list[str], toxic: np.ndarray) -> np.ndarray:
+    """Whether each n-gram's share of toxic texts differs from that of the others by more than chance would have it."""
+    held = np.zeros((2, 1 << _BUCKET_BITS))
+    for text, label in zip(texts, toxic.astype(int), strict=True):
+        held[label, np.unique(np.concatenate(list(subword_ids(text))))] += 1
+    sizes = np.array([(~toxic).sum(), toxic.sum()])
+    share = held.sum(axis=0) / len(texts)
+    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    # four standard errors: of a million n-grams without a meaning, some sixty pass
+    apart = np.abs(held[1] / sizes[1] - held[0] / sizes[0]) > min(4.0, 0.5 * np.sqrt(len(texts))) * error
+    return apart & (held.sum(axis=0) >= min(3, len(texts) // 2))
+
+
+def fit_toxicity(texts: list[str], labels: list[int], dimensions: int = 8, steps: int = 200, rate: float = 0.3, ridge: float = 1e-6) -> ToxicityModel:
     """Train embeddings and softmax layer together, by Adam on all texts at once.
 
-    N-grams in fewer than 3 texts keep a zero vector, as do those in more than
-    15 % of them whose share is similar in both labels: they can't tell these apart.
+    N-grams that are about as frequent in both labels, or in fewer than 3 texts,
+    keep a zero vector: they can't tell these apart.
     """
     buckets = 1 << _BUCKET_BITS
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(buckets), {0: -4.0, 1: 4.0}.get(next(iter(labels), 0), -4.0))
+    telling = _telling(texts, np.asarray(labels) == 1)
     rows, columns, values = [], [], []
+    # the n-grams are cut anew, as all those of the sample take much more memory than the telling ones
     for row, text in enumerate(texts):
-        ids, counts = np.unique(np.concatenate(list(subword_ids(text))), return_counts=True)
-        rows.append(np.full(len(ids), row, np.int32))
-        columns.append(ids.astype(np.int32))
-        values.append((counts / max(counts.sum(), 1)).astype(np.float32))
-    # one after the other, as each is large
-    row = np.concatenate(rows)
-    del rows
-    column = np.concatenate(columns)
-    del columns
-    value = np.concatenate(values)
-    del values
-    texts_with = np.bincount(column, minlength=buckets)
-    toxic = np.asarray(labels) == 1
-    shares = [np.bincount(column[own[row]], minlength=buckets) / own.sum() for own in (toxic, ~toxic)]
-    apart = np.maximum(*shares) >= 3 * np.minimum(*shares)
-    telling = ((texts_with >= min(3, len(texts) // 2)) & (apart | (texts_with <= max(0.15 * len(texts), 3))))[column]
-    row, column, value = row[telling], column[telling], value[telling]
+        ids = np.concatenate(list(subword_ids(text)))
+        found, times = np.unique(ids[telling[ids]], return_counts=True)
+        rows.append(np.full(len(found), row))
+        columns.append(found)
+        values.append(np.sqrt(times / max(len(ids), 1)))
+    row, column, value = np.concatenate(rows), np.concatenate(columns), np.concatenate(values)
     used, column = np.unique(column, return_inverse=True)
     target = np.eye(2)[labels]
     rng = np.random.default_rng(0)

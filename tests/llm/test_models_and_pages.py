@@ -67,6 +67,17 @@ def test_frequent_signs_of_toxicity_count():
     assert model.score(" ".join([*words(30), "blorgface"])) > 0.7 > 0.3 > model.score(" ".join(words(30)))
 
 
+def test_a_few_insults_count_in_long_texts():
+    r = random.Random(2)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    words = lambda n: ["".join(r.choices(syllables, k=3)) for _ in range(n)]
+    bad = ["blorgface", "grumpfish", "snarkwit", "dweebling", "quobhead", "zilchbrain"]  # made up for the test
+    texts = [" ".join(words(r.choice([30, 200, 1500])) + r.sample(bad, 2 * (i % 2))) for i in range(900)]
+    model = toxicity.fit_toxicity(texts[:600], [i % 2 for i in range(600)])
+    found = np.array([model.score(t) >= 0.7 for t in texts[600:]])
+    assert found[1::2].mean() > 0.95 and found[::2].mean() < 0.05
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = html_extraction.train_main_text_model(500)
     pages = html_layouts.labelled_pages(150, seed=5)
