@@ -96,6 +96,22 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(cut[i] == text for i, text in rows if i % 3 or i >= 100 or i == 0)
 
 
+def test_windows_of_copies_are_settled_in_groups(spark, monkeypatch):
+    r, sizes, stored = random.Random(9), {}, passage_dedup.stored
+
+    def counted(df, label):
+        table = stored(df, label)
+        sizes[label] = table.count()
+        return table
+
+    monkeypatch.setattr(passage_dedup, "stored", counted)
+    text = " ".join(_invented(r, 400))
+    docs = spark.createDataFrame([(i, text) for i in range(30)], "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).collect()
+    assert sorted((s["doc_id"], s["start_word"], s["n_words"], s["kept_doc_id"]) for s in found) == [(i, 0, 400, 0) for i in range(1, 30)]
+    assert max(sizes.values()) < 30 * 351 / 5
+
+
 def _invented(r: random.Random, n: int) -> list[str]:
     return [f"u{r.randrange(10**7)}" for _ in range(n)]
 
