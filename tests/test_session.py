@@ -61,3 +61,18 @@ def test_setting_of_the_session_is_used():
     s = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt"})
     assert session.checkpoint_dir(s) == "hdfs:///shared/ckpt"
     assert session.lake_dir(s) == "hdfs:///shared/ckpt/lakemart-lake"
+
+
+def test_stored_steps_send_small_batches_to_python(spark):
+    import pyarrow as pa
+
+    from lakemart.session import BATCH_ROWS, BATCH_ROWS_CONF, stored
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["n"])
+
+    before = spark.conf.get(BATCH_ROWS_CONF)
+    found = stored(spark.range(0, 5000, 1, 1).mapInArrow(sizes, "n long"), "batch-sizes")
+    assert max(r["n"] for r in found.collect()) <= BATCH_ROWS
+    assert spark.conf.get(BATCH_ROWS_CONF) == before
