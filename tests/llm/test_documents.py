@@ -148,6 +148,50 @@ def test_near_copies_are_found_that_do_not_resemble_the_first_of_their_bucket(sp
     assert {s["doc_id"] for s in found} <= set(range(1, 160, 2)) and len({s["doc_id"] for s in found}) >= 78
 
 
+def test_steps_grow_with_the_copies_of_a_template_and_not_with_their_pairs(spark, monkeypatch):
+    # texts made up for the test: one template with a name of its own in each copy; the first copy has a second change
+    r, steps = random.Random(21), []
+
+    def counted(step):
+        def run(*args):
+            result = step(*args)
+            steps.append(result.count())
+            return result
+
+        return run
+
+    for name in ("stored", "cut_lineage"):
+        monkeypatch.setattr(passage_dedup, name, counted(getattr(passage_dedup, name)))
+    template, sizes = _invented(r, 60), []
+    for copies in (40, 160):
+        rows = [(i, " ".join([*_invented(r, 20), *template[:30], f"name{i}", *template[31:], *_invented(r, 20)])) for i in range(1, copies)]
+        rows.append((0, " ".join([*_invented(r, 20), *template[:20], "other", *template[21:30], "name0", *template[31:], *_invented(r, 20)])))
+        steps.clear()
+        found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert {row["doc_id"]: row["kept_doc_id"] for row in found} == dict.fromkeys(range(2, copies), 1)
+        sizes.append(list(steps))
+    assert all(large <= 5 * small + 100 for small, large in zip(*sizes, strict=True))
+
+
+def test_a_copy_with_a_table_cell_more_is_found(spark):
+    # texts made up for the test
+    r = random.Random(22)
+    cells = " | ".join(_invented(r, 32)).split()
+    rows = [(i, " ".join([*_invented(r, 30), *held, *_invented(r, 30)])) for i, held in enumerate((cells, [*cells[:30], "more", "|", *cells[30:]]))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(row["doc_id"], row["kept_doc_id"]) for row in found] == [(1, 0)]
+
+
+def test_passages_with_several_changes_are_found_at_a_lower_similarity(spark):
+    # texts made up for the test
+    r = random.Random(23)
+    passage = _invented(r, 80)
+    changed = [*passage[:30], "changed", *passage[31:55], "again", *passage[56:]]
+    rows = [(i, " ".join([*_invented(r, 30), *held, *_invented(r, 30)])) for i, held in enumerate((passage, changed))]
+    found = passage_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 80, 0.7).collect()
+    assert [(row["doc_id"], row["kept_doc_id"]) for row in found] == [(1, 0)]
+
+
 def test_words_between_two_repeated_passages_stay(spark):
     r = random.Random(8)
     one, two = _invented(r, 60), _invented(r, 60)
