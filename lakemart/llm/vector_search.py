op10_nearest_neighbours: compare many queries with a list at once

Symptom: finding the neighbours of 2,565 vectors among 51,282 took 5,049 CPU seconds a GB, 4,467 of them in Python.
Evidence: nearly all of it was the search stage, which ran a dozen small numpy calls and built a table for every pair of a query and a list.
Fix: the scan takes a bounded batch of queries and reads each block of columns for all of them with one matrix product; only vectors within reach of the wanted neighbours get an exact score.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 248 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 118 -> 119 MB; at 6 GB of input CPU 11784 -> 2774 s, shuffle 2.95 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 544 -> 148 s, peak JVM execution memory of a task 308 -> 342 MB; with hot keys, at 0.6 GB of input CPU 217 -> 213 s, shuffle 0.20 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 110 -> 118 MB.

@@ -20,6 +20,9 @@ from pyspark.sql.window import Window
 
 from lakemart.session import cut_lineage, read_input
 
+#: Pairs of a query and a vector that are compared at once; each takes a few dozen bytes.
+_TILE = 1 << 18
+
 
 @dataclass
 class ListIndex:
@@ -104,28 +107,44 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     return np.argsort(distance, axis=1, kind="stable")[:, :count]
 
 
-def scan(query: np.ndarray, blocks: list[np.ndarray], count: int, columns: int, doubt: float) -> np.ndarray:
-    """Rows of the candidates that may be among the ``count`` nearest to one query.
+def _slices(count: int, rows: int) -> list[slice]:
+    """Slices over ``count`` items of which each takes part in ``rows`` comparisons; a slice makes about ``_TILE``."""
+    step = max(_TILE // max(rows, 1), 1)
+    return [slice(at, at + step) for at in range(0, count, step)]
+
+
+def scan(queries: np.ndarray, vectors: np.ndarray, others: np.ndarray, count: int, columns: int, doubt: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query's row and a vector's row that may be among the query's ``count`` nearest.
 
-    ``blocks`` are the candidates' column blocks.  The whole distance of the
-    first candidates sets the bar.  After d of D columns, a random rotation
-    leaves about d/D of the squared distance, give or take; a candidate is
-    abandoned when its part is over the bar's by more than ``doubt`` allows.
+    ``others`` has a flag per pair: whether the vector is a candidate at all.  The
+    whole distance of the first vectors sets a query's bar.  After d of D columns,
+    a random rotation leaves about d/D of the squared distance, give or take; a
+    candidate is abandoned when its part is over the bar's by more than ``doubt``
+    allows, and a vector that all queries abandoned is read no further.
     """
-    rows = np.arange(len(blocks[0]))
-    if len(rows) <= count:
-        return rows
-    first = sum(((b[: 4 * count] - q) ** 2).sum(axis=1) for b, q in zip(blocks, np.split(query, np.arange(columns, len(query), columns)), strict=True))
-    bar = np.partition(first, count - 1)[count - 1] + 1e-9 * (query @ query)
-    partial, seen = np.zeros(len(rows)), 0
-    for block, part in zip(blocks, np.split(query, np.arange(columns, len(query), columns)), strict=True):
-        partial = partial + ((block[rows] - part) ** 2).sum(axis=1)
-        seen += len(part)
-        share = seen / len(query)
+    if len(vectors) <= count + 1:
+        return np.nonzero(others)
+    size = (queries**2).sum(axis=1)
+    first = vectors[: 4 * (count + 1)]
+    whole = size[:, None] + (first**2).sum(axis=1) - 2 * queries @ first.T
+    bar = np.partition(whole, count, axis=1)[:, count] + 1e-9 * size
+    rows, alive, partial = np.arange(len(vectors)), others, np.zeros(others.shape)
+    for at in range(0, queries.shape[1], columns):
+        part, block = queries[:, at : at + columns], vectors[:, at : at + columns]
+        partial += (block**2).sum(axis=1) - 2 * part @ block.T
+        seen = min(at + columns, queries.shape[1])
+        share = seen / queries.shape[1]
         slack = (1 + doubt / np.sqrt(seen)) ** 2 if share < 1 else 1.0
-        alive = partial <= bar * share * slack
-        rows, partial = rows[alive], partial[alive]
-    return rows
+        # the query's own part of the squared distance is the same for all vectors
+        alive = alive & (partial <= (bar * share * slack - (queries[:, :seen] ** 2).sum(axis=1))[:, None])
+        used = alive.any(axis=0)
+        if 2 * used.sum() < len(rows):
+            rows, vectors, alive, partial = rows[used], vectors[used], alive[:, used], partial[:, used]
+    if len(rows) > count:
+        partial[~alive] = np.inf
+        alive &= partial <= (np.partition(partial, count - 1, axis=1)[:, count - 1] + 1e-9 * size)[:, None]
+    query, found = np.nonzero(alive)
+    return query, rows[found]
 
 
 def _usable(vector: Column) -> Column:
@@ -217,16 +236,18 @@ def nearest_vectors(
         if candidates.empty or seeking.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         own, asking = np.stack(candidates["embedding"].to_numpy()), np.stack(seeking["embedding"].to_numpy())
-        ids = candidates["vec_id"].to_numpy()
-        lifted = index.lift(own, query=False)
-        blocks = [lifted[:, i : i + columns].copy() for i in range(0, lifted.shape[1], columns)]
+        ids, query_ids = candidates["vec_id"].to_numpy(), seeking["vec_id"].to_numpy()
+        lifted, turned = index.lift(own, query=False), index.lift(asking, query=True)
         results = []
-        for query_id, vector, turned in zip(seeking["vec_id"], asking, index.lift(asking, query=True), strict=True):
-            rows = scan(turned, blocks, count + 1, columns, doubt)
-            rows = rows[ids[rows] != query_id]
-            scores = (own[rows] * vector).sum(axis=1)  # equal vectors get equal scores, whatever their row
-            best = np.lexsort([ids[rows], -scores])[:count]
-            results.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows][best], "score": scores[best]}))
+        for some in _slices(len(asking), len(own)):
+            query, row = scan(turned[some], lifted, ids != query_ids[some, None], count, columns, doubt)
+            query += some.start
+            # equal vectors get equal scores, whatever their row
+            scores = np.concatenate([(own[row[pairs]] * asking[query[pairs]]).sum(axis=1) for pairs in _slices(len(row), own.shape[1])] or [[]])
+            order = np.lexsort([ids[row], -scores, query])
+            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+            best = order[place < count]
+            results.append(pd.DataFrame({"query_id": query_ids[query[best]], "vec_id": ids[row[best]], "score": scores[best]}))
         return pd.concat(results)
 
     keys = ["list", "part", "query_part"]

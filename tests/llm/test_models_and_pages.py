@@ -154,6 +154,31 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_one_scan_finds_the_nearest_vectors_of_many_queries():
+    r = np.random.default_rng(2)
+    vectors = r.normal(size=(600, 24))
+    vectors[300:420] = vectors[300]  # equal vectors all stay, as their ids decide
+    queries, others = vectors[280:320], np.ones((40, 600), bool)
+    others[np.arange(40), np.arange(280, 320)] = False
+    query, row = vector_search.scan(queries, vectors, others, 10, 8, 6.0)
+    distance = np.where(others, ((queries[:, None] - vectors) ** 2).sum(axis=2), np.inf)
+    for i, own in enumerate(distance):
+        assert row[query == i].tolist() == np.flatnonzero(own <= np.sort(own)[9] + 1e-9).tolist()
+    query, row = vector_search.scan(queries, vectors[:8], others[:, :8], 10, 8, 6.0)
+    assert len(query) == len(row) == 40 * 8
+
+
+def test_neighbours_of_repeated_ids(spark):
+    r = np.random.default_rng(3)
+    vectors = r.normal(size=(200, 8))
+    ids = np.arange(200) // 2 * 2  # two different vectors under each id
+    table = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, vectors, strict=True)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(table, table.where("vec_id = 4"), count=5, lists=1, doubt=9.0).toPandas()
+    scores = np.concatenate([(vectors * vectors[row]).sum(axis=1)[ids != 4] for row in (4, 5)])
+    assert found.sort_values("rank")["rank"].tolist() == [1, 2, 3, 4, 5] and 4 not in set(found.vec_id)
+    assert np.allclose(np.sort(found.score)[::-1], np.sort(scores)[::-1][:5], rtol=1e-12)
+
+
 def test_queries_in_small_groups_find_their_neighbours():
     r = np.random.default_rng(1)
     sizes = [330] * 60 + [10] * 20
