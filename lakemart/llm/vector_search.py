op10_nearest_neighbours: deal vectors out once

Symptom: the search shuffled 117 MB for 51,282 vectors, and wrote every query to disk once for each list it looks into.
Evidence: the plan joined all vectors and queries to the small table of list sizes by a sort-merge join, and then dealt them out again for the search.
Fix: the list sizes, at most a row per list, are broadcast, and queries are stored with their lists and repeated only on the way to the search.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 356 -> 248 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 118 -> 119 MB; at 6 GB of input CPU 11784 -> 2774 s, shuffle 2.95 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 544 -> 148 s, peak JVM execution memory of a task 308 -> 342 MB; with hot keys, at 0.6 GB of input CPU 217 -> 213 s, shuffle 0.20 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 110 -> 118 MB.

@@ -217,7 +217,8 @@ def nearest_vectors(
     def lists_to_search(embedding: pd.Series) -> pd.Series:
         return pd.Series(index.lists_for(index.lift(np.stack(embedding.to_numpy()), query=True), held_by, count))
 
-    seekers = cut_lineage(asked.withColumn("list", F.explode(lists_to_search("embedding"))))
+    seekers = cut_lineage(asked.withColumn("lists", lists_to_search("embedding")))
+    seekers = seekers.select("vec_id", "embedding", F.explode("lists").alias("list"))
     parts = cut_lineage(
         placed.groupBy("list").agg(F.ceil(F.count("*") / per_task).cast("int").alias("parts"))
         .join(seekers.groupBy("list").agg(F.ceil(F.count("*") / per_task).cast("int").alias("query_parts")), "list")
@@ -229,6 +230,7 @@ def nearest_vectors(
     def every_part(parts: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
+    parts = F.broadcast(parts)  # a row per list, so that no vector is shuffled to learn its part
     held = placed.join(parts, "list").withColumn("part", own_part("parts")).withColumn("query_part", every_part("query_parts"))
     looking = seekers.join(parts, "list").withColumn("query_part", own_part("query_parts")).withColumn("part", every_part("parts"))
 

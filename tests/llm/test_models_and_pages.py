@@ -179,6 +179,13 @@ def test_neighbours_of_repeated_ids(spark):
     assert np.allclose(np.sort(found.score)[::-1], np.sort(scores)[::-1][:5], rtol=1e-12)
 
 
+def test_vectors_are_dealt_out_once(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).normal(size=(100, 4)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    plan = vector_search.nearest_vectors(table, table, lists=4)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInPandas" in plan and "SortMergeJoin" not in plan
+
+
 def test_queries_in_small_groups_find_their_neighbours():
     r = np.random.default_rng(1)
     sizes = [330] * 60 + [10] * 20
