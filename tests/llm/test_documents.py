@@ -182,6 +182,25 @@ def test_a_copy_with_a_table_cell_more_is_found(spark):
     assert [(row["doc_id"], row["kept_doc_id"]) for row in found] == [(1, 0)]
 
 
+def test_documents_are_numbered_by_id_and_key(spark):
+    rows = [(7, 3), (None, 9), (7, -4), (2, 5), (7, 3), (None, 1)]
+    order = passage_dedup._in_order(spark.createDataFrame(rows, "doc_id long, doc_key long")).collect()
+    assert [(row["doc_id"], row["doc_key"]) for row in sorted(order, key=lambda row: row["doc"])] == [(None, 1), (None, 9), (2, 5), (7, -4), (7, 3)]
+
+
+def test_a_near_copy_stays_in_the_first_document_also_without_an_id(spark):
+    r = random.Random(12)
+    rows = []
+    for ids in ((None, 3, 3), (5, 6, 6)):  # repeated ids with other texts, and a repeated row
+        passage = _invented(r, 50)
+        for k, doc_id in enumerate(ids):
+            held = [*passage[:25], f"changed{k}", *passage[26:]]
+            rows.append((doc_id, " ".join([*_invented(r, 40), *held, *_invented(r, 40)])))
+    docs = spark.createDataFrame([*rows, rows[-1]], "doc_id long, text string")
+    found = passage_dedup.repeated_passages(docs).collect()
+    assert sorted((row["doc_id"], row["kept_doc_id"] or 0) for row in found) == [(3, 0), (3, 0), (6, 5), (6, 5)]
+
+
 def test_passages_with_several_changes_are_found_at_a_lower_similarity(spark):
     # texts made up for the test
     r = random.Random(23)
